@@ -28,6 +28,7 @@ from kith.runtime.scratch import checkpoint, discard, materialize
 from kith.runtime.settings import fits_broadcast, overridden, partitions_for
 
 _SLICES_PER_PARTITION = 8
+_STEPS_PER_PLAN = 4
 
 
 class Adjacency(ABC):
@@ -83,6 +84,7 @@ class BroadcastAdjacency(Adjacency):
             "spark.sql.broadcastTimeout": "-1",
         }
         super().__init__(rows.repartition(partitions, "vid").sortWithinPartitions("vid"), settings)
+        self._unsaved_steps = 0
 
     def gather(self, values: DataFrame) -> DataFrame:
         return self._rows.join(F.broadcast(values.withColumnRenamed("vid", "nbr")), "nbr")
@@ -92,9 +94,12 @@ class BroadcastAdjacency(Adjacency):
         return values.withColumns({name: total.over(members) for name, total in totals.items()})
 
     def relay(self, values: DataFrame) -> DataFrame:
-        return values
+        # The next broadcast computes the values once anyway; saving only keeps the plan short.
+        self._unsaved_steps += 1
+        return values if self._unsaved_steps < _STEPS_PER_PLAN else self.settle(values)
 
     def save(self, values: DataFrame) -> DataFrame:
+        self._unsaved_steps = 0
         return checkpoint(values)
 
 

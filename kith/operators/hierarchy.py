@@ -15,6 +15,12 @@ from kith.runtime.scratch import materialize
 _JOINS_PER_PLAN = 8
 
 
+def stack_levels(tables: Sequence[DataFrame]) -> DataFrame:
+    """Put one table per level, from 0, into one with a ``level`` column."""
+    numbered = [table.select(F.lit(n).alias("level"), "*") for n, table in enumerate(tables)]
+    return reduce(DataFrame.unionByName, numbered)
+
+
 def label_paths(levels: Sequence[DataFrame]) -> DataFrame:
     """Give each ``vid`` of the first level the ``path`` of its labels, as far up as it leads.
 

@@ -29,9 +29,9 @@ def with_end_communities(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def inner_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The edges with both ends in one community."""
-    labelled = with_end_communities(edges, labels)
-    return labelled.where("src_community = dst_community").select(*edges.columns)
+    """The edges with both ends in one ``community``."""
+    inside = with_end_communities(edges, labels).where("src_community = dst_community")
+    return inside.selectExpr(*edges.columns, "src_community AS community")
 
 
 def between_communities(edges: DataFrame, labels: DataFrame) -> DataFrame:

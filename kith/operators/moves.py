@@ -6,6 +6,7 @@ neighbours would swap communities for ever, so a cycle lets labels change in one
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
@@ -20,6 +21,8 @@ from kith.operators.joins import lookup
 from kith.operators.labels import with_totals
 from kith.runtime.scratch import materialize_measured
 
+log = logging.getLogger(__name__)
+
 
 class Direction(Enum):
     """The labels that a vertex may move to in a cycle, compared with its present one."""
@@ -169,4 +172,5 @@ def run_cycle(graph: Graph, direction: Direction) -> Cycle:
         "vid", "community", "weight_in", "s_in", "modified", "community_before", "modified_before"
     )
     vertices, totals = materialize_measured(moved, moved=F.count_if("modified"))
+    log.info("a cycle towards %s labels moved %d vertices", direction.value, totals["moved"])
     return Cycle(replace(graph, vertices=vertices), totals["moved"])

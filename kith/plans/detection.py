@@ -10,7 +10,6 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
-from functools import reduce
 from itertools import count
 from typing import Any
 
@@ -22,7 +21,7 @@ from kith.functions.measures import WIDE_PRODUCT
 from kith.operators.compaction import collapse_edges, collapse_vertices
 from kith.operators.edges import merge_parallel, weighted
 from kith.operators.graph import Graph, vertex_table
-from kith.operators.hierarchy import label_paths
+from kith.operators.hierarchy import label_paths, stack_levels
 from kith.plans.local_moving import optimize_level
 from kith.plans.stopping import StopRule
 from kith.runtime.scratch import discard, materialize, temporary_folder
@@ -72,16 +71,11 @@ class Hierarchy:
 
     def vertices(self) -> DataFrame:
         """The vertex records of all levels."""
-        return self._stacked([level.vertices for level in self.levels])
+        return stack_levels([level.vertices for level in self.levels])
 
     def edges(self) -> DataFrame:
         """The edges of all levels."""
-        return self._stacked([level.edges for level in self.levels])
-
-    @staticmethod
-    def _stacked(tables: Sequence[DataFrame]) -> DataFrame:
-        numbered = [table.select(F.lit(n).alias("level"), "*") for n, table in enumerate(tables)]
-        return reduce(DataFrame.unionByName, numbered)
+        return stack_levels([level.edges for level in self.levels])
 
     def stats(self) -> DataFrame:
         """One row of figures per level."""
