@@ -20,22 +20,22 @@ RECORD_COLUMNS = ("vid", "community", "s_tot", "weight_in", "s_in", "modified")
 def vertex_table(edges: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Build the vertices, every endpoint and every row of ``labels``, in one shuffle.
 
-    All columns of ``labels`` are carried along. ``arc_count`` and ``absolute_degree`` count the
+    Further columns of ``labels`` are carried along. ``arc_count`` and ``absolute_degree`` count the
     edge ends of a vertex and sum their absolute weights.
     """
     unknown = F.lit(None).cast("bigint")
     rows = arcs(edges).select("vid", "w", unknown.alias("community"), unknown.alias("weight_in"))
     if labels is not None:
         rows = rows.unionByName(labels, allowMissingColumns=True)
-    carried = [name for name in rows.columns if name not in ("vid", "w", "community", "weight_in")]
-    return rows.groupBy("vid").agg(
-        F.coalesce(F.max("community"), "vid").alias("community"),
-        sum_or_zero("weight_in").alias("weight_in"),
-        sum_or_zero("w").alias("s_in"),
-        F.count("w").alias("arc_count"),
-        sum_or_zero(F.abs("w")).alias("absolute_degree"),
-        *[F.max(name).alias(name) for name in carried],
-    )
+    columns = {
+        "community": F.coalesce(F.max("community"), "vid"),
+        "weight_in": sum_or_zero("weight_in"),
+        "s_in": sum_or_zero("w"),
+        "arc_count": F.count("w"),
+        "absolute_degree": sum_or_zero(F.abs("w")),
+    }
+    columns |= {name: F.max(name) for name in rows.columns if name not in ("vid", "w", *columns)}
+    return rows.groupBy("vid").agg(*[column.alias(name) for name, column in columns.items()])
 
 
 def starting_records(vertices: DataFrame) -> DataFrame:
