@@ -2,12 +2,12 @@
 
 Every iterative job here has the same step: each vertex reads a few values of its neighbours and
 aggregates them. The arcs are by far the larger side of that join, so they are partitioned and
-cached once and only the values travel. How they travel depends on the counted number of vertices:
+cached once and the values are brought to them. How depends on the counted number of vertices:
 
 * :class:`BroadcastAdjacency` if the values fit the broadcast limit. Arcs lie with the vertex that
   reads them, and a step shuffles no arcs at all.
 * :class:`SlicedAdjacency` for any size. Arcs lie with the vertex that they read, hubs are cut into
-  slices, and what a step shuffles is already partly aggregated.
+  slices, and a step shuffles at most one narrow row per arc.
 
 A vertex usually needs its own values too. Jobs give it one more arc, to itself, which saves a
 second join in every step and keeps vertices without neighbours in the result.
@@ -16,7 +16,7 @@ second join in every step and keeps vertices without neighbours in the result.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,26 +24,38 @@ from pyspark.sql import functions as F
 
 from kith.operators.graph import Graph
 from kith.operators.joins import lookup
-from kith.runtime.scratch import checkpoint, discard, materialize
+from kith.runtime.scratch import checkpoint, discard, materialize, materialize_measured
 from kith.runtime.settings import fits_broadcast, overridden, partitions_for
 
+Update = Callable[[DataFrame], DataFrame]
+
 _SLICES_PER_PARTITION = 8
 _STEPS_PER_PLAN = 4
 
 
+def with_self_arcs(outward: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Add an arc from each vertex to itself; the columns that either side lacks are null."""
+    return outward.unionByName(vertices.withColumn("nbr", F.col("vid")), allowMissingColumns=True)
+
+
 class Adjacency(ABC):
-    """Cached ``vid, nbr, ...`` rows, and the saved vertex values of the latest step."""
+    """Cached ``vid, nbr, ...`` rows, and the saved vertex values of the latest step.
 
-    def __init__(self, laid_out: DataFrame, settings: Mapping[str, str]):
+    The cache keeps its lineage, so Spark rebuilds the partitions of a lost executor.
+    """
+
+    def __init__(self, settings: Mapping[str, str]):
         self.settings = settings
-        self._rows = laid_out.persist()
+        self._cached: list[DataFrame] = []
         self._saved: list[DataFrame] = []
-        # Spark relies on the partitioning of a cached table only once the table is filled.
-        self._rows.count()
 
     @abstractmethod
-    def gather(self, values: DataFrame) -> DataFrame:
-        """Give each arc the columns that ``values`` has for its ``nbr``; drop arcs with none."""
+    def step(self, values: DataFrame, update: Update) -> DataFrame:
+        """Give each arc the ``values`` of its ``nbr`` and aggregate the arcs with ``update``.
+
+        ``update`` must have ``vid`` among the keys of all its groupings. It does not see the arcs
+        whose ``nbr`` has no values.
+        """
 
     @abstractmethod
     def with_group_totals(self, values: DataFrame, group: str, **totals: Column) -> DataFrame:
@@ -51,24 +63,32 @@ class Adjacency(ABC):
 
     @abstractmethod
     def relay(self, values: DataFrame) -> DataFrame:
-        """End a step whose values only the next :meth:`gather` will read."""
-
-    @abstractmethod
-    def save(self, values: DataFrame) -> DataFrame:
-        """Put a table of at most one row per vertex on shared storage."""
+        """End a step whose values only the next :meth:`step` will read."""
 
     def settle(self, values: DataFrame) -> DataFrame:
         """End a step by saving its values, and free those of all earlier steps."""
-        saved = self.save(values)
+        saved = self._save(values)
         discard(*self._saved)
         self._saved = [saved]
         return saved
 
     def close(self) -> None:
         """Free the cache and the saved values."""
-        self._rows.unpersist()
+        for rows in self._cached:
+            rows.unpersist()
         discard(*self._saved)
 
+    @abstractmethod
+    def _save(self, values: DataFrame) -> DataFrame:
+        """Put a table of at most one row per vertex on shared storage."""
+
+    def _cache(self, rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
+        cached = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+        self._cached.append(cached)
+        # Spark relies on the partitioning of a cached table only once the table is filled.
+        cached.count()
+        return cached
+
 
 class BroadcastAdjacency(Adjacency):
     """The layout for a graph whose vertex count has passed the broadcast check.
@@ -78,16 +98,18 @@ class BroadcastAdjacency(Adjacency):
 
     def __init__(self, rows: DataFrame, partitions: int):
         # All sizes are known, so adapting the plan of each step would only cost time.
-        settings = {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": str(partitions),
-            "spark.sql.broadcastTimeout": "-1",
-        }
-        super().__init__(rows.repartition(partitions, "vid").sortWithinPartitions("vid"), settings)
+        super().__init__(
+            {
+                "spark.sql.adaptive.enabled": "false",
+                "spark.sql.shuffle.partitions": str(partitions),
+                "spark.sql.broadcastTimeout": "-1",
+            }
+        )
+        self._rows = self._cache(rows, partitions, "vid")
         self._unsaved_steps = 0
 
-    def gather(self, values: DataFrame) -> DataFrame:
-        return self._rows.join(F.broadcast(values.withColumnRenamed("vid", "nbr")), "nbr")
+    def step(self, values: DataFrame, update: Update) -> DataFrame:
+        return update(self._rows.join(F.broadcast(values.withColumnRenamed("vid", "nbr")), "nbr"))
 
     def with_group_totals(self, values: DataFrame, group: str, **totals: Column) -> DataFrame:
         members = Window.partitionBy(group)
@@ -98,7 +120,7 @@ class BroadcastAdjacency(Adjacency):
         self._unsaved_steps += 1
         return values if self._unsaved_steps < _STEPS_PER_PLAN else self.settle(values)
 
-    def save(self, values: DataFrame) -> DataFrame:
+    def _save(self, values: DataFrame) -> DataFrame:
         self._unsaved_steps = 0
         return checkpoint(values)
 
@@ -106,30 +128,50 @@ class BroadcastAdjacency(Adjacency):
 class SlicedAdjacency(Adjacency):
     """The layout for a graph of any size and skew.
 
-    A hub is a vertex that more arcs read than fit in a slice, a fraction of a partition. Its arcs
-    are dealt out over as many slices as they need, and its values are sent to each of them.
+    A hub is a vertex with more arcs than fit in a slice, a fraction of a partition. It would be a
+    hot key on both sides of a step, and is split on both:
+
+    * The arcs that read a hub are dealt out over as many slices as they need, and its values are
+      sent to each of them.
+    * What a hub reads is aggregated where the arcs lie, and only partial results are shuffled.
+
+    What any other vertex reads is shuffled once, to the one task that does all its aggregations.
     """
 
-    def __init__(self, rows: DataFrame, partitions: int, row_count: int):
-        most_hubs = partitions * _SLICES_PER_PARTITION
-        self._source = materialize(rows)
-        slices = F.ceil(F.count("*") / (row_count // most_hubs + 1)).cast("int").alias("slices")
-        self._hubs = materialize(self._source.groupBy("nbr").agg(slices).where("slices > 1"))
-        sliced = self._with_slice(self._source, F.pmod(F.hash("vid"), "slices"))
-        super().__init__(
-            sliced.repartition(partitions, "nbr", "slice").sortWithinPartitions("nbr", "slice"),
-            {"spark.sql.shuffle.partitions": str(partitions)},
+    def __init__(self, rows: DataFrame, partitions: int):
+        super().__init__({"spark.sql.shuffle.partitions": str(partitions)})
+        self._source, size = materialize_measured(rows, rows=F.count("*"))
+        ends_per_slice = 2 * size["rows"] // (partitions * _SLICES_PER_PARTITION) + 1
+        self._hubs, found = materialize_measured(
+            self._source.select(F.explode(F.array("vid", "nbr")).alias("hub"))
+            .groupBy("hub")
+            .agg(F.ceil(F.count("*") / ends_per_slice).cast("int").alias("slices"))
+            .where("slices > 1"),
+            hubs=F.count("*"),
         )
+        sliced = self._with_slice(self._source, F.pmod(F.hash("vid"), "slices"))
 
-    def _with_slice(self, rows: DataFrame, choice: Column) -> DataFrame:
+        def cache_where_reader(how: str) -> DataFrame:
+            return self._cache(self._join_hubs(sliced, "vid", how), partitions, "nbr", "slice")
+
+        self._ordinary_rows = cache_where_reader("left_anti")
+        self._hub_rows = cache_where_reader("left_semi") if found["hubs"] else None
+
+    def _join_hubs(self, rows: DataFrame, end: str, how: str) -> DataFrame:
         # There are fewer hubs than slices, and only a fixed number of slices per partition.
-        counted = rows.join(F.broadcast(self._hubs), "nbr", "left").fillna(1, "slices")
+        return rows.join(F.broadcast(self._hubs), F.col(end) == F.col("hub"), how)
+
+    def _with_slice(self, rows: DataFrame, choice: Column) -> DataFrame:
+        counted = self._join_hubs(rows, "nbr", "left").fillna(1, "slices")
         return counted.select(*rows.columns, choice.alias("slice"))
 
-    def gather(self, values: DataFrame) -> DataFrame:
+    def step(self, values: DataFrame, update: Update) -> DataFrame:
         every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        copies = self._with_slice(values.withColumnRenamed("vid", "nbr"), every_slice)
-        return self._rows.join(copies.hint("merge"), ["nbr", "slice"]).drop("slice")
+        copies = self._with_slice(values.withColumnRenamed("vid", "nbr"), every_slice).hint("merge")
+        updated = update(self._ordinary_rows.join(copies, ["nbr", "slice"]).repartition("vid"))
+        if self._hub_rows is None:
+            return updated
+        return updated.unionByName(update(self._hub_rows.join(copies, ["nbr", "slice"])))
 
     def with_group_totals(self, values: DataFrame, group: str, **totals: Column) -> DataFrame:
         saved = self.settle(values)
@@ -139,7 +181,7 @@ class SlicedAdjacency(Adjacency):
     def relay(self, values: DataFrame) -> DataFrame:
         return self.settle(values)
 
-    def save(self, values: DataFrame) -> DataFrame:
+    def _save(self, values: DataFrame) -> DataFrame:
         return materialize(values)
 
     def close(self) -> None:
@@ -149,20 +191,17 @@ class SlicedAdjacency(Adjacency):
 
 @contextmanager
 def lay_out(
-    rows: DataFrame, graph: Graph, value_columns: int = 4, partitions: int | None = None
+    rows: DataFrame, graph: Graph, value_columns: int, partitions: int | None = None
 ) -> Iterator[Adjacency]:
     """Cache the arcs of ``graph`` for the length of a ``with`` block.
 
-    ``rows`` must have parallel edges merged. ``value_columns`` is the width of the values that will
-    be gathered. Whatever should outlive the block must be materialized inside it.
+    ``rows`` must have parallel edges merged. ``value_columns`` is the width of the values that the
+    steps will read. Whatever should outlive the block must be materialized inside it.
     """
     spark = rows.sparkSession
-    row_count = graph.arc_count + graph.vertex_count
-    partitions = partitions or partitions_for(spark, row_count)
-    if fits_broadcast(spark, graph.vertex_count, value_columns):
-        adjacency: Adjacency = BroadcastAdjacency(rows, partitions)
-    else:
-        adjacency = SlicedAdjacency(rows, partitions, row_count)
+    partitions = partitions or partitions_for(spark, graph.arc_count + graph.vertex_count)
+    small = fits_broadcast(spark, graph.vertex_count, value_columns)
+    adjacency = (BroadcastAdjacency if small else SlicedAdjacency)(rows, partitions)
     try:
         with overridden(spark, adjacency.settings):
             yield adjacency

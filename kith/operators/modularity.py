@@ -10,8 +10,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kith.functions.measures import WIDE_PRODUCT, as_modularity, sum_or_zero, surplus
+from kith.operators.edges import arcs
 from kith.operators.graph import Graph
-from kith.operators.moves import standings
+from kith.operators.labels import inner_edges, with_totals
+
+
+def _with_inner_weight(graph: Graph) -> DataFrame:
+    """The vertices with ``s_tot``, ``k``, ``inner_weight`` and whether they are ``linked``."""
+    graph.require_positive_weight()
+    inside = arcs(inner_edges(graph.edges, graph.vertices))
+    own_links = inside.groupBy("vid").agg(F.sum("w").alias("own_link"))
+    return (
+        with_totals(graph.vertices)
+        .join(own_links, "vid", "left")
+        .selectExpr(
+            "vid",
+            "community",
+            "s_tot",
+            "weight_in + s_in AS k",
+            "weight_in + coalesce(own_link, 0) AS inner_weight",
+            "arc_count > 0 AS linked",
+        )
+    )
 
 
 def _share_numerator(graph: Graph) -> Column:
@@ -19,7 +39,7 @@ def _share_numerator(graph: Graph) -> Column:
 
 
 def numerator_sums(graph: Graph) -> dict[str, Column]:
-    """Aggregates over standings that give ``q`` and ``q_full`` times m², as exact integers."""
+    """Aggregates over all vertices that give ``q`` and ``q_full`` times m², as exact integers."""
     numerator = _share_numerator(graph)
     return {
         "q": sum_or_zero(F.when(F.col("linked") & (numerator > 0), numerator)),
@@ -30,7 +50,7 @@ def numerator_sums(graph: Graph) -> dict[str, Column]:
 def vertex_shares(graph: Graph) -> DataFrame:
     """Each linked vertex's ``share`` of ``q``; a negative ``numerator`` marks a misplaced one."""
     numerator = _share_numerator(graph)
-    linked = standings(graph).where("linked")
+    linked = _with_inner_weight(graph).where("linked")
     return linked.select(
         "vid",
         "community",
@@ -43,7 +63,8 @@ def vertex_shares(graph: Graph) -> DataFrame:
 def score_labelling(graph: Graph) -> DataFrame:
     """One row: ``graph_weight``, the number of ``communities``, ``q`` and ``q_full``."""
     sums = numerator_sums(graph)
-    by_community = standings(graph).groupBy("community").agg(*[s.alias(n) for n, s in sums.items()])
+    named = [total.alias(name) for name, total in sums.items()]
+    by_community = _with_inner_weight(graph).groupBy("community").agg(*named)
     return by_community.agg(
         graph.m.alias("graph_weight"),
         F.count("*").alias("communities"),

@@ -1,13 +1,13 @@
-"""One cycle of simultaneous vertex moves that raise modularity.
+"""One cycle of simultaneous vertex moves that raise modularity, step by step.
 
 All vertices score their adjacent communities against the same earlier state. Left at that, two
 neighbours would swap communities for ever, so a cycle lets labels change in one direction only.
+:mod:`kith.operators.move_rule` has the same steps in the form that suits many cycles in a row.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 
@@ -30,125 +30,58 @@ class Direction(Enum):
     LOWER = "lower"
     HIGHER = "higher"
 
+    def destination(self, present: Column, wanted: Column) -> Column:
+        """The ``wanted`` label if there is one and it lies in this direction, else ``present``."""
+        return F.least(present, wanted) if self is Direction.LOWER else F.greatest(present, wanted)
 
-def neighborhoods(edges: DataFrame, vertices: DataFrame, fixed: Sequence[str] = ()) -> DataFrame:
-    """The part of the input of a cycle that no move changes.
-
-    These are the arcs of each vertex, with its ``k`` and its ``fixed`` columns, and one arc to the
-    vertex itself, which has ``weight_in`` instead of ``w``.
-    """
-    own = vertices.select("vid", F.expr("weight_in + s_in AS k"), *fixed, "weight_in")
-    outward = lookup(arcs(edges.select("src", "dst", "w")), own.drop("weight_in"), "vid")
-    return outward.unionByName(own.withColumn("nbr", F.col("vid")), allowMissingColumns=True)
 
+def move_score(m: Column, own: Column, factors: str) -> Column:
+    """The gain, times the graph weight ``m``, of placing a vertex in a community.
 
-class MoveRule:
-    """The aggregations of a cycle, built once because a level applies them many times.
-
-    Their input, ``seen``, is :func:`neighborhoods` with the ``community``, ``s_tot`` and
-    ``modified`` of each arc's ``nbr``. Both aggregations combine before they shuffle, so neither a
-    hub nor a giant community burdens one task, and Spark prunes the aggregates that go unused.
+    It reads the vertex's ``k`` and ``weight_in``, the community's ``s_tot``, and the ``com_weight``
+    between them. The ``own`` community is scored as if the vertex had left it first.
     """
-
-    def __init__(self, m: Column, factors: str, fixed: Sequence[str] = ()):
-        k, s_tot, link, weight_in = map(F.col, ("k", "s_tot", "com_weight", "weight_in"))
-        own = weight_in.isNotNull()
-        score = (
-            F.when(~own, surplus(m, link, k, s_tot, factors))
-            .when(s_tot != k, surplus(m, link + weight_in, k, s_tot - k, factors))
-            .otherwise(0)
-        )
-        pick = F.max(F.when(score > 0, F.struct(score.alias("dq_m"), "com")))
-        present = F.max(F.when(own, F.col("com")))
-        constants = [F.max(name).alias(name) for name in ("k", "weight_in", *fixed)]
-
-        self._link_keys = [F.col("vid"), F.col("community").alias("com")]
-        self._per_link = [
-            F.sum("w").alias("com_weight"),
-            F.max(s_tot).alias("s_tot"),
-            F.max(own & F.col("modified")).alias("modified"),
-            *constants,
-        ]
-        self._scores = [own.alias("own"), score.cast(WIDE_PRODUCT).alias("dq_m")]
-        self._per_vertex = [
-            present.alias("community"),
-            F.coalesce(pick["com"], present).alias("best"),
-            F.coalesce(pick["dq_m"], F.lit(0)).cast(WIDE_PRODUCT).alias("dq_m"),
-            F.max(F.when(own, s_tot)).alias("s_tot"),
-            F.max(weight_in + F.coalesce(link, F.lit(0))).alias("inner_weight"),
-            F.max(link.isNotNull()).alias("linked"),
-            F.max("modified").alias("modified"),
-            F.max(k - weight_in).alias("s_in"),
-            *constants,
-        ]
-        self._gates = {
-            Direction.LOWER: self._gate(F.least("community", "best")),
-            Direction.HIGHER: self._gate(F.greatest("community", "best")),
-        }
-
-    @staticmethod
-    def _gate(destination: Column) -> dict[str, Column]:
-        return {
-            "community": destination,
-            "modified": destination != F.col("community"),
-            "community_before": F.col("community"),
-            "modified_before": F.col("modified"),
-        }
-
-    def links(self, seen: DataFrame) -> DataFrame:
-        """One row per vertex and community ``com`` that is adjacent or its own.
-
-        ``com_weight`` is the weight of its edges into ``com``, null if there is no such edge.
-        """
-        return seen.groupBy(*self._link_keys).agg(*self._per_link)
-
-    def scores(self, seen: DataFrame) -> DataFrame:
-        """The adjacent :meth:`links` with ``own`` and the gain ``dq_m``, times the graph weight."""
-        return self.links(seen).where("com_weight IS NOT NULL").select("*", *self._scores)
-
-    def standings(self, seen: DataFrame) -> DataFrame:
-        """The record of each vertex, with how it is tied in and where it would rather be.
-
-        ``best`` has the highest positive score ``dq_m``, ties going to the largest label; without
-        one it is the present community. ``inner_weight`` is ``weight_in`` plus the edge weight into
-        the present community, and ``linked`` says whether the vertex has any edge.
-        """
-        return self.links(seen).groupBy("vid").agg(*self._per_vertex)
-
-    def move(self, seen: DataFrame, direction: Direction) -> DataFrame:
-        """Move every vertex whose best community lies in ``direction``; totals are not refreshed.
-
-        The second best is never tried.
-        """
-        return self.standings(seen).withColumns(self._gates[direction]).drop("s_tot")
-
-
-def _look_around(graph: Graph) -> tuple[MoveRule, DataFrame]:
-    """Prepare a single cycle, for which caching the arcs would not pay."""
-    modified = "modified" if "modified" in graph.vertices.columns else "false AS modified"
-    shown = with_totals(graph.vertices).selectExpr("vid AS nbr", "community", "s_tot", modified)
-    seen = lookup(neighborhoods(graph.edges, graph.vertices), shown, "nbr")
-    return MoveRule(graph.m, graph.factors), seen
+    k, s_tot, link = F.col("k"), F.col("s_tot"), F.col("com_weight")
+    return (
+        F.when(~own, surplus(m, link, k, s_tot, factors))
+        .when(s_tot != k, surplus(m, link + F.col("weight_in"), k, s_tot - k, factors))
+        .otherwise(0)
+    )
 
 
 def community_links(graph: Graph) -> DataFrame:
     """The weight of each vertex's edges into each adjacent community, and that one's ``s_tot``."""
-    rule, seen = _look_around(graph)
-    return rule.scores(seen).select("vid", "com", "s_tot", "com_weight")
+    shown = with_totals(graph.vertices).selectExpr("vid AS nbr", "community AS com", "s_tot")
+    seen = lookup(arcs(graph.edges), shown, "nbr")
+    return seen.groupBy("vid", "com", "s_tot").agg(F.sum("w").alias("com_weight"))
 
 
-def move_scores(graph: Graph) -> DataFrame:
-    """The exact gain, times the graph weight, of each vertex in each adjacent community."""
+def _scored_links(graph: Graph) -> DataFrame:
     graph.require_positive_weight()
-    rule, seen = _look_around(graph)
-    return rule.scores(seen).select("vid", "com", "own", "dq_m")
+    movers = graph.vertices.selectExpr("vid", "community", "weight_in", "weight_in + s_in AS k")
+    own = F.col("com") == F.col("community")
+    return lookup(community_links(graph), movers, "vid").select(
+        "vid", "com", own.alias("own"), move_score(graph.m, own, graph.factors).alias("dq_m")
+    )
 
 
-def standings(graph: Graph) -> DataFrame:
-    """The :meth:`MoveRule.standings` of all vertices of a labelled graph."""
-    graph.require_positive_weight()
-    rule, seen = _look_around(graph)
-    return rule.standings(seen)
+def move_scores(graph: Graph) -> DataFrame:
+    """The exact gain ``dq_m``, times the graph weight, of each vertex in each adjacent ``com``."""
+    return _scored_links(graph).withColumn("dq_m", F.col("dq_m").cast(WIDE_PRODUCT))
+
+
+def with_best_community(graph: Graph) -> DataFrame:
+    """The vertices with the community, ``best``, that has their highest positive score ``dq_m``.
+
+    Ties go to the largest label. Without a positive score it is the present community, with 0.
+    """
+    gains = _scored_links(graph).where("dq_m > 0")
+    picks = gains.groupBy("vid").agg(F.max(F.struct("dq_m", "com")).alias("pick"))
+    return graph.vertices.join(picks, "vid", "left").select(
+        *graph.vertices.columns,
+        F.coalesce("pick.com", "community").alias("best"),
+        F.coalesce("pick.dq_m", F.lit(0)).cast(WIDE_PRODUCT).alias("dq_m"),
+    )
 
 
 @dataclass(frozen=True)
@@ -160,17 +93,17 @@ class Cycle:
 
     @property
     def vertices(self) -> DataFrame:
-        """The vertices with fresh totals, their ``community_before`` and ``modified_before``."""
+        """The vertices with fresh totals and whether they were ``modified``."""
         return with_totals(self.graph.vertices)
 
 
 def run_cycle(graph: Graph, direction: Direction) -> Cycle:
-    """Apply one cycle of moves to a labelled graph."""
-    graph.require_positive_weight()
-    rule, seen = _look_around(graph)
-    moved = rule.move(seen, direction).select(
-        "vid", "community", "weight_in", "s_in", "modified", "community_before", "modified_before"
+    """Move every vertex whose best community lies in ``direction``; the second best is not tried."""
+    present = F.col("community")
+    destination = direction.destination(present, F.col("best"))
+    moved = with_best_community(graph).withColumns(
+        {"community": destination, "modified": destination != present}
     )
-    vertices, totals = materialize_measured(moved, moved=F.count_if("modified"))
+    vertices, totals = materialize_measured(moved.drop("best", "dq_m"), moved=F.count_if("modified"))
     log.info("a cycle towards %s labels moved %d vertices", direction.value, totals["moved"])
     return Cycle(replace(graph, vertices=vertices), totals["moved"])

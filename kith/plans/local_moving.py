@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from kith.operators.adjacency import Adjacency, lay_out
 from kith.operators.edges import undirected
 from kith.operators.graph import RECORD_COLUMNS, Graph
-from kith.operators.labels import with_totals
 from kith.operators.modularity import numerator_sums
-from kith.operators.moves import Direction, MoveRule, neighborhoods
+from kith.operators.move_rule import MoveRule, neighborhoods
+from kith.operators.moves import Direction
 from kith.plans.stopping import StopCondition, StopRule
 from kith.runtime.scratch import materialize, observed
 
 log = logging.getLogger(__name__)
 
+_STATE = ("vid", "community", "s_tot", "modified")
+
 
 @dataclass(frozen=True)
 class CycleStats:
@@ -61,16 +63,15 @@ def optimize_level(
     community total as 0, so that it follows edge weight alone.
     """
     graph.require_positive_weight()
-    rule = MoveRule(graph.m, graph.factors)
     rows = neighborhoods(undirected(graph.edges), graph.vertices)
-    with lay_out(rows, graph, partitions=partitions) as adjacency:
+    with lay_out(rows, graph, len(_STATE), partitions) as adjacency:
+        start = _starting_state(graph, adjacency)
         if zero_first_totals:
-            start = graph.vertices.withColumn("s_tot", F.lit(0).cast("bigint"))
-        else:
-            start = with_totals(graph.vertices)
-        state, tallies = _cycle_until(stop, adjacency, rule, start, graph.factors)
+            start = start.withColumn("s_tot", F.lit(0).cast("bigint"))
+        state, tallies = _cycle_until(stop, graph, adjacency, start)
+        describe = MoveRule(graph.m, graph.factors, carried=["modified"]).describe
         closing, observation = observed(
-            rule.standings(adjacency.gather(state)),
+            adjacency.step(state, describe),
             inner_weight=F.sum("inner_weight"),
             q=numerator_sums(graph)["q"],
         )
@@ -95,37 +96,40 @@ def move_only(graph: Graph, movable: Column, stop: StopCondition = StopRule()) -
     The arcs of the other vertices are left out, so a cycle costs what the movable ones do.
     """
     graph.require_positive_weight()
-    vertices = graph.vertices.withColumn("movable", movable)
-    rows = neighborhoods(undirected(graph.edges), vertices, ["movable"])
-    with lay_out(rows.where("movable OR w IS NULL").drop("movable"), graph) as adjacency:
-        rule = MoveRule(graph.m, graph.factors)
-        state, _ = _cycle_until(stop, adjacency, rule, with_totals(graph.vertices), graph.factors)
+    rows = neighborhoods(undirected(graph.edges), graph.vertices, movable)
+    with lay_out(rows, graph, len(_STATE)) as adjacency:
+        state, _ = _cycle_until(stop, graph, adjacency, _starting_state(graph, adjacency))
         return materialize(state.select("vid", "community"))
 
 
+def _starting_state(graph: Graph, adjacency: Adjacency) -> DataFrame:
+    members = graph.vertices.selectExpr("vid", "community", "weight_in + s_in AS k")
+    return adjacency.with_group_totals(members, "community", s_tot=F.sum("k")).drop("k")
+
+
 def _cycle_until(
-    stop: StopCondition, adjacency: Adjacency, rule: MoveRule, start: DataFrame, factors: str
+    stop: StopCondition, graph: Graph, adjacency: Adjacency, state: DataFrame
 ) -> tuple[DataFrame, list[dict]]:
     """Run pairs of cycles; return the last state and the totals observed in every cycle."""
+    rule = MoveRule(graph.m, graph.factors)
     group_totals = {"s_tot": F.sum("k"), "first_member": F.min("vid")}
+    k, s_tot = (F.col(name).cast(graph.factors) for name in ("k", "s_tot"))
     tally = {
         "moved": F.count_if("modified"),
         "communities": F.count_if(F.col("vid") == F.col("first_member")),
-        "squared_totals": F.sum(F.col("k").cast(factors) * F.col("s_tot").cast(factors)),
+        "squared_totals": F.sum(k * s_tot),
         "inner_weight": F.sum("inner_weight"),
     }
-    shown = [F.col(name) for name in ("vid", "community", "s_tot", "modified")]
     pair = ((Direction.LOWER, adjacency.relay), (Direction.HIGHER, adjacency.settle))
 
-    state = start.withColumn("modified", F.lit(False)).select(shown)
     tallies: list[dict] = []
     while True:
         observations = []
         for direction, end_step in pair:
-            moved = rule.move(adjacency.gather(state), direction)
+            moved = adjacency.step(state, rule.move(direction))
             totalled = adjacency.with_group_totals(moved, "community", **group_totals)
             watched, observation = observed(totalled, **tally)
-            state = end_step(watched.select(shown))
+            state = end_step(watched.select(*_STATE))
             observations.append(observation)
         tallies += [observation.get for observation in observations]
         pair_moves = _by_pair([cycle["moved"] for cycle in tallies])

@@ -79,7 +79,9 @@ def weekly_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities of each week's new edges, saved with one partition per week."""
     adds = additions(read_table(spark, data_dir, "edge_changes"))
     memberships = separate_runs.communities_by_week(adds)
-    return separate_runs.write_weeks(memberships, new_folder(spark, "weekly_communities"))
+    folder = new_folder(spark, "weekly_communities")
+    separate_runs.weekly_writer(memberships).parquet(folder)
+    return spark.read.schema(memberships.schema).parquet(folder).select(*memberships.columns)
 
 
 def label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:

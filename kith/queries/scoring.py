@@ -83,8 +83,8 @@ SELECT vid, com, own, dq_m::DECIMAL(38, 0) AS dq_m FROM vertices_scores"""
 
 def best_community(spark: SparkSession, data_dir: str) -> DataFrame:
     """The community with the best gain for each vertex that has an edge."""
-    linked = moves.standings(read_labelled_graph(spark, data_dir)).where("linked")
-    return linked.select("vid", "community", "best", "dq_m")
+    vertices = moves.with_best_community(read_labelled_graph(spark, data_dir))
+    return vertices.where("arc_count > 0").select("vid", "community", "best", "dq_m")
 
 
 BEST_COMMUNITY_SQL = f"""
@@ -117,13 +117,11 @@ SELECT vid, community, s_tot, modified FROM moved"""
 
 def move_cycle_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels after a cycle towards smaller labels and after one towards larger ones."""
-    first = moves.run_cycle(read_labelled_graph(spark, data_dir), Direction.LOWER)
-    return moves.run_cycle(first.graph, Direction.HIGHER).vertices.selectExpr(
-        "vid",
-        "community_before AS after_low",
-        "community",
-        "s_tot",
-        "int(modified_before) + int(modified) AS moves",
+    lowered = moves.run_cycle(read_labelled_graph(spark, data_dir), Direction.LOWER).graph
+    raised = moves.run_cycle(lowered, Direction.HIGHER).vertices
+    halfway = lowered.vertices.selectExpr("vid", "community AS after_low", "modified AS lowered")
+    return raised.join(halfway, "vid").selectExpr(
+        "vid", "after_low", "community", "s_tot", "int(lowered) + int(modified) AS moves"
     )
 
 

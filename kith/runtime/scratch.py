@@ -10,6 +10,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from functools import cache
 from typing import Any
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from kith.runtime import files
 
 _made_here: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_cleaner = ThreadPoolExecutor(max_workers=1, thread_name_prefix="kith-scratch")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,12 +87,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def discard(*frames: DataFrame) -> None:
-    """Free the scratch space behind frames that were saved here. Other frames are left alone."""
+    """Free the scratch space behind frames that were saved here. Other frames are left alone.
+
+    Removing a folder can be slow, above all on an object store, so the caller does not wait for it.
+    """
     for frame in frames:
         path = _made_here.pop(frame, None)
         if path:
             file_system, location = files.locate(frame.sparkSession, path)
-            file_system.delete(location, True)
+            _cleaner.submit(file_system.delete, location, True)
 
 
 def observed(frame: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:

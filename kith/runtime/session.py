@@ -16,6 +16,10 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column slows down loops that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates several hundred classes and needs most of them again at every level.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each task of a cycle opens several hash tables, and every one starts by clearing a whole page.
+    "spark.buffer.pageSize": "4m",
 }
 
 

@@ -10,7 +10,7 @@ from kith.errors import GraphWeightError
 from kith.operators.graph import Graph
 from kith.operators.moves import Direction, move_scores, run_cycle
 from kith.plans.local_moving import optimize_level
-from kith.plans.separate_runs import write_weeks
+from kith.plans.separate_runs import weekly_writer
 from kith.plans.stopping import StopRule
 from kith.plans.variants import detect_without_hubs
 from kith.queries import detection
@@ -198,6 +198,6 @@ def test_one_week_can_be_replaced_alone(spark, tmp_path):
         return spark.sql(f"SELECT * FROM VALUES {rows} AS weeks(week_start, vid, community)")
 
     path = str(tmp_path / "weeks")
-    write_weeks(weeks("(DATE '2024-03-04', 1, 1), (DATE '2024-03-11', 2, 2)"), path)
-    table = write_weeks(weeks("(DATE '2024-03-11', 3, 3)"), path, mode="overwrite")
-    assert_rows(table.selectExpr("day(week_start)", "vid"), [(4, 1), (11, 3)])
+    weekly_writer(weeks("(DATE '2024-03-04', 1, 1), (DATE '2024-03-11', 2, 2)")).parquet(path)
+    weekly_writer(weeks("(DATE '2024-03-11', 3, 3)")).mode("overwrite").parquet(path)
+    assert_rows(spark.read.parquet(path).selectExpr("day(week_start)", "vid"), [(4, 1), (11, 3)])
