@@ -1,20 +1,24 @@
 """Errors that point at the input rather than at the cluster."""
 
 
-class GraphWeightError(ValueError):
+class InputError(ValueError):
+    """Running the job again will not help until its input or its settings change."""
+
+
+class GraphWeightError(InputError):
     """Modularity divides by the total weight, so it is undefined unless that is positive."""
 
     def __init__(self, weight: int):
         super().__init__(f"the total graph weight must be positive, but it is {weight}")
 
 
-class InvalidLineError(ValueError):
+class InvalidLineError(InputError):
     """A strict load met a line that is not an edge."""
 
 
-class VertexIdError(ValueError):
+class VertexIdError(InputError):
     """An id conversion gave a key no id, or gave two keys the same id."""
 
 
-class ResumeError(ValueError):
+class ResumeError(InputError):
     """The saved levels belong to a run with other settings or another input."""

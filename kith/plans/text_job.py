@@ -9,12 +9,16 @@ from dataclasses import astuple, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from kith.plans.detection import DetectionSettings, Hierarchy, detect_levels
+from kith.plans.stopping import StopRule
 from kith.runtime import files
 from kith.runtime.session import report_table
 from kith.sources import level_text
 from kith.sources.edge_lists import EdgeListFormat, load_edges, read_lines
 from kith.sources.level_store import Level
 
+# Suits graphs with millions of vertices. Much smaller ones stall at once and get a single level.
+TEXT_STOP_RULE = StopRule(min_advance=2000, advance=1)
+
 # The name and the wording of the report on a whole run.
 _SUMMARY_FILE = "time.density.communities"
 _SUMMARY_TEXT = "Execution time: {} minutes\nCommunities: {}\nVertices: {}\nEdges: {}\nDensity: {}\n"
@@ -60,8 +64,8 @@ def detect_from_text(
     input_path: str,
     output_folder: str,
     divider: str = "\t",
-    min_advance: int = 2000,
-    advance: int = 1,
+    min_advance: int = TEXT_STOP_RULE.min_advance,
+    advance: int = TEXT_STOP_RULE.advance,
     *,
     strict: bool = False,
     form: EdgeListFormat = EdgeListFormat(),

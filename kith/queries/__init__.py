@@ -4,3 +4,33 @@ The README lists the tables. A query that saves something does so in a new folde
 under ``spark.checkpoint.dir``. Where plain SQL can state a result, the DuckDB text stands beside
 the query as a second definition that the tests compare it with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kith.queries import (
+    communities,
+    detection,
+    graphs,
+    learning,
+    loading,
+    saved_levels,
+    scoring,
+    updates,
+)
+
+MODULES = (loading, graphs, scoring, detection, saved_levels, communities, updates, learning)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name: the public functions of the modules of this package."""
+    return {
+        name: member
+        for module in MODULES
+        for name, member in vars(module).items()
+        if inspect.getmodule(member) is module and not name.startswith("_")
+    }

@@ -22,9 +22,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """List the paths that match a glob pattern, sorted."""
-    file_system, location = locate(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List the paths below ``folder`` that match a glob pattern, sorted."""
+    file_system, location = locate(spark, f"{folder}/{pattern}")
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 

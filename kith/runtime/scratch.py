@@ -12,7 +12,6 @@ import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from kith.runtime import files
 
 _made_here: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scratch_roots: dict[str, str] = {}
 _cleaner = ThreadPoolExecutor(max_workers=1, thread_name_prefix="kith-scratch")
 
 
@@ -46,11 +46,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def temporary_folder(spark: SparkSession) -> str:
     """Name an unused folder on shared storage that is removed when the process ends."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    shared = shared_folder(spark)
+    if shared not in _scratch_roots:
+        _scratch_roots[shared] = _make_scratch_root(spark, shared)
+    return f"{_scratch_roots[shared]}/{uuid.uuid4().hex}"
 
 
-@cache
-def _scratch_root(spark: SparkSession, shared: str) -> str:
+def _make_scratch_root(spark: SparkSession, shared: str) -> str:
     root = f"{shared}/scratch-{uuid.uuid4().hex}"
     file_system, location = files.locate(spark, root)
     file_system.mkdirs(location)

@@ -20,6 +20,11 @@ RECOMMENDED = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Each task of a cycle opens several hash tables, and every one starts by clearing a whole page.
     "spark.buffer.pageSize": "4m",
+    # Streams keep a row of state for every change and vertex, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kith.operators.changes import applicable, resolve_pairs, with_superseded, without_endpoint
 from kith.operators.edges import merge_parallel
-from kith.sources.keyed_table import KeyedTable
+from kith.sources.keyed_table import UpsertTable
 
 _EDGE = (
     "src bigint, dst bigint, w bigint, base_w bigint,"
@@ -25,9 +25,10 @@ class EdgeStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._edges = KeyedTable(spark, f"{folder}/edges", _EDGE, ["src", "dst"])
-        self._standing = KeyedTable(spark, f"{folder}/standing", _CHANGE, ["change_id"])
-        self._quarantine = KeyedTable(spark, f"{folder}/quarantine", _CHANGE, ["change_id"])
+        self._edges = UpsertTable(spark, f"{folder}/edges", _EDGE, ["src", "dst"])
+        by_pair = ["src", "dst", "change_id"]
+        self._standing = UpsertTable(spark, f"{folder}/standing", _CHANGE, by_pair)
+        self._quarantine = UpsertTable(spark, f"{folder}/quarantine", _CHANGE, ["change_id"])
 
     def load(self, edges: DataFrame) -> None:
         """Start a new store from the edges that precede the feed."""

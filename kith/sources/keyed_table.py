@@ -1,15 +1,16 @@
-"""A Parquet table that takes upserts and deletes in named batches, each at most once.
+"""Parquet tables that are updated in named batches, each of which is applied at most once.
 
 A batch is written as a new folder and counts from the moment Spark marks it ``_SUCCESS``. So an
 update costs what the batch does, readers never see half of one, and a retried batch is skipped. Now
-and then the table is rewritten as a snapshot, after which reads ignore all older folders. There
-must be one writer at a time.
+and then a table is rewritten as a snapshot, after which reads ignore all older folders. There must
+be one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -25,12 +26,20 @@ _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
 class _Version(NamedTuple):
-    path: str
+    """A complete folder, named ``<number>.<kind>.<batch>.<unique suffix>``."""
+
+    number: int
     kind: str
     batch: str
+    path: str
 
+    @classmethod
+    def at(cls, path: str) -> _Version:
+        number, kind, batch, _ = path.rpartition("/")[2].split(".")
+        return cls(int(number), kind, batch, path)
 
-class KeyedTable:
+
+class KeyedTable(ABC):
     """The table at ``path`` with the columns of the DDL string ``schema``; keys are never null."""
 
     def __init__(
@@ -48,60 +57,89 @@ class KeyedTable:
         self._columns = StructType.fromDDL(schema).names
         self._values = [name for name in self._columns if name not in keys]
         self._batches_per_snapshot = batches_per_snapshot
-        folders = [m.removesuffix("/_SUCCESS") for m in files.matching(spark, f"{path}/*/_SUCCESS")]
-        self._versions = [_Version(folder, *folder.split(".")[-3:-1]) for folder in folders]
-
-    def has(self, batch: str) -> bool:
-        """Say whether a batch of this name has been applied."""
-        return any(version.batch == batch for version in self._versions)
+        markers = files.matching(spark, path, "*/_SUCCESS")
+        self._versions = sorted(_Version.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
     def read(self) -> DataFrame:
         """The present rows. Later batches do not affect the returned frame."""
+        return self._read(None)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The present rows that agree with a row of ``wanted``, whose columns are among the keys."""
+        return self._read(wanted.distinct())
+
+    def superseded(self) -> list[str]:
+        """The folders that a snapshot has replaced, for the table's owner to archive or remove."""
+        current = self._current()
+        return [version.path for version in self._versions if version not in current]
+
+    @abstractmethod
+    def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows after some ``changes``, each marked with its ``_version`` and if ``_deleted``."""
+
+    def _read(self, wanted: DataFrame | None) -> DataFrame:
+        def scan(versions: Sequence[_Version], schema: str) -> DataFrame:
+            rows = self._spark.read.schema(schema).parquet(*[version.path for version in versions])
+            return rows if wanted is None else lookup(rows, wanted, wanted.columns, "left_semi")
+
         current = self._current()
         if not current:
             no_rows = self._spark.range(0).select(F.lit(None).cast(f"struct<{self._schema}>"))
             return no_rows.toDF("row").select("row.*").where("false")
-        snapshot = self._spark.read.schema(self._schema).parquet(current[0].path)
+        snapshot = scan(current[:1], self._schema)
         if len(current) == 1:
             return snapshot
-        reader = self._spark.read.schema(f"{self._schema}, _version int, _deleted boolean")
-        changes = reader.parquet(*[version.path for version in current[1:]])
-        newest = F.max(F.struct("_version", "_deleted", *self._values)).alias("newest")
-        changed = changes.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
-        untouched = snapshot.join(changes, self._keys, "left_anti").select(*self._columns)
-        return untouched.unionByName(changed.where("NOT _deleted").select(*self._columns))
+        changes = scan(current[1:], f"{self._schema}, _version int, _deleted boolean")
+        return self._merge(snapshot, changes).select(*self._columns)
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The present rows that agree with some row of ``wanted`` in all its columns."""
-        return lookup(self.read(), wanted.distinct(), wanted.columns, "left_semi")
+    def _current(self) -> list[_Version]:
+        """The latest snapshot and the batches after it."""
+        snapshots = [n for n, version in enumerate(self._versions) if version.kind == _SNAPSHOT]
+        return self._versions[snapshots[-1] :] if snapshots else []
 
-    def upsert(self, batch: str, rows: DataFrame, deleted: str = "false") -> None:
-        """Insert or replace ``rows``, one per key; delete those for which ``deleted`` holds."""
+    def _apply(self, batch: str, rows: DataFrame, deleted: str = "false") -> None:
         if not re.fullmatch(r"[\w-]+", batch):
             raise ValueError(f"a batch name takes letters, digits, '_' and '-', unlike {batch!r}")
-        if self.has(batch):
+        if any(version.batch == batch for version in self._versions):
             return
         if not self._versions:
-            self._write(_SNAPSHOT, batch, rows.where(f"NOT ({deleted})").select(*self._columns))
+            self._write(0, _SNAPSHOT, batch, rows.where(f"NOT ({deleted})").select(*self._columns))
             return
-        marks = [f"{len(self._versions)} AS _version", f"({deleted}) AS _deleted"]
-        self._write(_CHANGES, batch, rows.selectExpr(*self._columns, *marks))
+        number = self._versions[-1].number + 1
+        marks = [f"{number} AS _version", f"({deleted}) AS _deleted"]
+        self._write(number, _CHANGES, batch, rows.selectExpr(*self._columns, *marks))
         if len(self._current()) > self._batches_per_snapshot:
-            self._write(_SNAPSHOT, batch, self.read())
+            self._write(number + 1, _SNAPSHOT, batch, self.read())
+
+    def _write(self, number: int, kind: str, batch: str, rows: DataFrame) -> None:
+        path = f"{self._path}/{number:09d}.{kind}.{batch}.{uuid.uuid4().hex}"
+        materialize(rows, path)
+        self._versions.append(_Version(number, kind, batch, path))
+
+
+class UpsertTable(KeyedTable):
+    """A table in which the latest row of each key counts."""
+
+    def upsert(self, batch: str, rows: DataFrame, deleted: str = "false") -> None:
+        """Insert or replace ``rows``, one per key; delete those for which ``deleted`` holds."""
+        self._apply(batch, rows, deleted)
+
+    def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("_version", "_deleted", *self._values)).alias("newest")
+        changed = changes.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
+        untouched = snapshot.join(changes, self._keys, "left_anti")
+        return untouched.unionByName(changed.where("NOT _deleted").select(*self._columns))
+
+
+class SumTable(KeyedTable):
+    """A table of bigint sums. Adding to it reads none of its rows, however many it has."""
 
     def add(self, batch: str, increments: DataFrame) -> None:
-        """Add ``increments``, any number per key, to a table whose other columns are all sums."""
-        stored = self.rows_for(increments.select(*self._keys))
-        sums = [F.sum(name).alias(name) for name in self._values]
-        both = stored.unionByName(increments.select(*self._columns))
-        self.upsert(batch, both.groupBy(*self._keys).agg(*sums))
+        """Add ``increments``, of which a key may have any number."""
+        self._apply(batch, self._summed(increments))
 
-    def _current(self) -> list[_Version]:
-        """The latest snapshot and the batches after it."""
-        snapshots = [n for n, version in enumerate(self._versions) if version.kind == _SNAPSHOT]
-        return self._versions[snapshots[-1] :] if snapshots else []
+    def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._summed(snapshot.unionByName(changes.select(*self._columns)))
 
-    def _write(self, kind: str, batch: str, rows: DataFrame) -> None:
-        path = f"{self._path}/{len(self._versions):09d}.{kind}.{batch}.{uuid.uuid4().hex}"
-        materialize(rows, path)
-        self._versions.append(_Version(path, kind, batch))
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(*[F.sum(name).alias(name) for name in self._values])

@@ -57,7 +57,7 @@ class LevelStore:
 
     def is_empty(self) -> bool:
         """Say whether no run has written here yet."""
-        return not files.matching(self._spark, f"{self._folder}/level=*")
+        return not files.matching(self._spark, self._folder, "level=*")
 
     def new_attempt(self, number: int) -> str:
         """Name the folder in which to write the tables of a level."""
@@ -70,8 +70,8 @@ class LevelStore:
 
     def load(self, number: int) -> tuple[Level, dict[str, Any]] | None:
         """Return a completely saved level with the description of its run, or else None."""
-        pattern = f"{self._folder}/level={number}/attempt=*/{_MANIFEST}"
-        for path in files.matching(self._spark, pattern):
+        pattern = f"level={number}/attempt=*/{_MANIFEST}"
+        for path in files.matching(self._spark, self._folder, pattern):
             tables = [path.removesuffix(_MANIFEST) + name for name in ("vertices", "edges")]
             if not all(files.exists(self._spark, f"{table}/_SUCCESS") for table in tables):
                 continue

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.sources.keyed_table import KeyedTable
+from kith.sources.keyed_table import UpsertTable
 
 
 class MembershipStore:
     """A stored table ``vid, community`` to which only changed labels are written."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, "vid bigint, community bigint", ["vid"])
+        self._table = UpsertTable(spark, folder, "vid bigint, community bigint", ["vid"])
 
     def publish(self, batch: str, labels: DataFrame) -> DataFrame:
         """Upsert a labelling and return what happened to each vertex.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,19 +13,26 @@ from kith.operators.changes import additions
 from kith.operators.edges import arcs, endpoints
 from kith.operators.joins import lookup, lookup_ends
 from kith.operators.labels import with_end_communities
-from kith.sources.keyed_table import KeyedTable
+from kith.sources.keyed_table import SumTable, UpsertTable
 from kith.streaming.job import StreamJob
 
 
 class _LabelledJob(StreamJob):
     """Joins labels batch by batch, since a join in the stream would shuffle them all each time."""
 
-    def __init__(self, spark: SparkSession, folder: str, labels: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        labels: DataFrame,
+        redelivered_within: str | None = None,
+    ):
         super().__init__(spark, folder)
         self._labels = labels.select("vid", "community")
+        self._redelivered_within = redelivered_within
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return additions(stream)
+        return additions(stream, self._redelivered_within)
 
     def _labels_of(self, rows: DataFrame) -> DataFrame:
         return lookup(self._labels, endpoints(rows), "vid", "left_semi")
@@ -32,14 +41,14 @@ class _LabelledJob(StreamJob):
 class CommunityTraffic(_LabelledJob):
     """Keep the weight added in each UTC hour within and between communities."""
 
-    def __init__(self, spark: SparkSession, folder: str, labels: DataFrame):
-        super().__init__(spark, folder, labels)
+    @cached_property
+    def _hours(self) -> SumTable:
         schema = (
             "window_start timestamp, low_community bigint, high_community bigint,"
             " w bigint, additions bigint"
         )
         keys = ["window_start", "low_community", "high_community"]
-        self._hours = KeyedTable(spark, f"{folder}/hours", schema, keys)
+        return SumTable(self.spark, f"{self.folder}/hours", schema, keys)
 
     def store(self, batch: str, rows: DataFrame) -> None:
         traffic = with_end_communities(rows, self._labels_of(rows)).select(
@@ -61,12 +70,15 @@ class DailyModularity(_LabelledJob):
     A falling ``q_full`` says that it is time to detect communities anew.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, labels: DataFrame):
-        super().__init__(spark, folder, labels)
-        sums = "day date, community bigint, degree bigint, inner_degree bigint"
-        self._sums = KeyedTable(spark, f"{folder}/sums", sums, ["day", "community"])
-        scores = "day date, graph_weight bigint, inner_weight bigint, q_full double"
-        self._scores = KeyedTable(spark, f"{folder}/scores", scores, ["day"])
+    @cached_property
+    def _sums(self) -> SumTable:
+        schema = "day date, community bigint, degree bigint, inner_degree bigint"
+        return SumTable(self.spark, f"{self.folder}/sums", schema, ["day", "community"])
+
+    @cached_property
+    def _scores(self) -> UpsertTable:
+        schema = "day date, graph_weight bigint, inner_weight bigint, q_full double"
+        return UpsertTable(self.spark, f"{self.folder}/scores", schema, ["day"])
 
     def store(self, batch: str, rows: DataFrame) -> None:
         dated = rows.withColumn("day", utc_day("changed_at"))
@@ -100,11 +112,15 @@ class NewcomerAssignment(_LabelledJob):
     a newcomer stays alone with a link of 0.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, labels: DataFrame):
-        super().__init__(spark, folder, labels)
-        schema = "vid bigint, community bigint, link bigint"
-        self._links = KeyedTable(spark, f"{folder}/links", schema, ["vid", "community"])
-        self._assignments = KeyedTable(spark, f"{folder}/assignments", schema, ["vid"])
+    _LINK = "vid bigint, community bigint, link bigint"
+
+    @cached_property
+    def _links(self) -> SumTable:
+        return SumTable(self.spark, f"{self.folder}/links", self._LINK, ["vid", "community"])
+
+    @cached_property
+    def _assignments(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/assignments", self._LINK, ["vid"])
 
     def store(self, batch: str, rows: DataFrame) -> None:
         from_newcomers = arcs(lookup_ends(rows, self._labels_of(rows), "left")).where(

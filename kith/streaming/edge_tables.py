@@ -9,7 +9,7 @@ from kith.operators.changes import additions
 from kith.operators.edges import arcs
 from kith.sources.edge_lists import EdgeListFormat, accepted, parse_lines, rejected
 from kith.sources.edge_store import EdgeStore
-from kith.sources.keyed_table import KeyedTable
+from kith.sources.keyed_table import SumTable, UpsertTable
 from kith.streaming.job import StreamJob
 
 
@@ -29,10 +29,10 @@ class EdgeIngest(StreamJob):
         super().__init__(spark, folder)
         self._form = form
         edge = "src bigint, dst bigint, w bigint, line_count bigint"
-        self._edges = KeyedTable(spark, f"{folder}/edges", edge, ["src", "dst"])
+        self._edges = SumTable(spark, f"{folder}/edges", edge, ["src", "dst"])
         reject = "file_name string, reason string, message string, line_count bigint"
         keys = ["file_name", "reason", "message"]
-        self._quarantine = KeyedTable(spark, f"{folder}/quarantine", reject, keys)
+        self._quarantine = SumTable(spark, f"{folder}/quarantine", reject, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_lines(stream, self._form).withColumn("line_count", F.lit(1))
@@ -66,14 +66,15 @@ class LiveEdges(StreamJob):
 class WeightedDegrees(StreamJob):
     """Keep the ``degree`` that a feed has added to each vertex, and when it was seen."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, redelivered_within: str | None = None):
         super().__init__(spark, folder)
+        self._redelivered_within = redelivered_within
         schema = "vid bigint, degree bigint, first_seen timestamp, last_seen timestamp"
-        self._degrees = KeyedTable(spark, f"{folder}/degrees", schema, ["vid"])
+        self._degrees = UpsertTable(spark, f"{folder}/degrees", schema, ["vid"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            arcs(additions(stream))
+            arcs(additions(stream, self._redelivered_within))
             .groupBy("vid")
             .agg(
                 F.sum("w").alias("degree"),

@@ -16,8 +16,8 @@ class StreamJob(ABC):
     After a failure Spark replays the unfinished batch under the same number. Every table skips a
     batch that it has seen, so a restart on the same folder neither loses nor doubles rows.
 
-    No job sets a watermark: a row counts however late it is. Jobs that drop redeliveries therefore
-    remember every change id, and on a long feed need Spark's RocksDB state store.
+    A row counts however late it is. Jobs that drop redeliveries therefore remember every change id,
+    unless they are told the ``redelivered_within`` of :func:`kith.operators.changes.additions`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 HUB = 7
+CHANGE_COLUMNS = "change_id src dst op w changed_at arrived_at"
 
 _TYPES = {
     **dict.fromkeys(["file_name", "line", "folder", "op", "topic"], pa.string()),
@@ -35,8 +36,7 @@ def write_awkward_tables(folder):
     write_table(folder, "graph_edges", "src dst w", edges)
     write_table(folder, "edge_lines", "line_id file_name line", _lines(edges))
     write_table(folder, "named_edges", "src_key dst_key w", _named_edges(rng))
-    changes = _changes(rng, ids, edges)
-    write_table(folder, "edge_changes", "change_id src dst op w changed_at arrived_at", changes)
+    write_table(folder, "edge_changes", CHANGE_COLUMNS, _changes(rng, ids, edges))
     write_table(folder, "level_lines", "folder line", _level_lines())
 
     def noisy_labels():

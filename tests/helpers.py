@@ -70,6 +70,11 @@ def assert_matches_sql(frame, sql, data_dir):
     assert_rows(frame, answer.fetchall())
 
 
+def write_edge_list(path, edges, divider="\t"):
+    path.write_text("".join(divider.join(map(str, edge)) + "\n" for edge in edges))
+    return str(path)
+
+
 def text_lines(folder):
     return sorted(line for part in folder.glob("part-*") for line in part.read_text().splitlines())
 

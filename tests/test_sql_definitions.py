@@ -2,12 +2,12 @@
 
 import pytest
 
-from kith.queries import communities, graphs, loading, saved_levels, scoring, updates
+from kith.queries import MODULES
 from tests.helpers import assert_matches_sql
 
 DEFINED = [
     pytest.param(getattr(module, query), sql, id=query)
-    for module in (loading, graphs, scoring, saved_levels, communities, updates)
+    for module in MODULES
     for name, sql in vars(module).items()
     if name.endswith("_SQL")
     for query in [name.removesuffix("_SQL").lower()]
