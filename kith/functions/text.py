@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Padding is the space and every control character below it.
 _PADDING = "".join(map(chr, range(0x21)))
+_PADDED_INTEGER = r"\A[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z"
 
 
 def trimmed(text: Column) -> Column:
@@ -15,5 +16,5 @@ def trimmed(text: Column) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """Read an optionally signed ASCII integer within 64 bits; anything else gives null."""
-    return F.regexp_extract(text, r"\A[+-]?[0-9]++\z", 0).try_cast("bigint")
+    """Read an optionally signed and padded ASCII integer within 64 bits; anything else is null."""
+    return F.when(text.rlike(_PADDED_INTEGER), text.try_cast("bigint"))

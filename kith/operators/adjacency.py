@@ -32,6 +32,14 @@ Update = Callable[[DataFrame], DataFrame]
 _SLICES_PER_PARTITION = 8
 _STEPS_PER_PLAN = 4
 
+# A loop plans the same step many times. These settings let all its steps share generated classes,
+# and skip the search for implied filters and the long form of each plan's description.
+_LOOP_SETTINGS = {
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def with_self_arcs(outward: DataFrame, vertices: DataFrame) -> DataFrame:
     """Add an arc from each vertex to itself; the columns that either side lacks are null."""
@@ -203,7 +211,7 @@ def lay_out(
     small = fits_broadcast(spark, graph.vertex_count, value_columns)
     adjacency = (BroadcastAdjacency if small else SlicedAdjacency)(rows, partitions)
     try:
-        with overridden(spark, adjacency.settings):
+        with overridden(spark, {**_LOOP_SETTINGS, **adjacency.settings}):
             yield adjacency
     finally:
         adjacency.close()

@@ -1,8 +1,9 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020).
 
-In each step every vertex joins the vertex with the smallest hash among itself and its neighbours,
-and the edges are rewritten between the resulting groups. The graph shrinks by a constant factor per
-step whatever its diameter or id order, so even a long chain takes few steps.
+In each step every vertex points at its neighbour with the smallest hash. Vertices whose pointers
+soon lead to the same place form a group, and the edges are rewritten between the groups. The graph
+shrinks by a constant factor per step whatever its diameter or id order, so even a long chain takes
+few steps, and a hub swallows all its leaves in one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from kith.operators.joins import lookup, lookup_ends
 from kith.operators.labels import inner_edges, named_by_smallest
 from kith.runtime.scratch import discard, materialize, materialize_measured
 
-_SHORTCUTS = 2
+_FURTHER_HOPS = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,14 +51,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _groups(pairs: DataFrame) -> DataFrame:
     """Map each ``vid`` to ``head``, its id in the next step; equal heads are connected."""
     # The hash of one bigint is a one-to-one map, so it can serve as the new id itself.
-    lowest = F.least(F.xxhash64("vid"), F.min(F.xxhash64("nbr")))
-    choices = materialize(arcs(pairs).groupBy("vid").agg(lowest.alias("head")))
-    onward = choices.selectExpr("xxhash64(vid) AS head", "head AS next_head")
-    groups = choices
-    for _ in range(_SHORTCUTS):
-        groups = lookup(groups, onward, "head").selectExpr("vid", "next_head AS head")
-    groups = materialize(groups)
-    discard(choices)
+    pointers = materialize(arcs(pairs).groupBy("vid").agg(F.min(F.xxhash64("nbr")).alias("target")))
+    onward = pointers.selectExpr("xxhash64(vid) AS target", "target AS next")
+    walks = pointers
+    for _ in range(_FURTHER_HOPS):
+        walks = lookup(walks, onward, "target").selectExpr("vid", "target AS last", "next AS target")
+    # Pointers end in two vertices that point at each other, and a walk may stop on either.
+    groups = materialize(walks.selectExpr("vid", "least(last, target) AS head"))
+    discard(pointers)
     return groups
 
 

@@ -20,14 +20,19 @@ _MESSAGE_START = "invalid input line: "
 class EdgeListFormat:
     """How lines become edges.
 
-    ``divider`` is a regular expression. ``to_id`` turns a trimmed endpoint field into a bigint, or
-    into null to reject the line. Lines end at ``line_break``; by default at CR, LF or CRLF.
+    ``divider`` is a regular expression. Endpoints are integers, unless ``to_id`` is given to turn
+    each trimmed endpoint field into a bigint, or into null to reject the line. Lines end at
+    ``line_break``; by default at CR, LF or CRLF.
     """
 
     divider: str = "\t"
-    to_id: Callable[[Column], Column] = parse_integer
+    to_id: Callable[[Column], Column] | None = None
     line_break: str | None = None
 
+    def endpoint(self, field: Column) -> Column:
+        """The id that an endpoint field stands for."""
+        return self.to_id(trimmed(field)).cast("bigint") if self.to_id else parse_integer(field)
+
 
 def read_lines(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
     """Read text files as ``line_id, file_name, line``.
@@ -57,9 +62,9 @@ def parse_lines(lines: DataFrame, form: EdgeListFormat = EdgeListFormat()) -> Da
     src, dst, w = (F.coalesce(F.get(fields, place), F.lit("")) for place in range(3))
     beyond_third = F.array_join(F.slice(fields, 4, F.size(fields)), "")
     parsed = F.struct(
-        form.to_id(trimmed(src)).cast("bigint").alias("src"),
-        form.to_id(trimmed(dst)).cast("bigint").alias("dst"),
-        F.when(w == "", 1).otherwise(parse_integer(trimmed(w))).alias("w"),
+        form.endpoint(src).alias("src"),
+        form.endpoint(dst).alias("dst"),
+        F.when(w == "", 1).otherwise(parse_integer(w)).alias("w"),
         (((dst != "") | (w != "")) & (beyond_third == "")).alias("_well_shaped"),
     )
     unreadable = F.col("src").isNull() | F.col("dst").isNull() | F.col("w").isNull()
