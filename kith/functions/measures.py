@@ -33,6 +33,12 @@ def as_modularity(numerator: Column, m: Column) -> Column:
     return numerator.cast("double") / (m.cast("double") * m.cast("double"))
 
 
+def plain_modularity(inner: Column, total: Column) -> Column:
+    """Aggregate the ``inner`` and ``total`` degree of communities; null unless m is positive."""
+    m, wide_total = F.sum(total), total.cast(WIDE_INTEGER)
+    return F.when(m > 0, F.sum(inner) / m - as_modularity(F.sum(wide_total * wide_total), m))
+
+
 def pair_share(links: Column, members: Column) -> Column:
     """``links`` over the number of unordered pairs of ``members``; null below two members."""
     return F.when(members > 1, 2.0 * links / (members.cast("double") * (members - 1)))

@@ -30,7 +30,7 @@ def predict_topics(
     known = materialize(with_community(declared.where("topic IS NOT NULL"), labels))
     evidence = materialize(_evidence(edges, labels, known))
     discard(known)
-    examples = evidence.where("declared IS NOT NULL").withColumn("label", F.expr("topic = declared"))
+    examples = evidence.where("declared IS NOT NULL").selectExpr("*", "topic = declared AS label")
     scorer = Scorer.fit(examples, FEATURES)
     scorer.save(model_path)
 
@@ -54,7 +54,8 @@ def _evidence(edges: DataFrame, labels: DataFrame, known: DataFrame) -> DataFram
     heard = (
         arcs(lookup_ends(neighbor_pairs(edges), vertices))
         .where("nbr_declared IS NOT NULL")
-        .selectExpr(*vertices.columns, "nbr_declared AS topic", "community = nbr_community AS inner")
+        .withColumn("inner", F.col("community") == F.col("nbr_community"))
+        .selectExpr(*vertices.columns, "nbr_declared AS topic", "inner")
     )
     candidates = materialize(
         heard.unionByName(_leading_topic(vertices, votes), allowMissingColumns=True)
@@ -72,32 +73,35 @@ def _evidence(edges: DataFrame, labels: DataFrame, known: DataFrame) -> DataFram
     counted = lookup(candidates, around, "vid")
     counted = lookup(counted, votes, ["community", "topic"], "left")
     counted = lookup(counted, turnout, "community", "left").fillna(0, ["votes", "all_votes"])
+    others = {
+        "votes": F.expr("votes - int(topic <=> declared)"),
+        "all_votes": F.expr("all_votes - int(declared IS NOT NULL)"),
+    }
     # One is added to each denominator, so that a share counts for less the fewer it rests on.
-    return counted.selectExpr(
+    return counted.withColumns(others).selectExpr(
         "vid",
         "topic",
         "declared",
         "leads_community",
-        "(votes - int(topic <=> declared)) / (all_votes + int(declared IS NULL)) AS community_share",
+        "votes / (all_votes + 1) AS community_share",
         "inner_neighbors / (all_inner + 1) AS inner_share",
         "neighbors / (all_neighbors + 1) AS neighbor_share",
     )
 
 
 def _leading_topic(vertices: DataFrame, votes: DataFrame) -> DataFrame:
-    """The topic that most other members of each vertex's community declared, or else most of all."""
+    """The leading topic of the other members of each vertex's community, or else of everyone."""
     top_two = top_per_group(votes, "community", [F.desc("votes"), "topic"], 2)
     leaders = top_two.groupBy("community").agg(
         F.collect_list(F.struct("votes", "topic")).alias("leaders")
     )
-    without_own_vote = F.transform(
-        "leaders",
-        lambda leader: F.struct(
-            (leader.topic.eqNullSafe(F.col("declared")).cast("int") - leader.votes).alias("against"),
-            leader.topic.alias("topic"),
-        ),
-    )
-    local = F.array_min(without_own_vote)
+
+    def without_own_vote(leader: Column) -> Column:
+        own_vote = leader["topic"].eqNullSafe(F.col("declared")).cast("int")
+        against = own_vote - leader["votes"]
+        return F.struct(against.alias("against"), leader["topic"].alias("topic"))
+
+    local = F.array_min(F.transform("leaders", without_own_vote))
     totals = votes.groupBy("topic").agg((-sum_or_zero("votes")).alias("against"))
     overall = totals.agg(F.min(F.struct("against", "topic"))["topic"]).scalar()
     topic = F.when(local["against"] < 0, local["topic"]).otherwise(overall)

@@ -147,7 +147,13 @@ class SlicedAdjacency(Adjacency):
     """
 
     def __init__(self, rows: DataFrame, partitions: int):
-        super().__init__({"spark.sql.shuffle.partitions": str(partitions)})
+        # Every step ends in a saved table, so its shuffle files can go at once.
+        super().__init__(
+            {
+                "spark.sql.shuffle.partitions": str(partitions),
+                "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+            }
+        )
         self._source, size = materialize_measured(rows, rows=F.count("*"))
         ends_per_slice = 2 * size["rows"] // (partitions * _SLICES_PER_PARTITION) + 1
         self._hubs, found = materialize_measured(

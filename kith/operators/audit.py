@@ -1,11 +1,11 @@
-"""Checking that saved levels agree with themselves."""
+"""Checking that saved levels agree with themselves, and how good they are."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kith.functions.measures import sum_or_zero
+from kith.functions.measures import plain_modularity, sum_or_zero
 from kith.operators.edges import arcs
 from kith.operators.joins import lookup
 
@@ -41,3 +41,30 @@ def audit_levels(records: DataFrame, edges: DataFrame, bad_lines: DataFrame) ->
             F.expr("count_if(vid IS NOT NULL AND community IS NULL) AS missing_vertices"),
         )
     )
+
+
+def score_levels(records: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``graph_weight``, ``communities`` and plain modularity ``q_full`` of each saved level.
+
+    Equal edges count once, and an edge is inside a community only if both its ends have a record.
+    ``q_full`` is null unless the weight is positive.
+    """
+    labelled = edges.select("level", "src", "dst", "w").distinct()
+    for end in ("src", "dst"):
+        labels = records.selectExpr("level", f"vid AS {end}", f"community AS {end}_community")
+        labelled = lookup(labelled, labels, ["level", end])
+    inside = labelled.where("src_community = dst_community").selectExpr(
+        "level", "src_community AS community", "0L AS total", "2 * w AS inner"
+    )
+    return (
+        records.selectExpr("level", "community", "weight_in + s_in AS total", "weight_in AS inner")
+        .unionByName(inside)
+        .groupBy("level", "community")
+        .agg(F.sum("total").alias("total"), F.sum("inner").alias("inner"))
+        .groupBy("level")
+        .agg(
+            F.sum("total").alias("graph_weight"),
+            F.count("*").alias("communities"),
+            plain_modularity(F.col("inner"), F.col("total")).alias("q_full"),
+        )
+    )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kith.errors import GraphWeightError
+from kith.errors import GraphWeightError, InputError
 from kith.functions.measures import factor_type, sum_or_zero
 from kith.operators.edges import arcs, merge_parallel
 from kith.operators.joins import lookup_ends
@@ -72,7 +72,10 @@ class Graph:
             magnitude=sum_or_zero(F.abs("weight_in") + F.col("absolute_degree")),
             vertex_count=F.count("*"),
             arc_count=sum_or_zero("arc_count"),
+            null_ids=F.count_if(F.col("vid").isNull()),
         )
+        if sizes.pop("null_ids"):
+            raise InputError("an edge has a null endpoint, or a label has a null vid")
         return cls(edges, saved, **sizes)
 
     @property

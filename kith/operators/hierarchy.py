@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kith.functions.measures import sum_or_zero
 from kith.operators.joins import lookup
 from kith.runtime.scratch import materialize
 
@@ -41,11 +40,13 @@ def label_paths(levels: Sequence[DataFrame]) -> DataFrame:
 
 def _level_span(records: DataFrame) -> tuple[int, int | None]:
     """How many levels follow each other from 0 without a gap, and the highest level of all."""
-    neighbors = records.select("level").distinct().selectExpr("level", "explode(array(0, 1)) step")
-    slots = neighbors.groupBy(F.expr("level + step AS slot")).agg(F.min("step").alias("step"))
-    lowest, first_gap, highest = slots.agg(
-        F.min("slot"), F.min(F.when(F.col("step") == 1, F.col("slot"))), F.max("slot") - 1
-    ).first()
+    levels = records.select("level").distinct()
+    followed = levels.selectExpr("level - 1 AS level", "true AS followed")
+    lowest, first_gap, highest = (
+        levels.join(followed, "level", "left")
+        .selectExpr("min(level)", "min(if(followed, NULL, level + 1))", "max(level)")
+        .first()
+    )
     return (first_gap if lowest == 0 else 0), highest
 
 
@@ -75,24 +76,24 @@ def community_tree(records: DataFrame) -> DataFrame:
     """
     records = materialize(records.select("level", "vid", "community"))
     unbroken, _ = _level_span(records)
-    level = F.col("level")
+    level, node = F.col("level"), ["level", "community"]
 
     # A vertex of level 0 is one leaf; any other brings the leaves that it has as a community.
-    counted = [records.select("level", "community", (level == 0).cast("bigint").alias("leaves"))]
-    brought = counted[0].where(level == 0)
-    for number in range(1, unbroken):
-        below = brought.groupBy(F.col("community").alias("vid")).agg(F.sum("leaves").alias("leaves"))
-        brought = records.where(level == number).join(below, "vid").drop("vid")
-        if number + 1 < unbroken:
-            brought = materialize(brought)
-        counted.append(brought)
-
-    children = counted[0].withColumn("child", F.lit(True))
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counted[1:], children)
-    nodes = rows.groupBy("level", "community").agg(
-        F.count("child").alias("children"), sum_or_zero("leaves").alias("leaves")
-    )
+    members = records.where(level == 0).withColumn("leaves", F.lit(1))
+    counted = []
+    for above in range(1, max(unbroken, 1) + 1):
+        sums = materialize(members.groupBy(*node).agg(F.sum("leaves").alias("leaves")))
+        counted.append(sums)
+        as_vertices = sums.selectExpr("community AS vid", "leaves")
+        members = records.where(level == above).join(as_vertices, "vid")
+
     parents = records.where(level > 0).selectExpr(
         "level - 1 AS level", "vid AS community", "community AS parent"
     )
-    return nodes.join(parents, ["level", "community"], "left")
+    return (
+        records.groupBy(*node)
+        .agg(F.count("*").alias("children"))
+        .join(reduce(DataFrame.unionByName, counted), node, "left")
+        .fillna(0, "leaves")
+        .join(parents, node, "left")
+    )

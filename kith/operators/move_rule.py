@@ -16,8 +16,12 @@ from kith.operators.edges import arcs
 from kith.operators.joins import lookup
 from kith.operators.moves import Direction, move_score
 
+_IS_OWN = "weight_in IS NOT NULL"
 
-def neighborhoods(edges: DataFrame, vertices: DataFrame, movable: Column | None = None) -> DataFrame:
+
+def neighborhoods(
+    edges: DataFrame, vertices: DataFrame, movable: Column | None = None
+) -> DataFrame:
     """The arcs for :class:`MoveRule`, each with the ``k`` of its vertex.
 
     The arc from a vertex to itself has ``weight_in`` instead of ``w``. It is the only arc of a
@@ -41,45 +45,44 @@ class MoveRule:
     def __init__(
         self, m: Column, factors: str, carried: Sequence[str] = (), shared: Sequence[str] = ()
     ):
-        weight_in, link = F.col("weight_in"), F.col("com_weight")
-        own = weight_in.isNotNull()
-
-        def own_value(name: str) -> Column:
-            return F.max(F.when(own, F.col(name)))
-
+        self.factors = factors
         kept = [F.max(name).alias(name) for name in ("k", *shared)]
-        kept += [own_value(name).alias(name) for name in carried]
+        kept += [_own_value(name).alias(name) for name in carried]
         self._per_link = [
             F.sum("w").alias("com_weight"),
             F.max("s_tot").alias("s_tot"),
-            F.max(weight_in).alias("weight_in"),
+            F.max("weight_in").alias("weight_in"),
             *kept,
         ]
-        self._always = [*kept, F.max(weight_in + F.coalesce(link, F.lit(0))).alias("inner_weight")]
+        self._always = [*kept, F.expr("max(weight_in + coalesce(com_weight, 0)) AS inner_weight")]
 
-        present, score = own_value("community"), move_score(m, own, factors)
+        present, score = _own_value("community"), move_score(m, F.expr(_IS_OWN), factors)
         best = F.max(F.when(score > 0, F.struct(score, "community")))["community"]
+        destinations = {direction: direction.destination(present, best) for direction in Direction}
         self._moves = {
             direction: [destination.alias("community"), (destination != present).alias("modified")]
-            for direction in Direction
-            for destination in [direction.destination(present, best)]
+            for direction, destination in destinations.items()
         }
-        self._record = [
-            present.alias("community"),
-            own_value("s_tot").alias("s_tot"),
-            F.max(weight_in).alias("weight_in"),
-            F.max(F.col("k") - weight_in).alias("s_in"),
-            (F.count(link) > 0).alias("linked"),
-        ]
 
     def move(self, direction: Direction) -> Update:
-        """The step that gives each vertex its next ``community``, and says if it was ``modified``."""
-        return lambda seen: self._per_vertex(seen, self._moves[direction])
+        """The step that gives each vertex its next ``community`` and ``modified``."""
+        return lambda seen: self._aggregate(seen, self._moves[direction])
 
     def describe(self, seen: DataFrame) -> DataFrame:
-        """The step that moves nothing and gives each vertex its record, ``linked`` if it has edges."""
-        return self._per_vertex(seen, self._record)
+        """The step that only gives each vertex its record, and ``linked`` if it has edges."""
+        own = {name: _own_value(name).alias(name) for name in ("community", "s_tot", "modified")}
+        derived = [
+            F.max("weight_in").alias("weight_in"),
+            F.expr("max(k - weight_in) AS s_in"),
+            F.expr("count(com_weight) > 0 AS linked"),
+        ]
+        return self._aggregate(seen, [*own.values(), *derived], own["modified"])
+
+    def _aggregate(self, seen: DataFrame, per_vertex: list[Column], *per_link: Column) -> DataFrame:
+        links = seen.groupBy("vid", "community").agg(*self._per_link, *per_link)
+        return links.groupBy("vid").agg(*per_vertex, *self._always)
+
 
-    def _per_vertex(self, seen: DataFrame, columns: Sequence[Column]) -> DataFrame:
-        links = seen.groupBy("vid", "community").agg(*self._per_link)
-        return links.groupBy("vid").agg(*columns, *self._always)
+def _own_value(name: str) -> Column:
+    """The aggregate that picks what came over the arc from a vertex to itself."""
+    return F.expr(f"max(if({_IS_OWN}, {name}, NULL))")

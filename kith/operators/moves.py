@@ -98,12 +98,11 @@ class Cycle:
 
 
 def run_cycle(graph: Graph, direction: Direction) -> Cycle:
-    """Move every vertex whose best community lies in ``direction``; the second best is not tried."""
+    """Move each vertex whose best community lies in ``direction``; no second best is tried."""
     present = F.col("community")
     destination = direction.destination(present, F.col("best"))
-    moved = with_best_community(graph).withColumns(
-        {"community": destination, "modified": destination != present}
-    )
-    vertices, totals = materialize_measured(moved.drop("best", "dq_m"), moved=F.count_if("modified"))
+    changes = {"community": destination, "modified": destination != present}
+    moved = with_best_community(graph).withColumns(changes).drop("best", "dq_m")
+    vertices, totals = materialize_measured(moved, moved=F.count_if("modified"))
     log.info("a cycle towards %s labels moved %d vertices", direction.value, totals["moved"])
     return Cycle(replace(graph, vertices=vertices), totals["moved"])

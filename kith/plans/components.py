@@ -55,7 +55,8 @@ def _groups(pairs: DataFrame) -> DataFrame:
     onward = pointers.selectExpr("xxhash64(vid) AS target", "target AS next")
     walks = pointers
     for _ in range(_FURTHER_HOPS):
-        walks = lookup(walks, onward, "target").selectExpr("vid", "target AS last", "next AS target")
+        hop = lookup(walks, onward, "target")
+        walks = hop.selectExpr("vid", "target AS last", "next AS target")
     # Pointers end in two vertices that point at each other, and a walk may stop on either.
     groups = materialize(walks.selectExpr("vid", "least(last, target) AS head"))
     discard(pointers)

@@ -44,4 +44,5 @@ def compare_stop_rules(graph: Graph, configs: DataFrame) -> DataFrame:
         "min_advance int, advance int, cycles int, modified bigint, communities bigint,"
         " q_full double"
     )
-    return configs.join(report_table(configs.sparkSession, rows, schema), _SETTINGS).drop(*_SETTINGS)
+    endings = report_table(configs.sparkSession, rows, schema)
+    return configs.join(endings, _SETTINGS).drop(*_SETTINGS)

@@ -7,10 +7,10 @@ of the next level.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
-from itertools import count
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -20,11 +20,11 @@ from kith.errors import ResumeError
 from kith.functions.measures import WIDE_PRODUCT
 from kith.operators.compaction import collapse_edges, collapse_vertices
 from kith.operators.edges import merge_parallel, weighted
-from kith.operators.graph import Graph, vertex_table
+from kith.operators.graph import Graph
 from kith.operators.hierarchy import label_paths, stack_levels
 from kith.plans.local_moving import optimize_level
 from kith.plans.stopping import StopRule
-from kith.runtime.scratch import discard, materialize, temporary_folder
+from kith.runtime.scratch import discard, materialize
 from kith.runtime.session import report_table
 from kith.sources.level_store import Level, LevelStats, LevelStore
 
@@ -90,6 +90,11 @@ class Hierarchy:
         )
         return report_table(self.last.vertices.sparkSession, rows, schema)
 
+    def labels(self, level: Level) -> DataFrame:
+        """Each input ``vid`` with the ``community`` that it has at one of the levels."""
+        paths = label_paths([below.vertices for below in self.levels[: level.number + 1]])
+        return paths.select("vid", F.element_at("path", -1).alias("community"))
+
     def memberships(self) -> DataFrame:
         """Each input vertex with its ``path`` of labels, the last one and the best level's."""
         path, best = F.col("path"), self.best.number
@@ -128,60 +133,46 @@ def detect_levels(
     unless ``resume`` is set; then its complete levels are read instead of computed, provided that
     they come from the same input and settings.
     """
-    spark = edges.sparkSession
-    store = LevelStore(spark, folder or temporary_folder(spark))
-    if not (resume or store.is_empty()):
-        raise FileExistsError(f"{folder} already holds levels; resume it or choose another folder")
     edges = weighted(edges).select(*[F.col(name).cast("bigint") for name in ("src", "dst", "w")])
-    run = _describe_run(edges, labels, settings) if folder else {}
-
-    below: Level | None = None
-    for number in count():
-        if saved := store.load(number):
-            level, saved_run = saved
-            if saved_run != run:
-                raise ResumeError(f"{folder} holds the levels of {saved_run}, not of {run}")
-        else:
-            attempt = store.new_attempt(number)
-            graph = _collapsed(below, attempt) if below else _merged(edges, labels, attempt)
-            level = _run_level(number, graph, settings, attempt)
-            store.commit(attempt, level.stats, run)
-        log.info("level %d: %s", number, level.stats)
+    compute = partial(_compute_level, edges, labels, settings)
+    if folder:
+        store = LevelStore(edges.sparkSession, folder)
+        if not (resume or store.is_empty()):
+            raise FileExistsError(f"{folder} already holds levels; resume it or choose another")
+        compute = partial(_restore_or_save, store, _describe_run(edges, labels, settings), compute)
+
+    level, q_before = None, Fraction(-1)
+    while True:
+        level = compute(level)
+        log.info("level %d: %s", level.number, level.stats)
         yield level
-        if not settings.goes_on(level.stats, below.stats.q if below else Fraction(-1)):
+        if not settings.goes_on(level.stats, q_before):
             return
-        below = level
+        q_before = level.stats.q
 
 
-def _describe_run(
-    edges: DataFrame, labels: DataFrame | None, settings: DetectionSettings
-) -> dict[str, Any]:
-    """Everything that decides the result, with a checksum in place of each table."""
-    tables = {"edges": edges} if labels is None else {"edges": edges, "labels": labels}
-    checksums = {
-        name: str(table.agg(F.sum(F.xxhash64(*table.columns).cast(WIDE_PRODUCT))).first()[0])
-        for name, table in tables.items()
-    }
-    return checksums | {n: value for n, value in asdict(settings).items() if n != "partitions"}
-
-
-def _merged(edges: DataFrame, labels: DataFrame | None, attempt: str) -> Graph:
-    merged = materialize(merge_parallel(edges).drop("row_count"), f"{attempt}/edges")
-    return Graph.from_tables(merged, vertex_table(merged, labels))
-
-
-def _collapsed(below: Level, attempt: str) -> Graph:
-    between = materialize(collapse_edges(below.edges, below.vertices), f"{attempt}/edges")
-    return Graph.from_tables(between, collapse_vertices(below.vertices, between))
-
+def _compute_level(
+    edges: DataFrame,
+    labels: DataFrame | None,
+    settings: DetectionSettings,
+    below: Level | None,
+    folder: str | None = None,
+) -> Level:
+    """Run the level on top of ``below``, or else level 0, with its tables in ``folder``."""
+    edges_path, vertices_path = (folder and f"{folder}/{name}" for name in ("edges", "vertices"))
+    if below:
+        between = materialize(collapse_edges(below.edges, below.vertices), edges_path)
+        graph = Graph.from_tables(between, collapse_vertices(below.vertices, between))
+    else:
+        merged = materialize(merge_parallel(edges).drop("row_count"), edges_path)
+        graph = Graph.from_edges(merged, labels)
 
-def _run_level(number: int, graph: Graph, settings: DetectionSettings, attempt: str) -> Level:
     outcome = optimize_level(
         graph,
         settings.stop,
-        path=f"{attempt}/vertices",
+        path=vertices_path,
         partitions=settings.partitions,
-        zero_first_totals=settings.zero_totals_after_collapse and number > 0,
+        zero_first_totals=settings.zero_totals_after_collapse and below is not None,
     )
     discard(graph.vertices)
     stats = LevelStats(
@@ -194,4 +185,39 @@ def _run_level(number: int, graph: Graph, settings: DetectionSettings, attempt:
         q=outcome.q,
         q_full=outcome.cycles[-1].q_full,
     )
-    return Level(number, outcome.vertices, graph.edges, stats)
+    return Level(_number_above(below), outcome.vertices, graph.edges, stats)
+
+
+def _number_above(below: Level | None) -> int:
+    return below.number + 1 if below else 0
+
+
+def _restore_or_save(
+    store: LevelStore,
+    run: dict[str, Any],
+    compute: Callable[[Level | None, str], Level],
+    below: Level | None,
+) -> Level:
+    """Read the level on top of ``below`` if the store has it; else compute and commit it."""
+    number = _number_above(below)
+    if saved := store.load(number):
+        level, saved_run = saved
+        if saved_run != run:
+            raise ResumeError(f"the saved levels are those of {saved_run}, not of {run}")
+        return level
+    attempt = store.new_attempt(number)
+    level = compute(below, attempt)
+    store.commit(attempt, level.stats, run)
+    return level
+
+
+def _describe_run(
+    edges: DataFrame, labels: DataFrame | None, settings: DetectionSettings
+) -> dict[str, Any]:
+    """Everything that decides the result, with a checksum in place of each table."""
+    tables = {"edges": edges} if labels is None else {"edges": edges, "labels": labels}
+    checksums = {
+        name: str(table.agg(F.sum(F.xxhash64(*table.columns).cast(WIDE_PRODUCT))).first()[0])
+        for name, table in tables.items()
+    }
+    return checksums | {n: value for n, value in asdict(settings).items() if n != "partitions"}

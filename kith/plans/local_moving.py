@@ -63,15 +63,15 @@ def optimize_level(
     community total as 0, so that it follows edge weight alone.
     """
     graph.require_positive_weight()
+    rule = MoveRule(graph.m, graph.factors)
     rows = neighborhoods(undirected(graph.edges), graph.vertices)
     with lay_out(rows, graph, len(_STATE), partitions) as adjacency:
         start = _starting_state(graph, adjacency)
         if zero_first_totals:
             start = start.withColumn("s_tot", F.lit(0).cast("bigint"))
-        state, tallies = _cycle_until(stop, graph, adjacency, start)
-        describe = MoveRule(graph.m, graph.factors, carried=["modified"]).describe
+        state, tallies = _cycle_until(stop, rule, adjacency, start)
         closing, observation = observed(
-            adjacency.step(state, describe),
+            adjacency.step(state, rule.describe),
             inner_weight=F.sum("inner_weight"),
             q=numerator_sums(graph)["q"],
         )
@@ -96,9 +96,10 @@ def move_only(graph: Graph, movable: Column, stop: StopCondition = StopRule()) -
     The arcs of the other vertices are left out, so a cycle costs what the movable ones do.
     """
     graph.require_positive_weight()
+    rule = MoveRule(graph.m, graph.factors)
     rows = neighborhoods(undirected(graph.edges), graph.vertices, movable)
     with lay_out(rows, graph, len(_STATE)) as adjacency:
-        state, _ = _cycle_until(stop, graph, adjacency, _starting_state(graph, adjacency))
+        state, _ = _cycle_until(stop, rule, adjacency, _starting_state(graph, adjacency))
         return materialize(state.select("vid", "community"))
 
 
@@ -108,12 +109,11 @@ def _starting_state(graph: Graph, adjacency: Adjacency) -> DataFrame:
 
 
 def _cycle_until(
-    stop: StopCondition, graph: Graph, adjacency: Adjacency, state: DataFrame
+    stop: StopCondition, rule: MoveRule, adjacency: Adjacency, state: DataFrame
 ) -> tuple[DataFrame, list[dict]]:
     """Run pairs of cycles; return the last state and the totals observed in every cycle."""
-    rule = MoveRule(graph.m, graph.factors)
     group_totals = {"s_tot": F.sum("k"), "first_member": F.min("vid")}
-    k, s_tot = (F.col(name).cast(graph.factors) for name in ("k", "s_tot"))
+    k, s_tot = (F.col(name).cast(rule.factors) for name in ("k", "s_tot"))
     tally = {
         "moved": F.count_if("modified"),
         "communities": F.count_if(F.col("vid") == F.col("first_member")),

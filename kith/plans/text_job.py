@@ -21,7 +21,9 @@ TEXT_STOP_RULE = StopRule(min_advance=2000, advance=1)
 
 # The name and the wording of the report on a whole run.
 _SUMMARY_FILE = "time.density.communities"
-_SUMMARY_TEXT = "Execution time: {} minutes\nCommunities: {}\nVertices: {}\nEdges: {}\nDensity: {}\n"
+_SUMMARY_TEXT = (
+    "Execution time: {} minutes\nCommunities: {}\nVertices: {}\nEdges: {}\nDensity: {}\n"
+)
 
 
 @dataclass(frozen=True)

@@ -165,7 +165,8 @@ matches AS (
     SELECT *, count(*) OVER (PARTITION BY past_community) AS pieces
     FROM (SELECT past_community, community, size, count(*) AS shared
           FROM past JOIN labels USING (vid) JOIN sizes USING (community) GROUP BY ALL)
-    QUALIFY row_number() OVER (PARTITION BY past_community ORDER BY shared DESC, community DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY past_community ORDER BY shared DESC, community DESC) = 1)
 SELECT past_community, past_size, coalesce(pieces, 0) AS pieces, community AS successor,
        coalesce(m.shared, 0) AS shared,
        coalesce(m.shared / (past_size + size - m.shared), 0) AS jaccard
@@ -173,6 +174,30 @@ FROM (SELECT past_community, count(*) AS past_size FROM past GROUP BY ALL)
 LEFT JOIN matches m USING (past_community)"""
 
 
+def community_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each community continues, merges or splits those of ``past_labels``, or is new."""
+    past = read_table(spark, data_dir, "past_labels")
+    return comparison.origins(past, read_labels(spark, data_dir))
+
+
+COMMUNITY_EVENTS_SQL = f"""
+WITH {LABELS}, {_SIZES},
+flows AS (
+    SELECT l.community, p.community AS past,
+           2 * count(*) > sum(count(*)) OVER (PARTITION BY p.community) AS most_of_past,
+           2 * count(*) > sum(count(*)) OVER (PARTITION BY l.community) AS most_of_present
+    FROM labels l JOIN past_labels p USING (vid) WHERE p.community IS NOT NULL GROUP BY 1, 2),
+judged AS (
+    SELECT community, size, count(*) FILTER (most_of_past) AS absorbed,
+           max(past) FILTER (most_of_present) AS predecessor
+    FROM sizes LEFT JOIN flows USING (community) GROUP BY ALL)
+SELECT community, size,
+       CASE WHEN absorbed > 1 THEN 'merged' WHEN absorbed = 1 THEN 'continued'
+            WHEN predecessor IS NOT NULL THEN 'split' ELSE 'new' END AS event,
+       absorbed, predecessor
+FROM judged"""
+
+
 def group_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best F1 score that a community reaches for each club of ``group_members``."""
     groups = read_table(spark, data_dir, "group_members")

@@ -11,7 +11,7 @@ from kith.operators.hierarchy import stack_levels
 from kith.operators.labels import filled
 from kith.operators.vertex_ids import clean_text_keys, merge_keyed
 from kith.plans import convergence, separate_runs, variants
-from kith.plans.detection import Hierarchy, detect_communities, detect_levels
+from kith.plans.detection import DetectionSettings, Hierarchy, detect_communities, detect_levels
 from kith.plans.expansion import expand_groups
 from kith.plans.local_moving import optimize_level
 from kith.plans.propagation import propagate_labels
@@ -100,6 +100,12 @@ def community_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_communities(read_edges(spark, data_dir), folder).vertices()
 
 
+def eager_community_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All levels of a run that follows edge weight alone in the first cycle after each collapse."""
+    settings = DetectionSettings(zero_totals_after_collapse=True)
+    return detect_communities(read_edges(spark, data_dir), settings=settings).vertices()
+
+
 def level_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all levels, write the text reports after each, and return the figures of every level."""
     folder = new_folder(spark, "level_stats")
@@ -145,6 +151,11 @@ def connected_community_detection(spark: SparkSession, data_dir: str) -> DataFra
     return variants.detect_connected(read_edges(spark, data_dir))
 
 
+def refined_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-level detection followed by moves of single vertices, for a higher modularity."""
+    return variants.detect_refined(read_edges(spark, data_dir))
+
+
 def named_community_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities of ``named_edges`` by handle; rows without two handles are quarantined."""
     usable, unusable = clean_text_keys(read_table(spark, data_dir, "named_edges"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kith.operators import hierarchy
-from kith.operators.audit import audit_levels
+from kith.operators.audit import audit_levels, score_levels
 from kith.operators.edges import merge_parallel
 from kith.operators.labels import with_totals
 from kith.queries.shared_sql import EDGES, LABELLED_GRAPH
@@ -20,7 +20,8 @@ lines AS (
     FROM level_lines WHERE regexp_full_match(folder, '(vertices|edges)\.\d{1,9}')),
 judged AS (
     SELECT *, list_count(n) = len(n) AND regexp_replace(line, '-?\d+', '0', 'g') = if(
-        kind = 'edges', 'Edge(0,0,0)', '(0,{community:0,SigmaTotal:0,internalWeight:0,nodeWeight:0})'
+        kind = 'edges', 'Edge(0,0,0)',
+        '(0,{community:0,SigmaTotal:0,internalWeight:0,nodeWeight:0})'
     ) AS readable
     FROM lines),
 records AS (
@@ -121,3 +122,28 @@ SELECT level, bad_lines,
        (SELECT count(*) FROM degrees ANTI JOIN records USING (level, vid) WHERE level = l.level)
            AS missing_vertices
 FROM (SELECT level, count(*) FILTER (NOT readable) AS bad_lines FROM judged GROUP BY level) l"""
+
+
+def saved_levels_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each level of the archive ``level_lines``, to choose the one that is worth reusing."""
+    lines = read_table(spark, data_dir, "level_lines")
+    records = level_text.vertex_records(level_text.parse_level_lines(lines, "vertices"))
+    edges = level_text.parse_level_lines(lines, "edges").where("readable")
+    return score_levels(materialize(records), edges)
+
+
+SAVED_LEVELS_MODULARITY_SQL = f"""
+WITH {SAVED_RECORDS},
+inside AS (
+    SELECT a.level, a.community, sum(n[3]) AS w
+    FROM (SELECT DISTINCT level, n FROM judged WHERE kind = 'edges' AND readable) e
+    JOIN records a ON a.level = e.level AND a.vid = n[1]
+    JOIN records b ON b.level = e.level AND b.vid = n[2] AND b.community = a.community
+    GROUP BY ALL),
+totals AS (
+    SELECT level, community, sum(weight_in) AS weight_in, sum(weight_in + s_in) AS s
+    FROM records GROUP BY ALL)
+SELECT level, sum(s)::BIGINT AS graph_weight, count(*) AS communities,
+       if(sum(s) > 0, sum(weight_in + 2 * coalesce(w, 0)) / sum(s) - sum(s * s) / pow(sum(s), 2),
+          NULL) AS q_full
+FROM totals LEFT JOIN inside USING (level, community) GROUP BY level"""

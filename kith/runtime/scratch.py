@@ -1,7 +1,8 @@
 """Intermediate results on shared storage, so that loops keep short plans and outlive executors.
 
 Everything is written below the folder named by ``spark.checkpoint.dir``. Only paths made here, in
-this process, are ever removed: by :func:`discard`, or when the process ends.
+this process, are ever removed: by :func:`discard`, at the end of a :func:`scratch_scope`, or when
+the process ends.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from kith.runtime import files
 
 _made_here: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[DataFrame] | None] = ContextVar("made_in_scope", default=None)
 _scratch_roots: dict[str, str] = {}
 _cleaner = ThreadPoolExecutor(max_workers=1, thread_name_prefix="kith-scratch")
 
@@ -75,17 +79,21 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     target = path or temporary_folder(spark)
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target)
     table = spark.read.schema(frame.schema).parquet(target)
-    if not path:
-        _made_here[table] = target
-    return table
+    return table if path else _remember(table, target)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint, which starts faster than a Parquet write."""
     shared_folder(frame.sparkSession)
     saved = frame.checkpoint()
-    _made_here[saved] = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    return saved
+    return _remember(saved, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+
+
+def _remember(frame: DataFrame, path: str) -> DataFrame:
+    _made_here[frame] = path
+    if (scope := _made_in_scope.get()) is not None:
+        scope.append(frame)
+    return frame
 
 
 def discard(*frames: DataFrame) -> None:
@@ -94,12 +102,26 @@ def discard(*frames: DataFrame) -> None:
     Removing a folder can be slow, above all on an object store, so the caller does not wait for it.
     """
     for frame in frames:
-        path = _made_here.pop(frame, None)
-        if path:
+        if path := _made_here.pop(frame, None):
             file_system, location = files.locate(frame.sparkSession, path)
             _cleaner.submit(file_system.delete, location, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard all scratch tables of a ``with`` block when it ends, also after an error.
+
+    A process that runs job after job should run each, and write out its result, in such a block.
+    """
+    made: list[DataFrame] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        discard(*made)
+
+
 def observed(frame: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
     """Have the first action on a frame also compute some totals of it."""
     observation = Observation()

@@ -65,7 +65,7 @@ class KeyedTable(ABC):
         return self._read(None)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The present rows that agree with a row of ``wanted``, whose columns are among the keys."""
+        """The present rows that agree with a row of ``wanted``, which has only key columns."""
         return self._read(wanted.distinct())
 
     def superseded(self) -> list[str]:
@@ -75,7 +75,7 @@ class KeyedTable(ABC):
 
     @abstractmethod
     def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """The rows after some ``changes``, each marked with its ``_version`` and if ``_deleted``."""
+        """The rows after some ``changes``, which also have ``_version`` and ``_deleted``."""
 
     def _read(self, wanted: DataFrame | None) -> DataFrame:
         def scan(versions: Sequence[_Version], schema: str) -> DataFrame:

@@ -33,6 +33,12 @@ class LevelStats:
     q: Fraction
     q_full: Fraction
 
+    def __str__(self) -> str:
+        return (
+            f"{self.vertices} vertices and {self.edges} edges gave {self.communities} communities"
+            f" in {self.cycles} cycles, modularity {float(self.q_full):.4f}"
+        )
+
 
 @dataclass(frozen=True)
 class Level:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.functions.measures import WIDE_INTEGER, as_modularity
+from kith.functions.measures import plain_modularity
 from kith.functions.periods import utc_day, utc_hour
 from kith.operators.changes import additions
 from kith.operators.edges import arcs, endpoints
@@ -87,16 +87,13 @@ class DailyModularity(_LabelledJob):
         )
         self._sums.add(batch, ends)
 
-        m, inner_twice = F.sum("degree"), F.sum("inner_degree")
-        degree = F.col("degree").cast(WIDE_INTEGER)
-        q_full = F.when(m > 0, inner_twice / m - as_modularity(F.sum(degree * degree), m))
         scores = (
             self._sums.rows_for(dated.select("day"))
             .groupBy("day")
             .agg(
-                m.alias("graph_weight"),
+                F.sum("degree").alias("graph_weight"),
                 F.expr("sum(inner_degree) DIV 2 AS inner_weight"),
-                q_full.alias("q_full"),
+                plain_modularity(F.col("inner_degree"), F.col("degree")).alias("q_full"),
             )
         )
         self._scores.upsert(batch, scores)

@@ -105,7 +105,8 @@ def _named_edges(rng):
 
 def _changes(rng, ids, edges):
     pairs = [edge[:2] for edge in rng.sample(edges, 60)] + [(None, HUB), (ids[0], None)]
-    pairs += [(new, rng.choice(ids + [901, 902])) for new in [901, 902, 903, 904] * 4] + [(905, 905)]
+    pairs += [(new, rng.choice(ids + [901, 902])) for new in [901, 902, 903, 904] * 4]
+    pairs.append((905, 905))
     sunday_night = datetime(2024, 3, 10, 23, 59, 59, 999999, UTC)
     offsets = [timedelta(0), timedelta(microseconds=1), timedelta(hours=5), timedelta(days=-3)]
     rows = []
@@ -131,7 +132,8 @@ def _level_lines():
     rows += [vertex(0, HIGHEST, LOWEST, 0, 0, 0), vertex(0, HIGHEST + 1, 1, 1, 1, 1)]
     rows += [vertex(0, "+4", 1, 1, 1, 1), vertex("1234567890", 1, 1, 1, 1, 1), vertex("", *[1] * 5)]
     whole = rows[0][1]
-    broken = ["", whole[:-1], whole + " ", whole * 2, whole.lower(), "\ufeff" + whole, "Edge(1,2,3)"]
+    broken = ["", whole[:-1], whole + " ", whole * 2, whole.lower(), "\ufeff" + whole]
+    broken.append("Edge(1,2,3)")
     rows += [("vertices.0", line) for line in broken] + [("Vertices.0", whole), ("vertices.7", "")]
     rows += [("edges.0", f"Edge({a},{b},1)") for a, b in pairwise(range(-3, 14))]
     rows += [("edges.0", "Edge(1,2,1)"), ("edges.0", "Edge(5,5,-2)"), ("edges.0", "Edge(1,2)")]

@@ -140,6 +140,11 @@ def components(edges):
     return found
 
 
+def pieces(edges, labels):
+    inside = [(a, b, w) for a, b, w in edges if labels[a] == labels[b]]
+    return components(inside + [(vid, vid, 0) for vid in labels])
+
+
 def core(edges, min_neighbors):
     around = neighbor_sets(edges)
     members = set(around)

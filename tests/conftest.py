@@ -50,7 +50,7 @@ def data_dir(request):
 
 @pytest.fixture
 def without_broadcasts(spark):
-    """Make tiny graphs take the route of huge ones: shuffled joins, many partitions, sliced hubs."""
+    """Send tiny graphs the way of huge ones: shuffled joins, many partitions, sliced hubs."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", PARTITION_ROWS: "400"}
     with overridden(spark, settings):
         yield

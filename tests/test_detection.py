@@ -73,12 +73,18 @@ def test_community_levels_are_saved_as_tables(spark, data_dir):
         assert (level.stats.q, level.stats.q_full) == (model.q(), model.q_full())
 
 
+def test_eager_community_levels(spark, awkward_dir):
+    expected = brute_force.all_levels(edges_in(awkward_dir), zero_totals=True)
+    assert_rows(detection.eager_community_levels(spark, awkward_dir), level_records(expected))
+
+
 def test_level_stats_and_their_reports(spark, awkward_dir):
     expected = []
     for n, level in enumerate(brute_force.all_levels(edges_in(awkward_dir))):
         (earlier, _, _), (moved, communities, q_full) = level.trace[-2:]
         run = (len(level.trace), earlier + moved)
-        expected.append((n, level.m, *run, len(level.labels), communities, float(level.q()), q_full))
+        sizes = (len(level.labels), communities)
+        expected.append((n, level.m, *run, *sizes, float(level.q()), q_full))
     assert_rows(detection.level_stats(spark, awkward_dir), expected)
 
     folder = newest_output(spark, "level_stats")
@@ -94,9 +100,8 @@ def test_level_stats_and_their_reports(spark, awkward_dir):
 
 def test_level_edges(spark, awkward_dir):
     levels = brute_force.all_levels(edges_in(awkward_dir))
-    expected = [
-        (n, a, b, w, f"Edge({a},{b},{w})") for n, level in enumerate(levels) for a, b, w in level.edges
-    ]
+    edges = [(n, *edge) for n, level in enumerate(levels) for edge in level.edges]
+    expected = [(n, a, b, w, f"Edge({a},{b},{w})") for n, a, b, w in edges]
     assert_rows(detection.level_edges(spark, awkward_dir), expected)
 
 
@@ -140,12 +145,22 @@ def test_restarts_replace_half_written_levels_and_refuse_other_runs(spark, tmp_p
 def test_connected_communities_are_connected_and_as_good_as_the_best_level(spark, awkward_dir):
     edges = edges_in(awkward_dir)
     found = dict(rows_of(detection.connected_community_detection(spark, awkward_dir)))
-    inside = [(a, b, w) for a, b, w in edges if found[a] == found[b]]
-    assert brute_force.components(inside + [(vid, vid, 0) for vid in found]) == found
+    assert brute_force.pieces(edges, found) == found
     best = max(level.q_full() for level in brute_force.all_levels(edges))
     assert brute_force.Level(edges, found).q_full() >= best - Fraction(1, 1000)
 
 
+def test_refinement_starts_from_the_best_level_and_never_loses(spark, data_dir):
+    edges = edges_in(data_dir)
+    levels = brute_force.all_levels(edges)
+    best = max(range(len(levels)), key=lambda n: levels[n].q_full())
+    start = {vid: path[best] for vid, path in brute_force.label_paths(levels).items()}
+    outcomes = [brute_force.Level(edges, start), brute_force.Level(edges, start).run()]
+    final = max(outcomes, key=brute_force.Level.q_full).labels
+    expected = [(vid, start[vid], final[vid]) for vid in start]
+    assert_rows(detection.refined_communities(spark, data_dir), expected)
+
+
 def test_named_communities_compare_handles_by_code_point(spark, awkward_dir):
     rows = table_rows(awkward_dir, "named_edges")
     trimmed = [((a or "").strip(PADDING), (b or "").strip(PADDING), w) for a, b, w in rows]

@@ -46,8 +46,7 @@ def test_a_long_chain_is_one_component(spark):
 def test_split_disconnected_communities(spark, data_dir):
     edges = edges_in(data_dir)
     labels = brute_force.Level(edges, labels_in(data_dir)).labels
-    inside = [(a, b, w) for a, b, w in edges if labels[a] == labels[b]]
-    piece = brute_force.components(inside + [(vid, vid, 0) for vid in labels])
+    piece = brute_force.pieces(edges, labels)
     pieces = defaultdict(set)
     for vid, label in labels.items():
         pieces[label].add(piece[vid])

@@ -1,4 +1,4 @@
-"""What must hold on a cluster: hot keys are split, plans stay short, and scratch space is shared."""
+"""What must hold on a cluster: split hot keys, short plans, and shared scratch space."""
 
 import time
 from pathlib import Path
@@ -13,9 +13,12 @@ from kith.operators.graph import Graph
 from kith.operators.joins import lookup
 from kith.operators.move_rule import MoveRule, neighborhoods
 from kith.operators.moves import Direction
-from kith.runtime.scratch import discard, materialize
+from kith.plans.local_moving import optimize_level
+from kith.plans.stopping import StopRule
+from kith.runtime.scratch import discard, materialize, scratch_scope
 from kith.runtime.settings import BROADCAST_BYTES, overridden
-from tests.helpers import executed_plan, rows_of
+from tests.brute_force import Level
+from tests.helpers import assert_rows, edge_frame, executed_plan, rows_of
 
 RING = 6000
 
@@ -88,15 +91,33 @@ def test_the_edges_of_a_hub_are_ranked_before_the_shuffle(wheel):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
-def test_scratch_tables_are_shared_and_only_they_are_discarded(spark, tmp_path):
-    kept = materialize(spark.range(3), str(tmp_path / "kept"))
-    scratch = materialize(spark.range(3))
-    folder = Path(urlparse(scratch.inputFiles()[0]).path).parent
-    assert folder.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_a_level_survives_losing_all_cached_blocks(spark, broadcast_bytes):
+    class ForgetfulRule(StopRule):
+        def fires(self, pair_moves):
+            context = spark.sparkContext._jsc
+            assert context.getPersistentRDDs()
+            for number in context.getPersistentRDDs():
+                context.env().blockManager().master().removeRdd(number, True)
+            return super().fires(pair_moves)
+
+    edges = [(0, n, 1) for n in range(1, 9)] + [(n, n + 1, n) for n in range(1, 8)]
+    with overridden(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        outcome = optimize_level(Graph.from_edges(edge_frame(spark, edges)), ForgetfulRule())
+    assert_rows(outcome.vertices, Level(edges).run().records())
+
+
+def test_scratch_tables_are_shared_and_only_they_are_removed(spark, tmp_path):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        named = materialize(spark.range(3), str(tmp_path / "named"))
+        discard(named)
+        folder = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path).parent
+        assert folder.exists()
+        assert folder.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
-    discard(kept, scratch)
     deadline = time.monotonic() + 30
     while folder.exists() and time.monotonic() < deadline:
         time.sleep(0.05)
     assert not folder.exists()
-    assert kept.count() == 3
+    assert outside.count() == named.count() == 3

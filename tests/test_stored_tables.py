@@ -29,7 +29,8 @@ def test_upserts_and_deletes_across_snapshots(spark, tmp_path):
         reopened().upsert(f"batch-{number}", rows, deleted="amount IS NULL")
         expected = {vid: amount for vid, amount in (expected | changes).items() if amount}
         assert_rows(reopened().read(), expected.items())
-    assert_rows(reopened().rows_for(amounts(spark, (1, 0), (2, 0), (2, 0)).select("vid")), [(2, 20)])
+    wanted = amounts(spark, (1, 0), (2, 0), (2, 0)).select("vid")
+    assert_rows(reopened().rows_for(wanted), [(2, 20)])
     assert len(reopened().superseded()) == 3
 
 
