@@ -21,10 +21,14 @@ def merge_parallel(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.sum("w").alias("w"), F.count("*").alias("row_count"))
 
 
-def undirected(edges: DataFrame) -> DataFrame:
-    """Sum both directions into one row with ``src <= dst``; ``reciprocal`` if both were stored."""
+def undirected(edges: DataFrame, *within: str) -> DataFrame:
+    """Sum both directions into one row with ``src <= dst``; ``reciprocal`` if both were stored.
+
+    Rows that differ in a column of ``within`` stay apart.
+    """
     src, dst = F.col("src"), F.col("dst")
-    return edges.groupBy(F.least(src, dst).alias("src"), F.greatest(src, dst).alias("dst")).agg(
+    ends = [F.least(src, dst).alias("src"), F.greatest(src, dst).alias("dst")]
+    return edges.groupBy(*ends, *within).agg(
         F.sum("w").alias("w"), (F.bool_or(src < dst) & F.bool_or(src > dst)).alias("reciprocal")
     )
 

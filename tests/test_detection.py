@@ -1,5 +1,6 @@
 """Multi-level runs: known answers, invariants, saved levels and restarts."""
 
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -61,6 +62,23 @@ def test_detection_can_start_from_folded_leaves(spark, tmp_path):
     assert_rows(first.vertices, expected.records())
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_only_the_order_of_ids_and_the_ratio_of_weights_matter(spark, seed):
+    rng = random.Random(seed)
+    edges = [(rng.randrange(30), rng.randrange(30), rng.randint(-1, 5)) for _ in range(70)]
+    paths = brute_force.label_paths(brute_force.all_levels(edges, min_pairs=1))
+
+    ids = sorted(rng.randrange(-(2**63), 2**63) for _ in range(30))
+    scale = 1000 ** (2 * seed)
+    both_ways = [(ids[x], ids[y], w * scale) for a, b, w in edges for x, y in ((a, b), (b, a))]
+    rng.shuffle(both_ways)
+    settings = DetectionSettings(min_pairs=1, partitions=seed + 1)
+    found = detect_communities(edge_frame(spark, both_ways), settings=settings)
+
+    expected = [(ids[vid], [ids[label] for label in path]) for vid, path in paths.items()]
+    assert_rows(found.memberships().select("vid", "path"), expected)
+
+
 def test_community_levels_are_saved_as_tables(spark, data_dir):
     expected = brute_force.all_levels(edges_in(data_dir))
     assert len(expected) > 1
