@@ -86,8 +86,8 @@ def _query(options: Namespace) -> None:
 
 def _list_queries(options: Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in catalog().items():
-        print(f"{name:32}{query.__doc__.splitlines()[0].replace('``', '')}")
+    lines = [f"{name:32}{query.__doc__.splitlines()[0]}\n" for name, query in catalog().items()]
+    print("".join(lines).replace("``", ""), end="")
 
 
 def _settings(options: Namespace) -> DetectionSettings:

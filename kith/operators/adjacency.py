@@ -2,10 +2,10 @@
 
 Every iterative job here has the same step: each vertex reads a few values of its neighbours and
 aggregates them. The arcs are by far the larger side of that join, so they are partitioned and
-cached once and the values are brought to them. How depends on the counted number of vertices:
+cached once and the values are brought to them. How depends on the counted size of the graph:
 
-* :class:`BroadcastAdjacency` if the values fit the broadcast limit. Arcs lie with the vertex that
-  reads them, and a step shuffles no arcs at all.
+* :class:`BroadcastAdjacency` if the values fit the broadcast limit and no hub would hold up a task.
+  Arcs lie with the vertex that reads them, and a step shuffles no arcs at all.
 * :class:`SlicedAdjacency` for any size. Arcs lie with the vertex that they read, hubs are cut into
   slices, and a step shuffles at most one narrow row per arc.
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from kith.operators.graph import Graph
 from kith.operators.joins import lookup
 from kith.runtime.scratch import checkpoint, discard, materialize, materialize_measured
-from kith.runtime.settings import fits_broadcast, overridden, partitions_for
+from kith.runtime.settings import PARTITION_ROWS, fits_broadcast, limit, overridden, partitions_for
 
 Update = Callable[[DataFrame], DataFrame]
 
@@ -101,7 +101,7 @@ class Adjacency(ABC):
 class BroadcastAdjacency(Adjacency):
     """The layout for a graph whose vertex count has passed the broadcast check.
 
-    The same count bounds the arcs of a hub and the members of a group, so neither needs splitting.
+    The same count bounds the members of a group, so one task can total them.
     """
 
     def __init__(self, rows: DataFrame, partitions: int):
@@ -214,10 +214,19 @@ def lay_out(
     """
     spark = rows.sparkSession
     partitions = partitions or partitions_for(spark, graph.arc_count + graph.vertex_count)
-    small = fits_broadcast(spark, graph.vertex_count, value_columns)
-    adjacency = (BroadcastAdjacency if small else SlicedAdjacency)(rows, partitions)
+    if fits_broadcast(spark, graph.vertex_count, value_columns) and _is_even(graph, partitions):
+        adjacency: Adjacency = BroadcastAdjacency(rows, partitions)
+    else:
+        adjacency = SlicedAdjacency(rows, partitions)
     try:
         with overridden(spark, {**_LOOP_SETTINGS, **adjacency.settings}):
             yield adjacency
     finally:
         adjacency.close()
+
+
+def _is_even(graph: Graph, partitions: int) -> bool:
+    """Say whether no vertex can fill half a partition, or else has too few arcs to matter."""
+    negligible = limit(graph.vertices.sparkSession, PARTITION_ROWS) // _SLICES_PER_PARTITION
+    most_merged_arcs = min(graph.most_arcs, graph.vertex_count)
+    return most_merged_arcs <= max(graph.arc_count // (2 * partitions), negligible)

@@ -48,7 +48,8 @@ class Graph:
     """Edges and saved vertices.
 
     ``weight`` is the graph weight m. ``magnitude`` is the same sum over absolute weights, so it
-    bounds every degree, link and community total even where weights are negative.
+    bounds every degree, link and community total even where weights are negative. ``most_arcs`` is
+    the greatest ``arc_count`` of a single vertex.
     """
 
     edges: DataFrame
@@ -57,6 +58,7 @@ class Graph:
     magnitude: int
     vertex_count: int
     arc_count: int
+    most_arcs: int
 
     @classmethod
     def from_edges(cls, edges: DataFrame, labels: DataFrame | None = None) -> Graph:
@@ -72,6 +74,7 @@ class Graph:
             magnitude=sum_or_zero(F.abs("weight_in") + F.col("absolute_degree")),
             vertex_count=F.count("*"),
             arc_count=sum_or_zero("arc_count"),
+            most_arcs=F.coalesce(F.max("arc_count"), F.lit(0)),
             null_ids=F.count_if(F.col("vid").isNull()),
         )
         if sizes.pop("null_ids"):

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.kith.broadcastBytes"
 PARTITION_ROWS = "spark.kith.partitionRows"
 
-_DEFAULTS = {BROADCAST_BYTES: 128 * 2**20, PARTITION_ROWS: 2_000_000}
+_DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, PARTITION_ROWS: 2_000_000}
 _HASH_ENTRY_BYTES = 32
 _ROWS_WORTH_A_TASK = 25_000
 

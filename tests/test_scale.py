@@ -16,7 +16,7 @@ from kith.operators.moves import Direction
 from kith.plans.local_moving import optimize_level
 from kith.plans.stopping import StopRule
 from kith.runtime.scratch import discard, materialize, scratch_scope
-from kith.runtime.settings import BROADCAST_BYTES, overridden
+from kith.runtime.settings import BROADCAST_BYTES, PARTITION_ROWS, overridden
 from tests.brute_force import Level
 from tests.helpers import assert_rows, edge_frame, executed_plan, rows_of
 
@@ -36,13 +36,18 @@ def largest_task_share(rows):
     return max(counts) / sum(counts)
 
 
-def test_the_layout_follows_the_counted_size(spark, wheel):
-    for limit, layout in (("1000000", BroadcastAdjacency), ("100000", SlicedAdjacency)):
-        with (
-            overridden(spark, {BROADCAST_BYTES: limit}),
-            lay_out(arcs(wheel.edges), wheel, 2) as adjacency,
-        ):
-            assert isinstance(adjacency, layout)
+@pytest.mark.parametrize(
+    ("limits", "layout"),
+    [
+        ({}, BroadcastAdjacency),
+        ({BROADCAST_BYTES: "100000"}, SlicedAdjacency),
+        ({PARTITION_ROWS: "8000"}, SlicedAdjacency),
+    ],
+    ids=["small", "too many vertices", "too large a hub"],
+)
+def test_the_layout_follows_the_counted_size(spark, wheel, limits, layout):
+    with overridden(spark, limits), lay_out(arcs(wheel.edges), wheel, 2) as adjacency:
+        assert isinstance(adjacency, layout)
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
@@ -60,7 +65,7 @@ def test_no_task_gets_all_the_arcs_of_a_hub(spark, wheel):
         lay_out(arcs(wheel.edges), wheel, 2, partitions=16) as adjacency,
     ):
         counted = rows_of(adjacency.step(wheel.vertices.select("vid", "community"), count_arcs))
-        shares.append(largest_task_share(adjacency._ordinary_rows))
+        shares += map(largest_task_share, adjacency._cached)
     assert dict(counted) == {-1: RING} | dict.fromkeys(range(RING), 3)
     assert max(shares) < 2 / 16
 
