@@ -64,7 +64,8 @@ def nearest_neighbours(
         for batch in visits:
             for content, block in zip(batch["forest"], batch["queries"], strict=True):
                 forest = Forest.from_bytes(content.as_py())
-                yield _search_block(_one_leaf(forest) if exact else forest, pa.table(block.values), count)
+                asked = pa.table(block.values.flatten(), ["vec_id", "embedding"])
+                yield _search_block(_one_leaf(forest) if exact else forest, asked, count)
 
     blocks = _in_parts(queries, block_values).groupBy("dimensions", "part")
     blocks = blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))

@@ -96,10 +96,14 @@ WITH texts AS (
         list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]'))
             AS lines
     FROM documents),
-starts AS (SELECT doc_id, words, unnest(range(1, len(words) - 6)) AS start FROM texts),
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts),
+spans AS (
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS span
+    FROM placed),
 twins AS (
-    SELECT doc_id, start FROM starts
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[start:start + 7]) > 1),
+    SELECT doc_id, start FROM spans WHERE len(span) = 8
+    QUALIFY count(*) OVER (PARTITION BY doc_id, span) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT place) AS repeated
     FROM (SELECT doc_id, unnest(range(start, start + 8)) AS place FROM twins) GROUP BY doc_id)
