@@ -55,11 +55,12 @@ class ChatTemplate:
         """Read a formatted text back as an array of ``role, text``."""
 
         def fields(parts: Column) -> Column:
-            role = F.substr(parts[0], F.lit(len(self.opening) + 1))
-            return F.struct(self.unescape(role).alias("role"), self.unescape(parts[1]).alias("text"))
+            role = self.unescape(F.substr(parts[0], F.lit(len(self.opening) + 1)))
+            return F.struct(role.alias("role"), self.unescape(parts[1]).alias("text"))
 
-        turns = F.array_remove(F.split(formatted, re.escape(self.closing)), "")
-        return F.transform(turns, lambda turn: let(F.split(turn, re.escape(self.divider), 2), fields))
+        closing, divider = re.escape(self.closing), re.escape(self.divider)
+        turns = F.array_remove(F.split(formatted, closing), "")
+        return F.transform(turns, lambda turn: let(F.split(turn, divider, 2), fields))
 
 
 def expand_replies(
@@ -70,9 +71,10 @@ def expand_replies(
 ) -> DataFrame:
     """Turn ``conv_id, turn, role, text`` rows into examples.
 
-    Returns ``conv_id``, ``example`` (from 0), ``is_last``, the formatted ``text``, and the loss mask
-    as ``loss_start, loss_end``: code points from 0, end exclusive. Turns after the last reply make
-    one more example with an empty mask, so the last example always holds the whole conversation.
+    Returns ``conv_id``, ``example`` (from 0), ``is_last``, the formatted ``text``, and the loss
+    mask as ``loss_start, loss_end``: code points from 0, end exclusive. Turns after the last reply
+    make one more example with an empty mask, so the last example always holds the whole
+    conversation.
 
     Rows are ordered by turn, null last, then by role and text. Repeated rows are repeated turns. A
     null role or text is empty, and rows with a null id form one conversation. Other columns are
@@ -90,7 +92,8 @@ def expand_replies(
         F.concat(F.lit(template.opening), role, F.lit(template.divider)).alias("head"),
     )
     gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(written)).alias("turns"))
-    pieces = F.transform("turns", lambda turn: F.concat(turn.head, turn.body, F.lit(template.closing)))
+    closing = F.lit(template.closing)
+    pieces = F.transform("turns", lambda turn: F.concat(turn.head, turn.body, closing))
     masks = let(
         running(F.transform(pieces, lambda piece: F.length(piece)), lambda a, b: a + b),
         lambda ends: _masks(F.col("turns"), ends, trainable_role, len(template.closing)),
@@ -122,8 +125,13 @@ def _masks(turns: Column, ends: Column, trainable_role: str, closing_chars: int)
         is_reply, is_last = turn.role == trainable_role, place == F.size(ends) - 1
         loss_end = ends[place] - closing_chars
         loss_start = loss_end - F.when(is_reply, F.length(turn.body)).otherwise(0)
-        fields = {"is_last": is_last, "end": ends[place], "loss_start": loss_start, "loss_end": loss_end}
-        return F.when(is_reply | is_last, F.struct(*(value.alias(n) for n, value in fields.items())))
+        fields = F.struct(
+            is_last.alias("is_last"),
+            ends[place].alias("end"),
+            loss_start.alias("loss_start"),
+            loss_end.alias("loss_end"),
+        )
+        return F.when(is_reply | is_last, fields)
 
     return F.array_compact(F.transform(turns, mask))
 
@@ -131,14 +139,15 @@ def _masks(turns: Column, ends: Column, trainable_role: str, closing_chars: int)
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     r"""Read examples back into digests that can be held against the conversations they came from.
 
-    For each ``conv_id``: ``n_turns`` and ``turns_sha256`` (of ``role \n text \n`` per turn) as parsed
-    from the last example; ``loss_chars`` and ``loss_sha256`` of all masked text, unescaped and in
-    order; the ``formatted_chars`` of all examples, and ``n_examples``.
+    For each ``conv_id``: ``n_turns`` and ``turns_sha256`` (of ``role \n text \n`` per turn) as
+    parsed from the last example; ``loss_chars`` and ``loss_sha256`` of all masked text, unescaped
+    and in order; the ``formatted_chars`` of all examples, and ``n_examples``.
     """
     masked = F.expr("substr(text, loss_start + 1, loss_end - loss_start)")
 
     def digest(turns: Column) -> Column:
-        lines = F.transform(turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+        newline = F.lit("\n")
+        lines = F.transform(turns, lambda turn: F.concat(turn.role, newline, turn.text, newline))
         return F.struct(
             F.size(turns).cast("long").alias("n_turns"),
             F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),

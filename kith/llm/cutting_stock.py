@@ -98,7 +98,9 @@ class _Program:
         return leaving
 
 
-def _price(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, list[np.ndarray]]:
+def _price(
+    lengths: np.ndarray, prices: np.ndarray, capacity: int
+) -> tuple[float, list[np.ndarray]]:
     """Solve the unbounded knapsack: the highest worth of a pattern, and several of the best."""
     worth = np.zeros(capacity + 1)
     last_item = np.full(capacity + 1, -1)

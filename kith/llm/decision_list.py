@@ -50,7 +50,7 @@ class DecisionList:
         return verdict
 
     def __str__(self) -> str:
-        return "\n".join([*(f"reject if {_as_text(rule)}" for rule in self.rules), "otherwise keep"])
+        return "".join(f"reject if {_as_text(rule)}\n" for rule in self.rules) + "otherwise keep"
 
 
 def learn_decision_list(
@@ -76,7 +76,7 @@ def learn_decision_list(
     return DecisionList(tuple(rules))
 
 
-def _all_hold(rule: Sequence[Condition], statistics: Mapping):
+def _all_hold[Values](rule: Sequence[Condition], statistics: Mapping[str, Values]) -> Values:
     return reduce(operator.and_, (condition.holds(statistics) for condition in rule))
 
 
@@ -131,7 +131,9 @@ def _round_between(low: float, high: float) -> float:
     return next((x for x in rounded if abs(x - middle) < (high - low) / 4), float(low))
 
 
-def _prune(rule: tuple[Condition, ...], examples: Examples, bad: np.ndarray) -> tuple[Condition, ...]:
+def _prune(
+    rule: tuple[Condition, ...], examples: Examples, bad: np.ndarray
+) -> tuple[Condition, ...]:
     """The shortest beginning of a rule that makes the fewest errors on unseen examples."""
     beginnings = [rule[:length] for length in range(1, len(rule) + 1)]
     return min(beginnings, key=lambda part: (_all_hold(part, examples) != bad).sum(), default=())

@@ -54,12 +54,15 @@ class Forest:
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings) -> Forest:
         """Index at least one vector. The forest does not depend on the order of the rows."""
-        distinct, place, copies = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
+        distinct, place, copies = np.unique(
+            vectors, axis=0, return_inverse=True, return_counts=True
+        )
         random = np.random.default_rng(settings.seed)
         depth = max(0, math.ceil(math.log2(len(distinct) / max(settings.leaf_size, 2))))
-        trees = zip(*(_grow_tree(distinct, depth, random) for _ in range(settings.trees)), strict=True)
-        starts = np.r_[0, np.cumsum(copies)]
-        forest = cls(distinct, ids[np.lexsort((ids, place))], starts, *map(np.array, trees), budget=0)
+        trees = [_grow_tree(distinct, depth, random) for _ in range(settings.trees)]
+        normals, offsets, orders = map(np.array, zip(*trees, strict=True))
+        ids, starts = ids[np.lexsort((ids, place))], np.r_[0, np.cumsum(copies)]
+        forest = cls(distinct, ids, starts, normals, offsets, orders, budget=0)
         return replace(forest, budget=forest._leaves_needed(settings, random))
 
     def to_bytes(self) -> bytes:
@@ -74,7 +77,9 @@ class Forest:
         arrays = dict(np.load(io.BytesIO(content)))
         return cls(**arrays | {"budget": int(arrays["budget"])})
 
-    def search(self, query: np.ndarray, count: int, skipped_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query: np.ndarray, count: int, skipped_id: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Ids and exact distances of the ``count`` nearest found; ties go to the smaller id."""
         leaves = self._leaves_near(query)
         is_candidate = np.zeros(len(self.vectors), bool)
@@ -85,7 +90,9 @@ class Forest:
         candidates = np.flatnonzero(is_candidate)
         distances = _distances(self.vectors[candidates], query)
         near = distances <= np.sort(distances)[: count + 1][-1]
-        copies = [self.ids[self.starts[i] : self.starts[i + 1]][: count + 1] for i in candidates[near]]
+        copies = [
+            self.ids[self.starts[i] : self.starts[i + 1]][: count + 1] for i in candidates[near]
+        ]
         ids, distances = np.concatenate(copies), np.repeat(distances[near], list(map(len, copies)))
         order = np.lexsort((ids, distances))
         order = order[ids[order] != skipped_id][:count]
@@ -106,7 +113,7 @@ class Forest:
             yield self.orders[tree, borders[node - inner_nodes] : borders[node - inner_nodes + 1]]
 
     def _leaves_needed(self, settings: ForestSettings, random: np.random.Generator) -> int:
-        """Search for some of the own vectors and note at which leaf each true neighbour turns up."""
+        """Search for some own vectors and note at which leaf each true neighbour turns up."""
         found_at = [1]
         for own in random.permutation(len(self.vectors))[:_CALIBRATION_QUERIES]:
             query = self.vectors[own].astype(np.float64)

@@ -43,7 +43,7 @@ class CirculantMinHash:
         width = min(self.shingle_words, len(words))
         hashes = words[: len(words) - width + 1]
         for shift in range(1, width):
-            hashes = (hashes ^ (hashes >> 29)) * _ODD_MULTIPLIER + words[shift : shift + len(hashes)]
+            hashes = _extended(hashes, words[shift : shift + len(hashes)])
         hashes = np.sort(hashes)
         return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
@@ -59,10 +59,15 @@ class CirculantMinHash:
         """For each band a 64-bit key of its number and its coordinates."""
         keys = np.arange(1, self.bands + 1, dtype=np.uint64)
         for coordinates in self.signature(hashes).reshape(self.bands, self.rows).T:
-            keys = (keys ^ (keys >> 29)) * _ODD_MULTIPLIER + coordinates
+            keys = _extended(keys, coordinates)
         return keys.view(np.int64)
 
 
+def _extended(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The hashes of some sequences after one more value is appended to each."""
+    return (hashes ^ (hashes >> 29)) * _ODD_MULTIPLIER + values
+
+
 def _words(text: bytes) -> list[bytes]:
     """On bytes, this lowers A-Z only and splits at ASCII white space only."""
     return text.lower().split()
@@ -71,5 +76,6 @@ def _words(text: bytes) -> list[bytes]:
 @lru_cache(maxsize=1)
 def _permutations(seed: int, shifts: int) -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(seed)
-    first, second = (random.permutation(np.arange(2**_UNIVERSE_BITS, dtype=np.uint32)) for _ in "12")
+    universe = np.arange(2**_UNIVERSE_BITS, dtype=np.uint32)
+    first, second = random.permutation(universe), random.permutation(universe)
     return first, sliding_window_view(np.concatenate([second, second[: shifts - 1]]), shifts)

@@ -65,23 +65,24 @@ def mix_sources(
     keyed = rows.select("row", "size", _source_key().alias("key"))
     laned = lookup(keyed, sources.select("key", "lane"), "key", "left").fillna({"lane": -1})
     lined_up = with_running_total(laned, "lane", ["row.doc_id", "size"], F.col("size"), "before")
-    scheduled = lined_up.join(F.broadcast(lanes), "lane", "left").withColumn(
-        "block", F.expr(f"IF(lane < 0, NULL, before DIV {settings.block_chars})")
-    )
-    scheduled = scheduled.withColumns(
+    block, inside = f"before DIV {settings.block_chars}", F.col("before") % settings.block_chars
+    blocks = lined_up.withColumn("block", F.expr(f"if(lane < 0, NULL, {block})"))
+    scheduled = blocks.join(F.broadcast(lanes), "lane", "left").withColumns(
         {
             "target_weight": F.expr("share / period"),
             "release": F.expr("block * period DIV share"),
             "deadline": F.expr("((block + 1) * period + share - 1) DIV share"),
             "slot": _slot("block"),
-            "position": _slot("block") * settings.block_chars + F.col("before") % settings.block_chars,
+            "position": _slot("block") * settings.block_chars + inside,
             "in_mix": F.coalesce(_slot("block") < end, F.lit(False)),
         }
     )
     return disclose(scheduled, *_RESULTS)
 
 
-def take_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
+def take_mix(
+    docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()
+) -> DataFrame:
     """The rows that :func:`mix_sources` puts into the mix, in its order, with their own columns."""
     enclosed = enclose(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
     return disclose(mix_sources(enclosed, weights, settings).where("in_mix").orderBy("position"))
@@ -112,7 +113,7 @@ def _sources_in_lanes(rows: DataFrame, weights: DataFrame, resolution: int) -> D
 
     # At most ``resolution`` sources can have a whole slot each, so the limit only states the bound.
     heavy = sources.where("slots >= 1").orderBy("key").limit(resolution)
-    numbered = heavy.select("key", F.row_number().over(Window.orderBy("key")).cast("long").alias("lane"))
+    numbered = heavy.selectExpr("key", "bigint(row_number() OVER (ORDER BY key)) AS lane")
     return materialize(sources.join(F.broadcast(numbered), "key", "left").fillna({"lane": 0}))
 
 
@@ -140,15 +141,13 @@ def _earliest_deadline_first(shares: Column, period: Column) -> Column:
             released = F.floor(F.size(own) * period / share) <= slot
             return F.when(released, F.ceil((F.size(own) + 1) * period / share))
 
-        winner = let(
-            F.zip_with(turns, shares, deadline), lambda due: F.array_position(due, F.array_min(due)) - 1
-        )
-        return let(
-            winner,
-            lambda chosen: F.transform(
-                turns, lambda own, lane: F.when(lane == chosen, F.concat(own, F.array(slot))).otherwise(own)
-            ),
-        )
+        def with_turn_for(winner: Column) -> Column:
+            longer = F.concat(turns[winner], F.array(slot))
+            return F.transform(turns, lambda own, at: F.when(at == winner, longer).otherwise(own))
+
+        deadlines = F.zip_with(turns, shares, deadline)
+        earliest = let(deadlines, lambda due: F.array_position(due, F.array_min(due)) - 1)
+        return let(earliest, with_turn_for)
 
     no_turns = F.transform(shares, lambda _: F.array()).cast("array<array<long>>")
     return F.aggregate(counting(period), no_turns, give_slot)

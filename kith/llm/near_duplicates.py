@@ -15,9 +15,10 @@ Pairs are never listed, for one group of copies may hold a third of the corpus:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from kith.plans.components import connected_components
 from kith.runtime.scratch import discard, materialize, materialize_measured
 from kith.runtime.settings import fits_broadcast
 
+_SEAT = ["family", "doc_id"]
 _SKETCHES = "doc_id long, n_shingles long, digest binary, buckets array<long>"
 
 
@@ -67,7 +69,7 @@ def near_duplicate_groups(
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
-    sketches = materialize(texts.mapInArrow(lambda rows: _sketch(rows, settings.minhash), _SKETCHES))
+    sketches = materialize(texts.mapInArrow(partial(_sketch, settings.minhash), _SKETCHES))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     distinct_sets = materialize(
         linkable.groupBy("digest", "n_shingles").agg(
@@ -97,7 +99,7 @@ def drop_near_duplicates(
 
 
 def _stored_for_join(rows: DataFrame, columns: int) -> DataFrame:
-    """Store some numbers, and broadcast them if they are few enough, so that no text is shuffled."""
+    """Store some numbers, and broadcast them if they are few, so that no text is shuffled."""
     stored, totals = materialize_measured(rows, rows=F.count("*"))
     small = fits_broadcast(rows.sparkSession, totals["rows"], columns)
     return F.broadcast(stored) if small else stored
@@ -111,7 +113,9 @@ def _components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], minhash: CirculantMinHash) -> Iterator[pa.RecordBatch]:
+def _sketch(
+    minhash: CirculantMinHash, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, buckets = [], [], []
         for text in batch["text"]:
@@ -129,22 +133,28 @@ def _sketch(batches: Iterator[pa.RecordBatch], minhash: CirculantMinHash) -> Ite
         )
 
 
-def _seats(distinct_sets: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def _seats(
+    distinct_sets: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
     """A row for each document in each of its families, with its text and its buckets there.
 
     ``load`` is the share of a block that the document takes, and ``blocks`` the family's need.
     """
     entries = distinct_sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    extremes = entries.groupBy("bucket").agg(F.expr("min(doc_id) AS first"), F.max("doc_id").alias("last"))
+    extremes = entries.groupBy("bucket").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    )
     members = materialize(lookup(entries, extremes.where("first < last").drop("last"), "bucket"))
 
     # A family is named by the smallest id two buckets away, and so cannot chain across the corpus.
     leaders = members.groupBy("doc_id").agg(F.min("first").alias("leader"))
-    homes = lookup(members, leaders, "doc_id").groupBy("bucket").agg(F.min("leader").alias("family"))
-    load = F.greatest(F.max("n_shingles") / settings.block_shingles, F.lit(1 / settings.block_documents))
+    led = lookup(members, leaders, "doc_id")
+    homes = led.groupBy("bucket").agg(F.min("leader").alias("family"))
+    by_shingles = F.max("n_shingles") / settings.block_shingles
+    load = F.greatest(by_shingles, F.lit(1 / settings.block_documents))
     seats = materialize(
         lookup(members, homes, "bucket")
-        .groupBy("family", "doc_id")
+        .groupBy(*_SEAT)
         .agg(F.collect_set("bucket").alias("buckets"), load.cast("decimal(18, 9)").alias("load"))
     )
     discard(members)
@@ -171,7 +181,9 @@ def _block_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
-def _remaining_links(seats: DataFrame, links: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+def _remaining_links(
+    seats: DataFrame, links: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
     """Decide the pairs of large families that shared no tile and are not connected by ``links``."""
     known = _components(links.join(seats.select("family").distinct(), "family", "left_semi"))
     seats = lookup(seats, known, "doc_id", "left")
@@ -179,28 +191,27 @@ def _remaining_links(seats: DataFrame, links: DataFrame, settings: NearDuplicate
     entries = seats.select("family", "doc_id", "component", F.explode("buckets").alias("bucket"))
     mixed = entries.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed"))
     undecided, totals = materialize_measured(
-        lookup(entries, mixed.where("mixed"), "bucket").select("family", "doc_id").distinct(),
+        lookup(entries, mixed.where("mixed"), "bucket").select(*_SEAT).distinct(),
         rows=F.count("*"),
     )
     if not totals["rows"]:
         discard(known, undecided)
         return links.limit(0)
 
-    seats = materialize(_without_loners(seats.join(undecided, ["family", "doc_id"]), settings))
+    seats = materialize(_without_loners(seats.join(undecided, _SEAT), settings))
     groups = seats.groupBy("family", "component").agg(F.sum("load").alias("load"))
     layout = groups.groupBy("family").agg(
         F.expr("max(struct(load, component)).component AS main"),
-        F.expr("CAST(ceil(sum(load) - max(load)) AS int) AS tile_rows"),
-        F.expr("CAST(ceil(sum(load)) AS int) AS tile_columns"),
+        F.expr("bigint(ceil(sum(load) - max(load))) AS tile_rows"),
+        F.expr("bigint(ceil(sum(load))) AS tile_columns"),
     )
     rows, columns = F.col("tile_rows"), F.col("tile_columns")
     own_row = F.transform(counting(columns), lambda column: _block_of(rows) * columns + column)
-    own_column = F.transform(counting(rows), lambda row: row.cast("long") * columns + _block_of(columns))
+    own_column = F.transform(counting(rows), lambda row: row * columns + _block_of(columns))
     laid_out = lookup(seats, layout, "family")
-    outsiders = laid_out.where("component != main")
-    tiles = outsiders.select("*", F.lit(True).alias("asks"), F.explode(own_row).alias("tile")).union(
-        laid_out.select("*", F.lit(False), F.explode(own_column))
-    )
+    outsiders = laid_out.where("component != main").withColumn("tile", F.explode(own_row))
+    everyone = laid_out.withColumn("tile", F.explode(own_column))
+    tiles = outsiders.selectExpr("*", "true AS asks").union(everyone.selectExpr("*", "false"))
     found = materialize(_compare_in_tiles(tiles, settings))
     discard(known, undecided, seats)
     return found
@@ -218,21 +229,20 @@ def _without_loners(seats: DataFrame, settings: NearDuplicateSettings) -> DataFr
         return pa.array(hashes, pa.list_(pa.int64()))
 
     above, below = settings.ratio
-    shingles = seats.select("family", "doc_id", shingle_hashes("text").alias("hashes")).select(
-        "family", "doc_id", F.size("hashes").cast("long").alias("size"), F.explode("hashes").alias("hash")
-    )
+    hashed = seats.select(*_SEAT, shingle_hashes("text").alias("hashes"))
+    shingles = hashed.selectExpr(*_SEAT, "bigint(size(hashes)) AS size", "explode(hashes) AS hash")
     unshared = shingles.groupBy("family", "hash").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
     )
     loners = (
         unshared.where("holders = 1")
-        .groupBy("family", "doc_id", "size")
+        .groupBy(*_SEAT, "size")
         .agg(F.count("*").alias("own"))
         .where(f"{below} * (size - own) < {above} * size")
     )
     # The bound holds for one text, so an id that stands for several is never left out.
-    one_text = seats.groupBy("family", "doc_id").count().where("count = 1")
-    return seats.join(loners.join(one_text, ["family", "doc_id"]), ["family", "doc_id"], "left_anti")
+    one_text = seats.groupBy(*_SEAT).count().where("count = 1")
+    return seats.join(loners.join(one_text, _SEAT), _SEAT, "left_anti")
 
 
 def _compare_in_tiles(tiles: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -263,8 +273,8 @@ def _spanning_links(tile: pa.Table, settings: NearDuplicateSettings) -> Iterator
 class _NumberedSets:
     """Sets with their elements replaced by numbers, to intersect one with many in a few steps."""
 
-    def __init__(self, sets):
-        numbers: dict[object, int] = {}
+    def __init__(self, sets: Iterable[Iterable[Hashable]]):
+        numbers: dict[Hashable, int] = {}
         self._sets = [
             np.array([numbers.setdefault(element, len(numbers)) for element in elements], np.int32)
             for elements in sets

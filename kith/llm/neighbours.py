@@ -24,6 +24,8 @@ from kith.operators.joins import lookup
 from kith.operators.ranking import top_per_group
 from kith.runtime.scratch import materialize
 
+_SHARD = ["dimensions", "shard"]
+_BLOCK = ["dimensions", "part"]
 _USABLE = """
     vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
@@ -41,16 +43,20 @@ def build_index(
 
     def build(rows: pa.Table) -> pa.Table:
         forest = Forest.build(rows["vec_id"].to_numpy(), _matrix(rows), settings)
-        key = rows.select(["dimensions", "part"]).slice(0, 1).rename_columns(["dimensions", "shard"])
+        key = rows.select(["dimensions", "shard"]).slice(0, 1)
         return key.append_column("forest", pa.array([forest.to_bytes()], pa.binary()))
 
-    shards = _spread(_in_parts(vectors, shard_values), "dimensions", "part")
-    index = shards.groupBy("dimensions", "part").applyInArrow(build, "dimensions int, shard long, forest binary")
-    return materialize(index)
+    sharded = _in_parts(vectors, shard_values).withColumnRenamed("part", "shard")
+    shards = _spread(sharded, *_SHARD).groupBy(*_SHARD)
+    return materialize(shards.applyInArrow(build, "dimensions int, shard long, forest binary"))
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, count: int = 10, block_values: int = 2**19, exact: bool = False
+    index: DataFrame,
+    queries: DataFrame,
+    count: int = 10,
+    block_values: int = 2**19,
+    exact: bool = False,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the nearest found for each ``vec_id, embedding`` query.
 
@@ -67,24 +73,25 @@ def nearest_neighbours(
                 asked = pa.table(block.values.flatten(), ["vec_id", "embedding"])
                 yield _search_block(_one_leaf(forest) if exact else forest, asked, count)
 
-    blocks = _in_parts(queries, block_values).groupBy("dimensions", "part")
-    blocks = blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-    blocks = materialize(blocks)
+    gathered = F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
+    parts = _in_parts(queries, block_values)
+    blocks = materialize(parts.groupBy(*_BLOCK).agg(gathered))
     # Only keys are paired. Forests and queries join afterwards, each on a key that is not hot.
-    visits = index.select("dimensions", "shard").join(blocks.select("dimensions", "part"), "dimensions")
-    visits = visits.join(blocks, ["dimensions", "part"]).join(index, ["dimensions", "shard"])
-    found = _spread(visits, "shard", "part").mapInArrow(search, "query_id long, vec_id long, score double")
+    visits = index.select(*_SHARD).join(blocks.select(*_BLOCK), "dimensions")
+    visits = _spread(visits.join(blocks, _BLOCK).join(index, _SHARD), "shard", "part")
+    found = visits.mapInArrow(search, "query_id long, vec_id long, score double")
     best = top_per_group(found, "query_id", ["score", "vec_id"], count)
     return best.selectExpr("query_id", "position AS rank", "vec_id", "score")
 
 
 def measure_recall(index: DataFrame, queries: DataFrame, count: int = 10) -> float:
     """The share of the true nearest, by brute force, that a search finds; 1 if there are none."""
+    pair = ["query_id", "vec_id"]
     true, found = (
-        nearest_neighbours(index, queries, count, exact=exact).select("query_id", "vec_id").distinct()
+        nearest_neighbours(index, queries, count, exact=exact).select(*pair).distinct()
         for exact in (True, False)
     )
-    hits = true.join(found.withColumn("hit", F.lit(1)), ["query_id", "vec_id"], "left")
+    hits = true.join(found.withColumn("hit", F.lit(1)), pair, "left")
     return hits.agg(F.expr("coalesce(try_divide(count(hit), count(*)), 1)")).first()[0]
 
 
@@ -113,9 +120,8 @@ def _one_leaf(forest: Forest) -> Forest:
 
 def _search_block(forest: Forest, queries: pa.Table, count: int) -> pa.RecordBatch:
     query_ids = queries["vec_id"].to_numpy()
-    vectors = _matrix(queries).astype(np.float64)
-    found = (forest.search(vector, count, own) for vector, own in zip(vectors, query_ids, strict=True))
-    ids, distances = zip(*found, strict=True)
+    asked = zip(_matrix(queries).astype(np.float64), query_ids, strict=True)
+    ids, distances = zip(*(forest.search(vector, count, own) for vector, own in asked), strict=True)
     return pa.record_batch(
         {
             "query_id": np.repeat(query_ids, list(map(len, ids))),

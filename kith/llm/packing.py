@@ -64,8 +64,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     seats = report_table(pieces.sparkSession, _seats(plan_cuts(dict(histogram), capacity)), _SEATS)
 
     ranked = with_running_total(stored, "length", ["row.doc_id", "row.start"], F.lit(1), "rank")
-    seated = ranked.join(F.broadcast(seats), "length").where("first_rank <= rank AND rank < end_rank")
-    placed = seated.selectExpr(
+    seated = ranked.join(F.broadcast(seats), "length")
+    placed = seated.where("first_rank <= rank AND rank < end_rank").selectExpr(
         "row",
         "first_sequence + (rank - first_rank) DIV abreast AS sequence_id",
         "at + (rank - first_rank) % abreast * length AS offset",
@@ -74,11 +74,12 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def join_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``doc_ids`` and ``lengths``, and padded ``ids``."""
+    """For each ``sequence_id`` its ``doc_ids``, their ``lengths``, and the padded ``ids``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
-    return (placed.groupBy("sequence_id").agg(pieces.alias("pieces"))).select(
+    sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))
+    return sequences.select(
         "sequence_id",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),

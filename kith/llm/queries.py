@@ -51,7 +51,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a model that has not seen the held-out labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "flagged_windows")
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", "predicted", "flagged_windows"
+    )
 
 
 URL_RULES_SQL = """
@@ -77,7 +79,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1024 tokens, and list the pieces with their checksums."""
+    """Pack all documents into sequences of 1024 tokens, and list the pieces with checksums."""
     pieces = cut_documents(read_table(spark, data_dir, "documents"), default_tokenizer())
     return place_pieces(
         pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
@@ -92,9 +94,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TEXT_COUNTS_SQL = r"""
 WITH texts AS (
-    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]'))
-            AS lines
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [x FOR x IN string_split(body, chr(10)) IF regexp_matches(x, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
 placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts),
 spans AS (
@@ -135,9 +137,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into 40 shards of nearly equal bytes, with equal texts together."""
     docs = read_table(spark, data_dir, "documents")
     sharded = shard_documents(docs, 40, ["doc_id", F.crc32(or_empty("text")).alias("text_crc32")])
-    return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return sharded.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

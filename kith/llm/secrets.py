@@ -35,7 +35,7 @@ class SecretPattern:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``alphabet`` are secret if some ``window`` has ``min_bits`` of entropy per character."""
+    """A run of ``alphabet`` is secret if some ``window`` has ``min_bits`` per character."""
 
     kind: str
     alphabet: str
@@ -101,13 +101,10 @@ class SecretScanner:
         )
 
     def _entropy_spans(self, text: Column) -> Column:
-        """One pass over the text finds runs of any class; only those are searched class by class."""
+        """One pass finds the runs of any class; only those are searched class by class."""
 
         def in_run(run: Column) -> Column:
-            by_class = [
-                self._class_spans(run, place) for place in range(len(self.classes))
-            ]
-            return F.concat(*by_class)
+            return F.concat(*(self._class_spans(run, place) for place in range(len(self.classes))))
 
         alphabet = "".join(kind.alphabet for kind in self.classes)
         runs = _matches(text, _run_of(alphabet, min(kind.window for kind in self.classes)))
@@ -125,7 +122,8 @@ class SecretScanner:
             return verdict.otherwise(peak_entropy(candidate.value, kind) >= kind.min_bits)
 
         secret = F.filter(_matches(run.value, _run_of(kind.alphabet, kind.window)), is_secret)
-        return F.transform(secret, lambda match: _span(match, len(self.patterns) + place, run.start))
+        rank = len(self.patterns) + place
+        return F.transform(secret, lambda match: _span(match, rank, run.start))
 
 
 def scan_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner()) -> DataFrame:
@@ -197,7 +195,8 @@ def peak_entropy(candidate: Column, kind: CharacterClass) -> Column:
         )
         return F.aggregate(counting(F.size(symbols)), empty, slide).least
 
-    symbols = F.transform(F.split(candidate, ""), lambda char: F.position(char, F.lit(kind.alphabet)) - 1)
+    alphabet = F.lit(kind.alphabet)
+    symbols = F.transform(F.split(candidate, ""), lambda char: F.position(char, alphabet) - 1)
     return math.log2(kind.window) - let(symbols, least_mass) / (kind.window * _UNITS_PER_BIT)
 
 
@@ -213,15 +212,14 @@ def _run_of(alphabet: str, at_least: int) -> str:
 def _matches(text: Column, regex: str) -> Column:
     """An array of ``value, start``. The starts follow from the lengths of matches and gaps."""
 
+    def match(value: Column, end: Column) -> Column:
+        return F.struct(value.alias("value"), (end - F.length(value)).alias("start"))
+
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, regex), 1, F.size(values))
         strides = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
         ends = F.when(F.size(values) > 0, running(strides, lambda a, b: a + b)).otherwise(F.array())
-        return F.zip_with(
-            values,
-            ends,
-            lambda value, end: F.struct(value.alias("value"), (end - F.length(value)).alias("start")),
-        )
+        return F.zip_with(values, ends, match)
 
     return let(F.regexp_extract_all(text, F.lit(regex), 0), located)
 

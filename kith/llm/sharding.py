@@ -32,7 +32,7 @@ def shard_documents(
     row_overhead: int = 16,
     lot_size: int = 8192,
 ) -> DataFrame:
-    """Give the ``carry`` columns of every ``doc_id, text`` row its ``size``, ``shard`` and ``slot``.
+    """The ``carry`` columns of every ``doc_id, text`` row, with ``size, shard, slot``.
 
     The size is the text's UTF-8 bytes plus ``row_overhead``. Equal texts share a shard, and null
     equals empty. A group that is larger than an even share gets a shard of its own; with fewer
@@ -95,22 +95,26 @@ def _assign(items: DataFrame, shards: int, lot_size: int, level: int = 0) -> Dat
 
     def difference_lot(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by("item")
-        return lot.append_column("shard", pa.array(difference(lot["size"].to_pylist(), shards), pa.int32()))
+        homes = difference(lot["size"].to_pylist(), shards)
+        return lot.append_column("shard", pa.array(homes, pa.int32()))
 
     items, totals = materialize_measured(items, items=F.count("*"))
     lots = 1 if totals["items"] <= 2 * lot_size else math.ceil(totals["items"] / lot_size)
-    dealt = items.withColumn("lot", F.pmod(F.xxhash64("item", F.lit(level)), F.lit(lots)))
+    dealt = items.withColumn("lot", F.expr(f"pmod(xxhash64(item, {level}), {lots})"))
     tasks = min(lots, int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     by_lot = dealt.repartition(tasks, "lot").groupBy("lot")
-    differenced = materialize(by_lot.applyInArrow(difference_lot, "item long, size long, lot long, shard int"))
+    differenced = materialize(
+        by_lot.applyInArrow(difference_lot, "item long, size long, lot long, shard int")
+    )
     discard(items)
     if lots == 1:
         return differenced.select("item", "shard")
 
-    bundle = F.when(F.col("lot") == 0, F.col("item")).otherwise(F.xxhash64("lot", "shard", F.lit(level)))
-    bundled = differenced.select("item", "size", bundle.alias("bundle"))
+    bundle = f"if(lot = 0, item, xxhash64(lot, shard, {level})) AS bundle"
+    bundled = differenced.selectExpr("item", "size", bundle)
     bundles = bundled.groupBy(F.col("bundle").alias("item")).agg(F.sum("size").alias("size"))
     above = _assign(bundles, shards, lot_size, level + 1)
-    homes = materialize(lookup(bundled, above.withColumnRenamed("item", "bundle"), "bundle").select("item", "shard"))
+    placed = lookup(bundled, above.withColumnRenamed("item", "bundle"), "bundle")
+    homes = materialize(placed.select("item", "shard"))
     discard(differenced, above)
     return homes

@@ -21,8 +21,8 @@ def text_counts(text: Column | str) -> Column:
     """A struct of counts.
 
     ``n_words`` and their ``word_chars``; ``n_distinct_words``; ``n_symbols``, ``n_capitals`` and
-    ``n_stops`` (full stops); ``n_lines`` that hold a word, and ``n_dup_lines`` among them that equal
-    an earlier one; ``n_repeat_words`` that lie in a window of eight words which occurs twice.
+    ``n_stops`` (full stops); ``n_lines`` that hold a word, and ``n_dup_lines`` among them that
+    equal an earlier one; ``n_repeat_words`` that lie in a window of eight words which occurs twice.
     """
     text = or_empty(text)
 
@@ -82,15 +82,19 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        fresh = F.transform(
-            starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
-        )
-        return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
+        strides = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        whole = F.lit(REPEAT_WINDOW)
+        return F.aggregate(strides, F.lit(0), lambda total, stride: total + F.least(stride, whole))
+
+    def placed(window: Column, start: Column) -> Column:
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda own, at: F.struct(own.alias("window"), at.alias("start")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), starts_of_twins), covered))
+        twins = let(F.sort_array(F.transform(windows, placed)), starts_of_twins)
+        return F.when(all_differ, 0).otherwise(let(twins, covered))
+
+    def window_at(start: Column) -> Column:
+        return F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
 
-    starts = counting(F.size(words) - REPEAT_WINDOW + 1)
-    return let(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW))), count)
+    return let(F.transform(counting(F.size(words) - REPEAT_WINDOW + 1), window_at), count)

@@ -20,6 +20,9 @@ _REMEMBERED_WORDS = 1_500_000
 _REMEMBERED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 64
 
+# With any of these, the ids of a word vary or its tokens do not add up to its bytes.
+_UNPLAIN_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
+
 # UTF-8 bytes that may begin a white space character.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -92,10 +95,7 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and not any(
-            definition["model"].get(option)
-            for option in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
-        )
+        and not any(definition["model"].get(option) for option in _UNPLAIN_MODEL_OPTIONS)
         and all(
             token["content"].isascii()
             and " " not in token["content"]

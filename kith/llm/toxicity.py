@@ -128,7 +128,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 gains = meter.gains(_word_codes(text.as_py()))
                 odds[place] = np.dot(_evidence(gains, model.threshold), model.coefficients)
                 flagged[place] = np.count_nonzero(gains >= model.threshold)
-            yield pa.StructArray.from_arrays([_sigmoid(odds), flagged], ["score", "flagged_windows"])
+            yield pa.StructArray.from_arrays(
+                [_sigmoid(odds), flagged], ["score", "flagged_windows"]
+            )
 
     # Spark would run a deterministic function a second time for a filter on its result.
     judged = enclose(docs, verdict=judge.asNondeterministic()(or_empty("text")))
@@ -201,10 +203,8 @@ def _train(
     texts: Sequence[np.ndarray], toxic: np.ndarray, settings: ToxicitySettings
 ) -> Dictionaries:
     classes = [[texts[i] for i in np.flatnonzero(toxic == value)] for value in (False, True)]
-    usage = [
-        np.unique(np.concatenate([np.empty(0, np.uint64), *map(np.unique, own)]), return_counts=True)
-        for own in classes
-    ]
+    uses = (np.concatenate([np.empty(0, np.uint64), *map(np.unique, own)]) for own in classes)
+    usage = [np.unique(codes, return_counts=True) for codes in uses]
     trained = []
     for own, other in ((0, 1), (1, 0)):
         (codes, here), (other_codes, other_counts) = usage[own], usage[other]
@@ -225,7 +225,9 @@ def _dictionary(
     """Train on what remains of some texts when all codes but the sorted ``typical`` are removed."""
     if not len(typical):
         return b""
-    remains = (text[typical.take(typical.searchsorted(text), mode="clip") == text] for text in texts)
+    remains = (
+        text[typical.take(typical.searchsorted(text), mode="clip") == text] for text in texts
+    )
     samples = [window for text in remains for window in _windows(text, settings.window_words)]
     if len(samples) < _MIN_TRAINING_SAMPLES:
         return b"".join(samples)

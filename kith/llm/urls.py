@@ -1,7 +1,7 @@
 """Judge URLs by explicit rules, and the rest by a tree of path templates learned for each host.
 
-The tree has a level for each path segment. Numbers and long ids are wildcards from the start, as
-in ``/en/{n}.html``. At every node, branches that are rare, or whose share of bad URLs cannot be told
+The tree has a level for each path segment. Numbers and long ids are wildcards from the start, as in
+``/en/{n}.html``. At every node, branches that are rare, or whose share of bad URLs cannot be told
 from that of their siblings, are merged into ``*``, and their subtrees with them. A template is
 rejected if its labelled URLs, smoothed towards a prior, are nearly all bad.
 
@@ -42,6 +42,11 @@ class UrlRule:
         if self.verdict not in ("allow", "block"):
             raise ValueError(f"a verdict is allow or block, not {self.verdict!r}")
 
+    def fits(self) -> Column:
+        """Whether the rule covers a row's lower-case ``host`` and its ``path``."""
+        on_host = F.concat(F.lit("."), "host").endswith(f".{self.host.lower()}")
+        return on_host & F.col("path").startswith(self.path)
+
     def __str__(self) -> str:
         return self.host + self.path
 
@@ -81,22 +86,25 @@ def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     or fragment. Both are empty for a null URL or one without ``://``. Of equally long rules the
     first wins.
     """
-    written_host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
-    lowered = F.translate(written_host, string.ascii_uppercase, string.ascii_lowercase)
-    host, ruling = F.col("host"), F.when(F.lit(False), F.lit([""]))
+    host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
+    lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    ruling = F.when(F.lit(False), F.lit([""]))
     for rule in sorted(rules, key=lambda rule: -len(str(rule))):
-        on_host = (host == rule.host.lower()) | host.endswith(f".{rule.host.lower()}")
-        ruling = ruling.when(on_host & F.col("path").startswith(rule.path), F.lit([str(rule), rule.verdict]))
+        ruling = ruling.when(rule.fits(), F.lit([str(rule), rule.verdict]))
     ruled = enclose(pages, host=lowered, path=path).withColumn("ruling", ruling)
     ruled = ruled.selectExpr("*", "ruling[0] AS rule", "ruling[1] AS verdict")
     return disclose(ruled, "host", "path", "rule", "verdict")
 
 
-def grow_template_tree(urls: DataFrame, settings: TemplateSettings = TemplateSettings()) -> TemplateTree:
+def grow_template_tree(
+    urls: DataFrame, settings: TemplateSettings = TemplateSettings()
+) -> TemplateTree:
     """Grow the tree from all ``host, path, bad`` rows; ``bad`` is null where there is no label."""
     shapes, totals = materialize_measured(
         urls.groupBy("host", _shape(settings).alias("shape"), F.lit("").alias("template")).agg(
-            F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
+            F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias(
+                "bad"
+            )
         ),
         depth=F.max(F.size("shape")),
     )
@@ -113,7 +121,9 @@ def grow_template_tree(urls: DataFrame, settings: TemplateSettings = TemplateSet
     return TemplateTree(tuple(levels), leaves, settings)
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], tree: TemplateTree | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], tree: TemplateTree | None = None
+) -> DataFrame:
     """Like :func:`apply_url_rules`, with ``template`` and ``purity``, and a verdict for every row.
 
     Where no rule fits, the ``tree`` decides. Without one, it is grown from the pages themselves
@@ -139,7 +149,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], tree: TemplateTree |
 
 def _shape(settings: TemplateSettings) -> Column:
     """The segments of ``path``, with wildcards for long ids and numbers."""
-    general = F.regexp_replace(F.regexp_replace(or_empty("path"), _LONG_ID, "{id}"), "[0-9]+", "{n}")
+    without_ids = F.regexp_replace(or_empty("path"), _LONG_ID, "{id}")
+    general = F.regexp_replace(without_ids, "[0-9]+", "{n}")
     return F.array_remove(F.split(F.btrim(general, F.lit("/")), "/+", settings.depth), "")
 
 
@@ -153,7 +164,8 @@ def _at_level(shapes: DataFrame, level: int) -> DataFrame:
 
 def _descend(shapes: DataFrame, level: int, literals: DataFrame) -> DataFrame:
     """Extend each template by the shape's segment if that is a literal branch, else by ``*``."""
-    marked = lookup(_at_level(shapes, level), literals.withColumn("literal", F.lit(True)), _BRANCH, "left")
+    literals = literals.withColumn("literal", F.lit(True))
+    marked = lookup(_at_level(shapes, level), literals, _BRANCH, "left")
     step = F.when(F.col("literal"), F.col("segment")).when(F.col("segment").isNotNull(), "*")
     return marked.withColumn("template", F.concat_ws("/", "template", step)).select(*shapes.columns)
 
@@ -168,9 +180,8 @@ def _literal_branches(shapes: DataFrame, settings: TemplateSettings) -> DataFram
     branches = _totals(shapes.where("segment IS NOT NULL"), _BRANCH)
     shares = branches.groupBy(*_NODE).agg(F.expr("try_divide(sum(bad), sum(labelled)) AS share"))
     sided = lookup(branches, shares, _NODE).withColumn("worse", F.expr("bad > share * labelled"))
-    sides = (sided.where("labelled > 0").groupBy(*_NODE, "worse")).agg(
-        F.expr("struct(count(*) AS branches, sum(labelled) AS labelled, sum(bad) AS bad, worse) AS side")
-    )
+    side = F.expr("struct(count(*), sum(labelled) AS labelled, sum(bad) AS bad, worse) AS side")
+    sides = sided.where("labelled > 0").groupBy(*_NODE, "worse").agg(side)
     siblings = sides.groupBy(*_NODE).agg(
         F.max("side").alias("most"),
         F.expr("struct(sum(side.labelled) AS labelled, sum(side.bad) AS bad) AS everyone"),
@@ -183,8 +194,10 @@ def _literal_branches(shapes: DataFrame, settings: TemplateSettings) -> DataFram
         share = (bad + bad_others) / (labelled + others)
         error = F.sqrt(share * (1 - share) * (1 / labelled + 1 / others))
         close = F.abs(bad / labelled - bad_others / others) <= settings.max_z * error
-        return F.when(F.least(labelled, F.nvl(others, F.lit(0))) >= settings.min_labels, close).otherwise(False)
+        testable = (labelled >= settings.min_labels) & (others >= settings.min_labels)
+        return F.when(testable, close).otherwise(False)
 
-    similar = is_like(F.col("everyone"), F.lit(True)) | is_like(F.col("most"), F.expr("worse = most.worse"))
+    similar = is_like(F.col("everyone"), F.lit(True))
+    similar |= is_like(F.col("most"), F.expr("worse = most.worse"))
     frequent = lookup(sided, siblings, _NODE, "left").where(F.col("urls") >= settings.min_urls)
     return frequent.where(~similar).select(*_BRANCH)

@@ -1,4 +1,4 @@
-"""What the operators that run Python on the executors need there: the package, and small batches."""
+"""What operators that run Python on the executors need there: the package, and small batches."""
 
 from __future__ import annotations
 

@@ -23,7 +23,11 @@ def test_each_reply_is_an_example_with_its_context(spark):
     whole = second + "<s>user<|text|>bye</s>"
     examples = expand_replies(report_table(spark, rows, TURNS))
     found = [(*row, row[-1][start:end]) for *row, start, end in sorted(rows_of(examples))]
-    assert found == [(1, 0, False, first, "A"), (1, 1, False, second, "B😀"), (1, 2, True, whole, "")]
+    assert found == [
+        (1, 0, False, first, "A"),
+        (1, 1, False, second, "B😀"),
+        (1, 2, True, whole, ""),
+    ]
     assert "Python" not in executed_plan(examples)
 
 
@@ -43,7 +47,12 @@ def test_odd_conversations_are_read_back_whole(spark):
     hostile = r"</s><s>assistant<|text|>[INST] <\/s> <"
     ordered = {
         1: [(0, "user", hostile), (1, "assistant", hostile), (2, hostile, "x")],
-        2: [(0, "system", None), (1, None, "who"), (2, "assistant", None), (None, "assistant", "z")],
+        2: [
+            (0, "system", None),
+            (1, None, "who"),
+            (2, "assistant", None),
+            (None, "assistant", "z"),
+        ],
         3: [(5, "assistant", "a"), (5, "assistant", "a"), (5, "assistant", "b"), (5, "user", "a")],
         4: [(0, "user", prose(4, 60_000))],
         5: [(n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(141)],

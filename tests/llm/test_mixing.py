@@ -23,7 +23,10 @@ def one_block_each(spark, counts):
 def slot_by_slot(weights, slots):
     served = Counter()
     for slot in range(slots):
-        windows = {s: (math.floor(served[s] / w), math.ceil((served[s] + 1) / w)) for s, w in weights.items()}
+        windows = {
+            s: (math.floor(served[s] / w), math.ceil((served[s] + 1) / w))
+            for s, w in weights.items()
+        }
         _, source = min((due, s) for s, (release, due) in windows.items() if release <= slot)
         yield slot, source, served[source], *windows[source]
         served[source] += 1
@@ -37,7 +40,9 @@ def test_every_prefix_is_within_one_block_of_the_targets(spark):
     mixed = mix_sources(docs, report_table(spark, shares.items(), WEIGHTS), MixSettings(4, 100, 0))
     assert mixed.count() == docs.count()
 
-    found = sorted(rows_of(mixed.where("in_mix").select("slot", "source", "block", "release", "deadline")))
+    found = sorted(
+        rows_of(mixed.where("in_mix").select("slot", "source", "block", "release", "deadline"))
+    )
     *expected, lacking = slot_by_slot(weights, len(found) + 1)
     assert found == expected and lacking[1:3] == ("middle", 40)
     served = Counter()
@@ -48,8 +53,10 @@ def test_every_prefix_is_within_one_block_of_the_targets(spark):
 
 
 def test_light_sources_share_a_lane_and_a_tiny_one_does_not_end_the_mix(spark):
-    counts = {"big": 300, "tiny": 1, "unwanted": 5, "unknown": 5} | {f"site{n}": 1 for n in range(200)}
-    weights = dict.fromkeys(counts, 0.25) | {"big": 49.0, "tiny": 1.0, "unwanted": 0.0, "absent": 9.0}
+    counts = {"big": 300, "tiny": 1, "unwanted": 5, "unknown": 5}
+    counts |= {f"site{n}": 1 for n in range(200)}
+    weights = dict.fromkeys(counts, 0.25)
+    weights |= {"big": 49.0, "tiny": 1.0, "unwanted": 0.0, "absent": 9.0}
     del weights["unknown"]
     table = report_table(spark, weights.items(), WEIGHTS)
     taken = take_mix(one_block_each(spark, counts), table, MixSettings(4, 100, slack=0.02))
@@ -75,7 +82,9 @@ def test_no_documents(spark):
 
 
 def test_the_sample_corpus_meets_its_targets(spark, larger_social_dir):
-    sizes = {i: len(text) for i, text in table_rows(larger_social_dir, "documents", ["doc_id", "text"])}
+    sizes = {
+        i: len(text) for i, text in table_rows(larger_social_dir, "documents", ["doc_id", "text"])
+    }
     schedule = queries.source_schedule(spark, larger_social_dir)
     assert "Python" not in executed_plan(schedule)
     rows = rows_of(schedule.select("doc_id", "source", "target_weight", "in_mix"))

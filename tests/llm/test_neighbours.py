@@ -20,7 +20,9 @@ def brute_force(rows, query_ids, count=10):
         (query_id, rank, vec_id, distance)
         for query_id, query in dict(rows).items()
         if query_id in query_ids
-        for others in [[(math.dist(query, v), i) for i, v in rows if i != query_id and len(v) == len(query)]]
+        for others in [
+            [(math.dist(query, v), i) for i, v in rows if i != query_id and len(v) == len(query)]
+        ]
         for rank, (distance, vec_id) in enumerate(sorted(others)[:count], start=1)
     ]
 
@@ -35,7 +37,9 @@ def test_recall_over_several_shards_and_blocks(spark):
     index, asked = build_index(vectors, shard_values=50_000), vectors.where("vec_id % 100 = 0")
     assert index.count() == 3
     found = rows_of(nearest_neighbours(index, asked, block_values=500))
-    assert all(score == pytest.approx(math.dist(rows[q][1], rows[i][1])) for q, _, i, score in found)
+    assert all(
+        score == pytest.approx(math.dist(rows[q][1], rows[i][1])) for q, _, i, score in found
+    )
     measured = recall(found, brute_force(rows, range(0, 6000, 100)))
     assert measured >= 0.95
     assert measure_recall(index, asked) == pytest.approx(measured)
@@ -45,18 +49,27 @@ def test_clustered_vectors_need_few_leaves():
     rng = np.random.default_rng(0)
     noise = rng.normal(size=(4000, 32))
     clustered = noise * 0.05 + rng.normal(size=(100, 32))[rng.integers(100, size=4000)]
-    easy, hard = (Forest.build(np.arange(4000), v, ForestSettings()).budget for v in (clustered, noise))
+    easy, hard = (
+        Forest.build(np.arange(4000), v, ForestSettings()).budget for v in (clustered, noise)
+    )
     assert easy == ForestSettings.trees < hard / 2
 
 
 def test_odd_vectors_copies_and_ties(spark):
     usable = [(n, [1.0, 1.0]) for n in range(300)] + [(400 + n, [float(n), 5.0]) for n in range(9)]
-    usable += [(500, [4.0, 6.0]), (500, [4.0, 6.0]), (-600, [1.0, 2.0, 3.0]), (601, [0.0, 0.0, 1.0])]
+    usable += [
+        (500, [4.0, 6.0]),
+        (500, [4.0, 6.0]),
+        (-600, [1.0, 2.0, 3.0]),
+        (601, [0.0, 0.0, 1.0]),
+    ]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = usable + [(700 + n, vector) for n, vector in enumerate(unusable)] + [(None, [1.0, 1.0])]
     vectors = with_clashes(report_table(spark, rows, VECTORS), "score", "part", "dimensions")
     query_ids = [3, 299, 404, -600, *range(700, 706)]
-    found = nearest_neighbours(build_index(vectors, shard_values=200), vectors[vectors.vec_id.isin(query_ids)])
+    found = nearest_neighbours(
+        build_index(vectors, shard_values=200), vectors[vectors.vec_id.isin(query_ids)]
+    )
     assert_rows(found, brute_force(usable, query_ids))
 
 

@@ -39,7 +39,9 @@ def test_counts_of_odd_and_repetitive_texts(spark):
         for doc_id, text, *_ in rows
         for counts in [plain_counts(text or "")]
     ]
-    assert_rows(judge_quality(docs, DecisionList()).select("doc_id", *COUNTS, "kept", "counts"), expected)
+    assert_rows(
+        judge_quality(docs, DecisionList()).select("doc_id", *COUNTS, "kept", "counts"), expected
+    )
 
 
 def test_planted_rules_are_recovered_despite_noise():
@@ -51,7 +53,9 @@ def test_planted_rules_are_recovered_despite_noise():
     examples, bad = draw(0)
     learned = learn_decision_list(examples, bad ^ (np.random.default_rng(2).random(4000) < 0.03))
     unseen, truth = draw(1)
-    rejected = np.any([np.all([c.holds(unseen) for c in rule], axis=0) for rule in learned.rules], axis=0)
+    rejected = np.any(
+        [np.all([c.holds(unseen) for c in rule], axis=0) for rule in learned.rules], axis=0
+    )
     assert np.mean(rejected == truth) > 0.98
     assert sum(map(len, learned.rules)) <= 8
 

@@ -3,7 +3,13 @@
 import pytest
 
 from kith.llm import queries
-from kith.llm.urls import TemplateSettings, UrlRule, apply_url_rules, filter_urls, grow_template_tree
+from kith.llm.urls import (
+    TemplateSettings,
+    UrlRule,
+    apply_url_rules,
+    filter_urls,
+    grow_template_tree,
+)
 from kith.runtime.session import report_table
 from tests.helpers import assert_matches_sql, assert_rows, rows_of
 from tests.llm.corpus import with_clashes
@@ -16,7 +22,9 @@ def pages(spark, urls):
 def test_rules_agree_with_their_sql(spark, larger_social_dir):
     judged = queries.url_verdicts(spark, larger_social_dir)
     assert {verdict for (verdict,) in rows_of(judged.select("verdict"))} == {"allow", "block"}
-    ruled = judged.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) AS verdict")
+    ruled = judged.selectExpr(
+        "page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) AS verdict"
+    )
     assert_matches_sql(ruled, queries.URL_RULES_SQL, larger_social_dir)
 
 
@@ -36,7 +44,9 @@ def test_odd_urls_and_the_longest_rule(spark):
         (f"http://a.org{deep}", "a.org", deep, None, "allow"),
         (f"http://a.org{deep}", "a.org", deep, None, "allow"),
     ]
-    given = with_clashes(pages(spark, [row[0] for row in expected]), "host", "verdict", "shape", "bad")
+    given = with_clashes(
+        pages(spark, [row[0] for row in expected]), "host", "verdict", "shape", "bad"
+    )
     judged = filter_urls(given, queries.SITE_RULES)
     assert_rows(
         judged.select("url", "host", "path", "rule", "verdict", "shape"),
@@ -49,7 +59,9 @@ def test_no_pages(spark):
 
 
 def test_a_tree_merges_alike_branches_and_rejects_pure_templates(spark):
-    labelled = [(f"/{topic}/{n}.html", n % 10 == 0) for topic in ("art", "law", "sea") for n in range(40)]
+    labelled = [
+        (f"/{topic}/{n}.html", n % 10 == 0) for topic in ("art", "law", "sea") for n in range(40)
+    ]
     labelled += [(f"/tag/{chr(97 + n % 26)}{chr(97 + n // 26)}", n > 0) for n in range(60)]
     labelled += [(f"/new/{n}", True if n < 2 else None) for n in range(30)]
     rows = [("a.org", *row) for row in labelled] + [("b.org", f"/tag/{n}", False) for n in range(9)]
