@@ -18,12 +18,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kith.operators.graph import Graph
 from kith.operators.joins import lookup
+from kith.operators.vertex_filter import VertexFilter
 from kith.runtime.scratch import checkpoint, discard, materialize, materialize_measured
 from kith.runtime.settings import PARTITION_ROWS, fits_broadcast, limit, overridden, partitions_for
 
@@ -179,13 +181,29 @@ class SlicedAdjacency(Adjacency):
         counted = self._join_hubs(rows, "nbr", "left").fillna(1, "slices")
         return counted.select(*rows.columns, choice.alias("slice"))
 
-    def step(self, values: DataFrame, update: Update) -> DataFrame:
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        copies = self._with_slice(values.withColumnRenamed("vid", "nbr"), every_slice).hint("merge")
-        updated = update(self._ordinary_rows.join(copies, ["nbr", "slice"]).repartition("vid"))
+    def _copies(self, values: DataFrame) -> DataFrame:
+        every_slice = F.expr("explode(sequence(0, slices - 1))")
+        return self._with_slice(values.withColumnRenamed("vid", "nbr"), every_slice).hint("merge")
+
+    def step(
+        self, values: DataFrame, update: Update, readers: VertexFilter | None = None
+    ) -> DataFrame:
+        """With ``readers``, the arcs of all other vertices stay where they lie."""
+        copies = self._copies(values)
+
+        def seen(rows: DataFrame) -> DataFrame:
+            return (readers.passing(rows) if readers else rows).join(copies, ["nbr", "slice"])
+
+        updated = update(seen(self._ordinary_rows).repartition("vid"))
         if self._hub_rows is None:
             return updated
-        return updated.unionByName(update(self._hub_rows.join(copies, ["nbr", "slice"])))
+        return updated.unionByName(update(seen(self._hub_rows)))
+
+    def readers_of(self, vertices: DataFrame) -> DataFrame:
+        """The ``vid`` of every arc that reads one of some vertices; no arc is shuffled for it."""
+        copies = self._copies(vertices.select("vid"))
+        found = [rows.join(copies, ["nbr", "slice"]).select("vid") for rows in self._cached]
+        return reduce(DataFrame.unionByName, found)
 
     def with_group_totals(self, values: DataFrame, group: str, **totals: Column) -> DataFrame:
         saved = self.settle(values)
@@ -205,16 +223,18 @@ class SlicedAdjacency(Adjacency):
 
 @contextmanager
 def lay_out(
-    rows: DataFrame, graph: Graph, value_columns: int, partitions: int | None = None
+    rows: DataFrame, graph: Graph, value_columns: int | None, partitions: int | None = None
 ) -> Iterator[Adjacency]:
     """Cache the arcs of ``graph`` for the length of a ``with`` block.
 
     ``rows`` must have parallel edges merged. ``value_columns`` is the width of the values that the
-    steps will read. Whatever should outlive the block must be materialized inside it.
+    steps will read, or None if a vertex may have any number of rows of them. Whatever should
+    outlive the block must be materialized inside it.
     """
     spark = rows.sparkSession
     partitions = partitions or partitions_for(spark, graph.arc_count + graph.vertex_count)
-    if fits_broadcast(spark, graph.vertex_count, value_columns) and _is_even(graph, partitions):
+    small = value_columns is not None and fits_broadcast(spark, graph.vertex_count, value_columns)
+    if small and _is_even(graph, partitions):
         adjacency: Adjacency = BroadcastAdjacency(rows, partitions)
     else:
         adjacency = SlicedAdjacency(rows, partitions)

@@ -1,0 +1,31 @@
+"""A set of vertices in a form that is small enough to broadcast, however large the set is."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_WORD_BITS = 20
+_WORD = f"shiftrightunsigned(xxhash64(vid), {64 - _WORD_BITS})"
+_BIT = "shiftleft(1L, int(xxhash64(vid) & 63))"
+
+
+class VertexFilter:
+    """A bitmap of hashed ids, as a table of at most 2**20 words.
+
+    Every member passes it. So does any vertex that shares a member's bit, which begins to matter
+    at some ten million members. Filtering shuffles nothing and keeps the order of the rows.
+    """
+
+    def __init__(self, members: DataFrame):
+        words = members.groupBy(F.expr(f"{_WORD} AS _word")).agg(F.expr(f"bit_or({_BIT}) AS _bits"))
+        self._words = F.broadcast(words)
+        self._is_set = F.expr(f"_word = {_WORD} AND _bits & {_BIT} != 0")
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``vid`` may be a member."""
+        return rows.join(self._words, self._is_set, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that do not pass."""
+        return rows.join(self._words, self._is_set, "left_anti")

@@ -173,6 +173,7 @@ def _compute_level(
         path=vertices_path,
         partitions=settings.partitions,
         zero_first_totals=settings.zero_totals_after_collapse and below is not None,
+        folded=below is not None,
     )
     discard(graph.vertices)
     stats = LevelStats(

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +15,10 @@ from kith.operators.graph import RECORD_COLUMNS, Graph
 from kith.operators.modularity import numerator_sums
 from kith.operators.move_rule import MoveRule, neighborhoods
 from kith.operators.moves import Direction
+from kith.plans.cycles import STATE, by_pair, cycle_until
 from kith.plans.stopping import StopCondition, StopRule
 from kith.runtime.scratch import materialize, observed
 
-log = logging.getLogger(__name__)
-
-_STATE = ("vid", "community", "s_tot", "modified")
-
 
 @dataclass(frozen=True)
 class CycleStats:
@@ -45,7 +40,7 @@ class LevelOutcome:
     @property
     def pair_moves(self) -> list[int]:
         """The moves of each pair of cycles."""
-        return _by_pair([cycle.moved for cycle in self.cycles])
+        return by_pair([cycle.moved for cycle in self.cycles])
 
 
 def optimize_level(
@@ -55,21 +50,23 @@ def optimize_level(
     path: str | None = None,
     partitions: int | None = None,
     zero_first_totals: bool = False,
+    folded: bool = False,
 ) -> LevelOutcome:
     """Improve the labelling of a graph by moving vertices until ``stop`` fires.
 
     The records are saved to ``path``, or else to scratch space. ``partitions`` overrides the count
     derived from the size of the graph. With ``zero_first_totals`` the first cycle takes every
-    community total as 0, so that it follows edge weight alone.
+    community total as 0, so that it follows edge weight alone. ``folded`` promises one edge per
+    unordered pair, which saves a shuffle.
     """
     graph.require_positive_weight()
     rule = MoveRule(graph.m, graph.factors)
-    rows = neighborhoods(undirected(graph.edges), graph.vertices)
-    with lay_out(rows, graph, len(_STATE), partitions) as adjacency:
+    rows = neighborhoods(graph.edges if folded else undirected(graph.edges), graph.vertices)
+    with lay_out(rows, graph, len(STATE), partitions) as adjacency:
         start = _starting_state(graph, adjacency)
         if zero_first_totals:
             start = start.withColumn("s_tot", F.lit(0).cast("bigint"))
-        state, tallies = _cycle_until(stop, rule, adjacency, start)
+        state, tallies = cycle_until(stop, rule, adjacency, start)
         closing, observation = observed(
             adjacency.step(state, rule.describe),
             inner_weight=F.sum("inner_weight"),
@@ -98,45 +95,34 @@ def move_only(graph: Graph, movable: Column, stop: StopCondition = StopRule()) -
     graph.require_positive_weight()
     rule = MoveRule(graph.m, graph.factors)
     rows = neighborhoods(undirected(graph.edges), graph.vertices, movable)
-    with lay_out(rows, graph, len(_STATE)) as adjacency:
-        state, _ = _cycle_until(stop, rule, adjacency, _starting_state(graph, adjacency))
+    with lay_out(rows, graph, len(STATE)) as adjacency:
+        state, _ = cycle_until(stop, rule, adjacency, _starting_state(graph, adjacency))
         return materialize(state.select("vid", "community"))
 
 
+def run_pair(graph: Graph) -> DataFrame:
+    """One cycle towards smaller labels and one towards larger ones, on a single layout.
+
+    Returns ``vid``, its label ``after_low``, the final ``community`` and ``s_tot``, and its
+    ``moves``.
+    """
+    graph.require_positive_weight()
+    halfway = {"after_low": F.col("community"), "lowered": F.col("modified")}
+    rules = [MoveRule(graph.m, graph.factors, carried) for carried in ((), list(halfway))]
+    rows = neighborhoods(undirected(graph.edges), graph.vertices)
+    with lay_out(rows, graph, len(STATE) + 1) as adjacency:
+
+        def run_cycle(state: DataFrame, rule: MoveRule, direction: Direction) -> DataFrame:
+            moved = adjacency.step(state, rule.move(direction)).drop("inner_weight")
+            return adjacency.with_group_totals(moved, "community", s_tot=F.sum("k")).drop("k")
+
+        lowered = run_cycle(_starting_state(graph, adjacency), rules[0], Direction.LOWER)
+        lowered = adjacency.relay(lowered.withColumns(halfway))
+        raised = run_cycle(lowered, rules[1], Direction.HIGHER)
+        moves = "int(lowered) + int(modified) AS moves"
+        return materialize(raised.selectExpr("vid", "after_low", "community", "s_tot", moves))
+
+
 def _starting_state(graph: Graph, adjacency: Adjacency) -> DataFrame:
     members = graph.vertices.selectExpr("vid", "community", "weight_in + s_in AS k")
     return adjacency.with_group_totals(members, "community", s_tot=F.sum("k")).drop("k")
-
-
-def _cycle_until(
-    stop: StopCondition, rule: MoveRule, adjacency: Adjacency, state: DataFrame
-) -> tuple[DataFrame, list[dict]]:
-    """Run pairs of cycles; return the last state and the totals observed in every cycle."""
-    group_totals = {"s_tot": F.sum("k"), "first_member": F.min("vid")}
-    k, s_tot = (F.col(name).cast(rule.factors) for name in ("k", "s_tot"))
-    tally = {
-        "moved": F.count_if("modified"),
-        "communities": F.count_if(F.col("vid") == F.col("first_member")),
-        "squared_totals": F.sum(k * s_tot),
-        "inner_weight": F.sum("inner_weight"),
-    }
-    pair = ((Direction.LOWER, adjacency.relay), (Direction.HIGHER, adjacency.settle))
-
-    tallies: list[dict] = []
-    while True:
-        observations = []
-        for direction, end_step in pair:
-            moved = adjacency.step(state, rule.move(direction))
-            totalled = adjacency.with_group_totals(moved, "community", **group_totals)
-            watched, observation = observed(totalled, **tally)
-            state = end_step(watched.select(*_STATE))
-            observations.append(observation)
-        tallies += [observation.get for observation in observations]
-        pair_moves = _by_pair([cycle["moved"] for cycle in tallies])
-        log.info("pair %d of cycles moved %d vertices", len(pair_moves), pair_moves[-1])
-        if stop.fires(pair_moves):
-            return state, tallies
-
-
-def _by_pair(cycle_moves: Sequence[int]) -> list[int]:
-    return [sum(pair) for pair in batched(cycle_moves, 2)]

@@ -8,6 +8,7 @@ from kith.operators import labels, moves
 from kith.operators.graph import vertex_table
 from kith.operators.modularity import score_labelling, vertex_shares
 from kith.operators.moves import Direction
+from kith.plans.local_moving import run_pair
 from kith.queries.shared_sql import LABELLED_GRAPH
 from kith.sources.tables import read_edges, read_labelled_graph, read_labels
 
@@ -117,12 +118,7 @@ SELECT vid, community, s_tot, modified FROM moved"""
 
 def move_cycle_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels after a cycle towards smaller labels and after one towards larger ones."""
-    lowered = moves.run_cycle(read_labelled_graph(spark, data_dir), Direction.LOWER).graph
-    raised = moves.run_cycle(lowered, Direction.HIGHER).vertices
-    halfway = lowered.vertices.selectExpr("vid", "community AS after_low", "modified AS lowered")
-    return raised.join(halfway, "vid").selectExpr(
-        "vid", "after_low", "community", "s_tot", "int(lowered) + int(modified) AS moves"
-    )
+    return run_pair(read_labelled_graph(spark, data_dir))
 
 
 MOVE_CYCLE_PAIR_SQL = f"""
