@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kith.operators import compaction, edges, estimates
 from kith.operators.graph import RECORD_COLUMNS, triplets, vertex_table
 from kith.operators.similarity import similar_pairs
-from kith.plans import components, propagation
+from kith.plans import components, cores
 from kith.queries.shared_sql import EDGES, LABELLED_GRAPH
 from kith.runtime.scratch import materialize, new_folder
 from kith.sources.tables import read_edges, read_labelled_graph, read_labels
@@ -88,11 +88,11 @@ SELECT community AS src, com AS dst, sum(w)::BIGINT AS w
 FROM labelled_arcs WHERE community < com GROUP BY ALL"""
 
 
-def compact_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_vertices(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Collapse each community into one vertex, save the next level and return its vertices."""
     graph_edges = read_edges(spark, data_dir)
     vertices = materialize(vertex_table(graph_edges, read_labels(spark, data_dir)))
-    folder = new_folder(spark, "compact_vertices")
+    folder = folder or new_folder(spark, "compact_vertices")
     _, collapsed = compaction.write_collapsed(graph_edges, vertices, folder)
     return collapsed.select(*RECORD_COLUMNS)
 
@@ -108,11 +108,12 @@ SELECT community AS vid, community, sum(inside + outside)::BIGINT AS s_tot,
 FROM weights GROUP BY community"""
 
 
-def leaf_folding(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaf_folding(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fold each leaf into its only neighbour, save the smaller graph and return its vertices."""
     graph_edges = read_edges(spark, data_dir)
     vertices = materialize(compaction.label_leaves(graph_edges))
-    _, folded = compaction.write_collapsed(graph_edges, vertices, new_folder(spark, "leaf_folding"))
+    folder = folder or new_folder(spark, "leaf_folding")
+    _, folded = compaction.write_collapsed(graph_edges, vertices, folder)
     return folded.select("vid", "members", "weight_in", "s_in")
 
 
@@ -144,11 +145,12 @@ SELECT least(vid, nbr) AS src, greatest(vid, nbr) AS dst, w, count(*) = 2 AS mut
 FROM chosen GROUP BY 1, 2, 3"""
 
 
-def core_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
+def core_pruning(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Say which vertices form the 5-core, and save the edges between them."""
     graph_edges = read_edges(spark, data_dir)
-    core = propagation.peel_core(graph_edges)
-    propagation.core_edges(graph_edges, core).write.parquet(new_folder(spark, "core_pruning"))
+    core = cores.peel_core(graph_edges)
+    folder = folder or new_folder(spark, "core_pruning")
+    cores.core_edges(graph_edges, core).write.parquet(folder)
     return core
 
 

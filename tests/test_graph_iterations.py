@@ -5,9 +5,10 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from kith.plans import cores
 from kith.plans.components import connected_components
+from kith.plans.cores import peel_core
 from kith.plans.expansion import expand_groups
-from kith.plans.propagation import peel_core
 from kith.queries import communities, detection, graphs
 from kith.runtime.session import report_table
 from tests import brute_force
@@ -15,6 +16,7 @@ from tests.helpers import (
     assert_rows,
     edge_frame,
     edges_in,
+    executed_plan,
     labels_in,
     newest_output,
     rows_of,
@@ -68,6 +70,24 @@ def test_peeling_eats_a_chain_from_both_ends(spark):
     assert_rows(peel_core(chain, min_neighbors=2), [(vid, False, 0) for vid in range(15)])
 
 
+def test_peeling_a_band_leaves_the_state_of_the_core_alone(spark, monkeypatch):
+    ring = [(v, (v + step) % 2000, 1) for v in range(2000) for step in (1, 2, 3)]
+    band = [(v, v + step, 1) for v in range(-20, 0) for step in (1, 2, 3)]
+    wave, touched = cores._wave, []
+
+    def watched_wave(*arguments):
+        state = wave(*arguments)
+        assert "SortMergeJoin" not in executed_plan(state)
+        touched.append(state.count())
+        return state
+
+    monkeypatch.setattr(cores, "_wave", watched_wave)
+    expected = [(v, True, 6) for v in range(2000)]
+    expected += [(v, False, max(0, v + 4)) for v in range(-20, 0)]
+    assert_rows(peel_core(edge_frame(spark, ring + band)), expected)
+    assert len(touched) > 5 and max(touched) == 23
+
+
 def test_label_propagation(spark, routed_dir):
     expected = brute_force.propagated_labels(edges_in(routed_dir))
     assert_rows(detection.label_propagation(spark, routed_dir), expected.items())
@@ -93,6 +113,25 @@ def test_seeds_grow_into_their_clique(spark):
     assert_rows(grown, expected)
 
 
+def test_few_seeds_recover_cliques_of_any_size(spark):
+    cliques = [range(0, 12), range(100, 120), range(200, 300), range(300, 420), range(500, 640)]
+    edges = [(a, b, 1) for clique in cliques for a, b in combinations(clique, 2)]
+    edges += [(left[-1], right[0], 1) for left, right in pairwise(cliques)]
+    wanted = list(enumerate(zip(cliques, (1, 3, 10, 1), strict=False)))
+    seeds = [(group, vid) for group, (clique, count) in wanted for vid in clique[1 : 1 + count]]
+    groups = report_table(spark, seeds, "group_id bigint, vid bigint")
+    grown = expand_groups(edge_frame(spark, edges), groups).select("group_id", "vid")
+    assert_rows(grown, [(group, vid) for group, (clique, _) in wanted for vid in clique])
+
+
+def test_mass_goes_on_beyond_the_neighbours_of_the_seeds(spark):
+    edges = [(a, b, 1) for a, b in pairwise(range(7))]
+    edges += [(a, b, 1) for a, b in combinations(range(10, 20), 2)]
+    groups = report_table(spark, [(1, 0)], "group_id bigint, vid bigint")
+    grown = expand_groups(edge_frame(spark, edges), groups, tolerance=0.01)
+    assert_rows(grown.select("vid", "conductance"), [(vid, 0.0) for vid in range(7)])
+
+
 def test_group_expansion_keeps_members_and_never_worsens_conductance(spark, data_dir):
     ties = brute_force.positive_ties(edges_in(data_dir))
     m = sum(sum(around.values()) for around in ties.values())
