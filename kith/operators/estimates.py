@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kith.functions.measures import sum_or_zero
-from kith.operators.edges import arcs, endpoints, merge_parallel
+from kith.operators.edges import arcs, endpoints
 from kith.operators.graph import Graph
 from kith.operators.labels import community_totals, with_community, with_end_communities
-from kith.runtime.scratch import materialize
 
 
 def _distinct(values: Column | str, precision: int) -> Column:
@@ -67,21 +66,20 @@ def heavy_vertices(edges: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
-def sampled_modularity(edges: DataFrame, labels: DataFrame, draws: int = 90_000) -> DataFrame:
-    """Estimate plain modularity, looking up the communities of only about ``draws`` edges.
+def sampled_modularity(edges: DataFrame, labels: DataFrame, draws: int = 50_000) -> DataFrame:
+    """Estimate plain modularity, looking up the communities of at most about ``draws`` rows.
 
-    Community totals are exact. The weight inside communities is estimated from merged edges drawn
-    with a chance proportional to their weight (Horvitz and Thompson, 1952), so heavy edges are
-    always taken and add no variance. A hash makes the draw, so it is repeatable.
+    Community totals are exact. The weight inside communities is estimated from rows that the scan
+    draws with a chance proportional to their weight (Horvitz and Thompson, 1952), so heavy edges
+    are always taken and add no variance, and no other row is shuffled. A hash of the row makes the
+    draw repeatable. Equal rows are thus drawn together, and ``sampled_rows`` counts each of them.
     """
-    merged = materialize(merge_parallel(edges).drop("row_count"))
-    graph = Graph.from_edges(merged, labels.select("vid", "community"))
+    graph = Graph.from_edges(edges, labels.select("vid", "community"))
     graph.require_positive_weight()
 
-    takes_all = graph.arc_count <= 2 * draws
-    chance = F.least(F.abs("w") * (1.0 if takes_all else 2 * draws / graph.magnitude), F.lit(1.0))
-    uniform = F.shiftrightunsigned(F.xxhash64("src", "dst"), 11) / 2.0**53
-    sample = with_end_communities(merged.where(uniform < chance), graph.vertices)
+    chance = F.least(F.abs("w") * (2 * draws / graph.magnitude), F.lit(1.0))
+    uniform = F.shiftrightunsigned(F.xxhash64("src", "dst", "w"), 11) / 2.0**53
+    sample = with_end_communities(edges.where(uniform < chance), graph.vertices)
 
     inner = sum_or_zero(F.when(F.expr("src_community = dst_community"), F.col("w") / chance))
     by_chance = community_totals(graph.vertices).agg(F.sum(F.pow(F.col("s_tot") / graph.m, 2)))

@@ -1,12 +1,17 @@
-"""All pairs of vertices with similar neighbours, found exactly by prefix filtering.
+"""Pairs of vertices with similar neighbours, by prefix filtering and MinHash bands.
 
 Sort every neighbour list rarest first. Two lists that overlap enough must share an entry near the
 front of both (Xiao et al., 2008), so only those entries nominate candidates. Hubs sort to the back,
 where they still count towards the overlap but nominate nobody.
+
+A neighbour that is near the front of many lists would still nominate all pairs of that crowd. There
+two vertices must also agree in a band of the MinHash signatures of their whole lists. Every
+candidate is then counted exactly.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -16,18 +21,28 @@ from kith.operators.edges import arcs, neighbor_pairs
 from kith.operators.joins import lookup, lookup_ends
 from kith.runtime.scratch import materialize
 
+_HASHES_PER_BAND = 4
+_MOST_BANDS = 256
+
 
 def similar_pairs(
-    edges: DataFrame, min_jaccard: float = 0.4, min_neighbors: int = 10, chunk_size: int = 2048
+    edges: DataFrame,
+    min_jaccard: float = 0.4,
+    min_neighbors: int = 10,
+    chunk_size: int = 2048,
+    crowd: int = 32,
+    miss_chance: float = 0.01,
 ) -> DataFrame:
     """The pairs ``vid_a < vid_b`` whose ``common`` neighbours give at least ``min_jaccard``.
 
-    Both need ``min_neighbors``. ``chunk_size`` is how many ids one row or one join key should hold;
-    it spreads the work on hubs and never changes the result.
+    Both need ``min_neighbors``. All values are exact. A pair can be missed only if each neighbour
+    that nominates it nominates more than ``crowd`` vertices, and then with at most ``miss_chance``.
+    ``chunk_size`` is how many ids one row should hold; it spreads the work on hubs.
     """
     threshold = Fraction(str(min_jaccard))
     chunks = materialize(_neighbor_chunks(edges, min_neighbors, chunk_size))
-    overlaps = _count_common(_candidates(chunks, threshold, chunk_size), chunks, chunk_size)
+    candidates = _candidates(chunks, threshold, crowd, miss_chance)
+    overlaps = _count_common(candidates, chunks, chunk_size)
     common, small, large = F.col("common"), F.col("small_size"), F.col("large_size")
     return overlaps.where(_suffices(common, small, large, threshold)).select(
         F.least("small", "large").alias("vid_a"),
@@ -60,7 +75,9 @@ def _neighbor_chunks(edges: DataFrame, min_neighbors: int, chunk_size: int) -> D
     )
 
 
-def _candidates(chunks: DataFrame, threshold: Fraction, chunk_size: int) -> DataFrame:
+def _candidates(
+    chunks: DataFrame, threshold: Fraction, crowd: int, miss_chance: float
+) -> DataFrame:
     """Pairs ``small, large`` that share a neighbour early enough for the rest to suffice."""
     size = F.col("size")
     # A place in a chunk is never later than the place in the whole list, so this is an upper bound.
@@ -68,18 +85,25 @@ def _candidates(chunks: DataFrame, threshold: Fraction, chunk_size: int) -> Data
         "nbr", "vid", "size", (size - F.col("place")).alias("left")
     )
     left = F.col("left")
-    as_small = entries.where(_suffices(left, size, size, threshold))
-    as_large = entries.where(_suffices(left, size, left, threshold))
-
-    # The vertices that one neighbour nominates are dealt into blocks, which separate tasks compare.
-    blocks = as_small.groupBy("nbr").agg(F.ceil(F.count("*") / chunk_size).alias("blocks"))
-    small = lookup(as_small.toDF("nbr", "small", "small_size", "small_left"), blocks, "nbr")
-    large = lookup(as_large.toDF("nbr", "large", "large_size", "large_left"), blocks, "nbr")
-    small = small.withColumn("block", F.pmod(F.xxhash64("small"), "blocks"))
-    large = large.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    early = entries.where(_suffices(left, size, left, threshold))
+    crowds = early.groupBy("nbr").agg((F.count("*") > crowd).alias("crowded")).where("crowded")
+    early = materialize(lookup(early, crowds, "nbr", "left"))
+
+    in_crowds = early.where("crowded")
+    bands = _band_keys(chunks.join(in_crowds, "vid", "left_semi"), threshold, miss_chance)
+    banded = lookup(in_crowds, materialize(bands), "vid").withColumn("band", F.explode("bands"))
+    keyed = banded.drop("bands").unionByName(
+        early.where("crowded IS NULL").withColumn("band", F.lit(0))
+    )
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        named = rows.select("nbr", "band", "vid", "size", "left")
+        return named.toDF("nbr", "band", name, f"{name}_size", f"{name}_left")
+
+    small = side(keyed.where(_suffices(left, size, size, threshold)), "small")
     best_case = F.least("small_left", "large_left")
     return (
-        small.join(large, ["nbr", "block"])
+        small.join(side(keyed, "large"), ["nbr", "band"])
         .where("(small_size, small) < (large_size, large)")
         .where(_suffices(best_case, F.col("small_size"), F.col("large_size"), threshold))
         .select("small", "small_size", "large", "large_size")
@@ -87,6 +111,28 @@ def _candidates(chunks: DataFrame, threshold: Fraction, chunk_size: int) -> Data
     )
 
 
+def _band_keys(chunks: DataFrame, threshold: Fraction, miss_chance: float) -> DataFrame:
+    """``vid, bands``: as many keys as two lists at the threshold need to agree in one."""
+
+    def bands_needed(hashes: int) -> int:
+        agreement = min(float(threshold) ** hashes, 1 - miss_chance)
+        return math.ceil(math.log(miss_chance) / math.log1p(-agreement))
+
+    # A low threshold needs shorter bands, or there would be thousands.
+    lengths = range(_HASHES_PER_BAND, 0, -1)
+    hashes = next((n for n in lengths if bands_needed(n) <= _MOST_BANDS), 1)
+    every_band = F.explode(F.sequence(F.lit(1), F.lit(bands_needed(hashes))))
+    minima = [F.min(F.xxhash64("nbr", "number", F.lit(place))) for place in range(hashes)]
+    return (
+        chunks.withColumn("number", every_band)
+        .select("vid", "number", F.explode("nbrs").alias("nbr"))
+        .groupBy("vid", "number")
+        .agg(F.xxhash64(*minima).alias("band"))
+        .groupBy("vid")
+        .agg(F.collect_list("band").alias("bands"))
+    )
+
+
 def _count_common(candidates: DataFrame, chunks: DataFrame, chunk_size: int) -> DataFrame:
     """Intersect the whole neighbour lists of each candidate pair, chunk by chunk."""
     every_chunk = F.explode(F.sequence(F.lit(0), _chunk_count("large_size", chunk_size) - 1))

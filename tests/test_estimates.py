@@ -1,13 +1,19 @@
 """Sketches and samples against the exact figures, and the exact search for similar vertices."""
 
+import os
+import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from kith.errors import GraphWeightError
-from kith.operators import estimates
+from kith.operators import estimates, similarity
+from kith.operators.graph import Graph
+from kith.operators.modularity import score_labelling
 from kith.operators.similarity import similar_pairs
 from kith.queries import communities, graphs
 from kith.sources.tables import read_edges, read_labels
@@ -67,6 +73,20 @@ def test_a_smaller_sample_is_close_and_ignores_row_order(spark, larger_social_di
     assert_rows(reordered, [(estimate, drawn)])
 
 
+def test_a_large_table_is_sampled_by_row_in_the_scan(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = read_labels(spark, data_dir).drop("weight_in")
+    exact = score_labelling(Graph.from_edges(read_edges(spark, data_dir), labels)).first()
+    ((estimate, drawn),) = rows_of(communities.sampled_modularity(spark, data_dir))
+    assert 10_000 < drawn <= 100_000
+    assert estimate == pytest.approx(exact["q_full"], abs=0.02)
+
+
+def test_repeated_rows_are_each_counted_as_drawn(spark):
+    edges = edge_frame(spark, [(1, 2, 1)] * 7 + [(2, 3, 0)])
+    assert_rows(estimates.sampled_modularity(edges, label_frame(spark, {})), [(-0.5, 7)])
+
+
 def test_sampling_refuses_a_graph_without_weight(spark):
     with pytest.raises(GraphWeightError):
         estimates.sampled_modularity(edge_frame(spark, [(1, 2, 0)]), label_frame(spark, {}))
@@ -82,3 +102,23 @@ def test_similar_pairs_do_not_depend_on_how_lists_are_cut(spark, awkward_dir):
     ]
     found = similar_pairs(read_edges(spark, awkward_dir), 0.1, min_neighbors=2, chunk_size=4)
     assert_rows(found, expected)
+
+
+def test_fans_of_popular_vertices_are_not_all_paired(spark):
+    rng, stars = random.Random(0), range(-200, 0)
+    follows = [rng.sample(stars, 10) for _ in range(7800)]
+    follows += [list({*liked[:6], *rng.sample(stars, 4)}) for liked in follows[:200]]
+    edges = edge_frame(spark, [(fan, star, 1) for fan, own in enumerate(follows) for star in own])
+    chunks = similarity._neighbor_chunks(edges, 10, 2048)
+    assert similarity._candidates(chunks, Fraction(2, 5), 32, 0.01).count() < 150_000
+
+    matrix = np.array([np.isin(stars, own) & (len(own) == 10) for own in follows], np.float32)
+    expected = {
+        (a, int(b), int(common[b]), int(common[b]) / (20 - int(common[b])))
+        for a, own in enumerate(matrix)
+        for common in [matrix[:, own > 0].sum(axis=1)]
+        for b in np.flatnonzero(common >= 6)
+        if a < b
+    }
+    found = set(rows_of(similar_pairs(edges)))
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 150
