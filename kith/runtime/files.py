@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths below ``folder`` that match a glob pattern, sorted."""
     file_system, location = locate(spark, f"{folder}/{pattern}")

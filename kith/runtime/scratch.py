@@ -11,7 +11,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
@@ -44,7 +44,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder on shared storage for output that is meant to stay."""
+    """Name an unused folder on shared storage, for output whose caller has named none.
+
+    It lasts as long as the shared folder: on a local session without one, until the process ends.
+    """
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -69,15 +72,18 @@ def _make_scratch_root(spark: SparkSession, shared: str) -> str:
     return root
 
 
-def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Write a Parquet table and return it as read back.
+def materialize(
+    frame: DataFrame, path: str | None = None, options: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Write a Parquet table, with any ``options`` of the writer, and return it as read back.
 
     The table goes to ``path``, which must not exist, or else to scratch space. Reading it back
     cuts the lineage and gives Spark the true size to choose join strategies by.
     """
     spark = frame.sparkSession
     target = path or temporary_folder(spark)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target)
+    writer = frame.write.options(**options or {})
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target)
     table = spark.read.schema(frame.schema).parquet(target)
     return table if path else _remember(table, target)
 
@@ -122,6 +128,15 @@ def scratch_scope() -> Iterator[None]:
         discard(*made)
 
 
+def materialize_result(job: Callable[[], DataFrame]) -> DataFrame:
+    """Save what a job returns in scratch space, and free the scratch tables that it rested on."""
+    with scratch_scope():
+        result = job()
+        path = temporary_folder(result.sparkSession)
+        saved = materialize(result, path)
+    return _remember(saved, path)
+
+
 def observed(frame: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
     """Have the first action on a frame also compute some totals of it."""
     observation = Observation()

@@ -2,19 +2,24 @@
 
 A batch is written as a new folder and counts from the moment Spark marks it ``_SUCCESS``. So an
 update costs what the batch does, readers never see half of one, and a retried batch is skipped. Now
-and then a table is rewritten as a snapshot, after which reads ignore all older folders. There must
-be one writer at a time.
+and then the batches are folded into one folder, and only when they have grown to a fair part of the
+table is it rewritten as a snapshot. There must be one writer at a time.
+
+Folders are sorted by key and written in small pages, so looking up a few keys reads a few pages.
 """
 
 from __future__ import annotations
 
+import operator
 import re
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +27,14 @@ from kith.operators.joins import lookup
 from kith.runtime import files
 from kith.runtime.scratch import materialize
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_CHANGES, _FOLDED, _SNAPSHOT = "changes", "folded", "snapshot"
+_CHANGED_SHARE_FOR_SNAPSHOT = 0.25
+_PAGE_ROWS = 1000
+_BYTES_PER_LOOKUP = 128 * 2**10
+_MOST_KEYS_IN_A_FILTER = 2000
+
+# A dictionary would have to be read in full for any page of its column.
+_PARQUET_OPTIONS = {"parquet.page.row.count.limit": _PAGE_ROWS, "parquet.enable.dictionary": False}
 
 
 class _Version(NamedTuple):
@@ -65,37 +77,65 @@ class KeyedTable(ABC):
         return self._read(None)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The present rows that agree with a row of ``wanted``, which has only key columns."""
+        """The present rows that agree with a row of ``wanted``, which has the first few keys."""
         return self._read(wanted.distinct())
 
     def superseded(self) -> list[str]:
-        """The folders that a snapshot has replaced, for the table's owner to archive or remove."""
+        """The folders that later ones have replaced, for the table's owner to archive or remove."""
         current = self._current()
         return [version.path for version in self._versions if version not in current]
 
+    @abstractmethod
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        """One change per key with the effect of all ``changes``, and their ``_deleted`` mark."""
+
     @abstractmethod
     def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         """The rows after some ``changes``, which also have ``_version`` and ``_deleted``."""
 
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        marks = "" if versions[0].kind == _SNAPSHOT else ", _version int, _deleted boolean"
+        return self._spark.read.schema(self._schema + marks).parquet(*[v.path for v in versions])
+
+    def _bytes(self, versions: Sequence[_Version]) -> int:
+        return sum(files.size(self._spark, version.path) for version in versions)
+
+    def _page_filter(self, wanted: DataFrame) -> Column:
+        """A test of the first key that Parquet can skip pages by, if the wanted ones are few."""
+        most = min(self._bytes(self._current()) // _BYTES_PER_LOOKUP, _MOST_KEYS_IN_A_FILTER)
+        first = F.col(self._keys[0])
+        found = wanted.select(first).distinct().take(most + 1) if most else []
+        if not 0 < len(found) <= most:
+            return F.lit(True)
+        # Parquet judges a long IN list by its range alone, so this is a balanced tree of ORs.
+        tests = [first == value for (value,) in found]
+        while len(tests) > 1:
+            tests = [reduce(operator.or_, pair) for pair in batched(tests, 2)]
+        return tests[0]
+
     def _read(self, wanted: DataFrame | None) -> DataFrame:
-        def scan(versions: Sequence[_Version], schema: str) -> DataFrame:
-            rows = self._spark.read.schema(schema).parquet(*[version.path for version in versions])
+        pages = F.lit(True) if wanted is None else self._page_filter(wanted)
+
+        def scan(versions: Sequence[_Version]) -> DataFrame:
+            rows = self._scan(versions).where(pages)
             return rows if wanted is None else lookup(rows, wanted, wanted.columns, "left_semi")
 
         current = self._current()
         if not current:
             no_rows = self._spark.range(0).select(F.lit(None).cast(f"struct<{self._schema}>"))
             return no_rows.toDF("row").select("row.*").where("false")
-        snapshot = scan(current[:1], self._schema)
+        snapshot = scan(current[:1])
         if len(current) == 1:
             return snapshot
-        changes = scan(current[1:], f"{self._schema}, _version int, _deleted boolean")
-        return self._merge(snapshot, changes).select(*self._columns)
+        return self._merge(snapshot, scan(current[1:])).select(*self._columns)
 
     def _current(self) -> list[_Version]:
-        """The latest snapshot and the batches after it."""
-        snapshots = [n for n, version in enumerate(self._versions) if version.kind == _SNAPSHOT]
-        return self._versions[snapshots[-1] :] if snapshots else []
+        """The latest snapshot, and after it the latest folded changes and the batches since."""
+        current: list[_Version] = []
+        for version in self._versions:
+            replaced_from = {_SNAPSHOT: 0, _FOLDED: 1}.get(version.kind, len(current))
+            current[replaced_from:] = [version]
+        return current
 
     def _apply(self, batch: str, rows: DataFrame, deleted: str = "false") -> None:
         if not re.fullmatch(r"[\w-]+", batch):
@@ -108,12 +148,18 @@ class KeyedTable(ABC):
         number = self._versions[-1].number + 1
         marks = [f"{number} AS _version", f"({deleted}) AS _deleted"]
         self._write(number, _CHANGES, batch, rows.selectExpr(*self._columns, *marks))
-        if len(self._current()) > self._batches_per_snapshot:
+        snapshot, *changes = self._current()
+        if len(changes) < self._batches_per_snapshot:
+            return
+        if self._bytes(changes) >= _CHANGED_SHARE_FOR_SNAPSHOT * self._bytes([snapshot]):
             self._write(number + 1, _SNAPSHOT, batch, self.read())
+        else:
+            folded = self._fold(self._scan(changes)).withColumn("_version", F.lit(number + 1))
+            self._write(number + 1, _FOLDED, batch, folded)
 
     def _write(self, number: int, kind: str, batch: str, rows: DataFrame) -> None:
         path = f"{self._path}/{number:09d}.{kind}.{batch}.{uuid.uuid4().hex}"
-        materialize(rows, path)
+        materialize(rows.orderBy(*self._keys), path, _PARQUET_OPTIONS)
         self._versions.append(_Version(number, kind, batch, path))
 
 
@@ -124,11 +170,13 @@ class UpsertTable(KeyedTable):
         """Insert or replace ``rows``, one per key; delete those for which ``deleted`` holds."""
         self._apply(batch, rows, deleted)
 
-    def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    def _fold(self, changes: DataFrame) -> DataFrame:
         newest = F.max(F.struct("_version", "_deleted", *self._values)).alias("newest")
-        changed = changes.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
-        untouched = snapshot.join(changes, self._keys, "left_anti")
-        return untouched.unionByName(changed.where("NOT _deleted").select(*self._columns))
+        return changes.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
+
+    def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        changed = self._fold(changes).where("NOT _deleted").select(*self._columns)
+        return snapshot.join(changes, self._keys, "left_anti").unionByName(changed)
 
 
 class SumTable(KeyedTable):
@@ -138,6 +186,9 @@ class SumTable(KeyedTable):
         """Add ``increments``, of which a key may have any number."""
         self._apply(batch, self._summed(increments))
 
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        return self._summed(changes).withColumn("_deleted", F.lit(False))
+
     def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         return self._summed(snapshot.unionByName(changes.select(*self._columns)))
 

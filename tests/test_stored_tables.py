@@ -3,7 +3,9 @@
 import pytest
 
 from kith.queries.updates import EDGE_CHANGES_MERGE_SQL
+from kith.runtime import files
 from kith.runtime.session import report_table
+from kith.runtime.settings import overridden
 from kith.sources.edge_store import EdgeStore
 from kith.sources.keyed_table import SumTable, UpsertTable
 from kith.sources.membership_store import MembershipStore
@@ -41,6 +43,41 @@ def test_sums_take_each_batch_once(spark, tmp_path):
     assert_rows(table.read(), [(1, 12), (2, -4)])
 
 
+def test_looking_up_a_few_keys_reads_no_more_of_a_tenfold_table(spark, tmp_path):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(of_system.getBytesRead() for of_system in statistics)
+
+    costs = []
+    for size in (200_000, 2_000_000):
+        table = SumTable(spark, str(tmp_path / str(size)), SCHEMA, ["vid"])
+        table.add("load", spark.range(size).selectExpr("xxhash64(id) AS vid", "id AS amount"))
+        wanted = spark.range(5).selectExpr("xxhash64(id) AS vid")
+        # Hadoop does not count the bytes of vectored reads.
+        with overridden(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+            before = bytes_read()
+            assert_rows(table.rows_for(wanted).select("amount"), [(n,) for n in range(5)])
+        costs.append(bytes_read() - before)
+    assert costs[1] < 1.5 * costs[0]
+    assert 0 < costs[1] < files.size(spark, str(tmp_path / "2000000")) / 25
+
+
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("id AS vid", "id AS amount")
+    sums, latest = (
+        kind(spark, str(tmp_path / kind.__name__), SCHEMA, ["vid"], batches_per_snapshot=2)
+        for kind in (SumTable, UpsertTable)
+    )
+    for batch, changes in enumerate([[(1, 10), (2, None)], [(1, 20)], [(3, 30)]], start=1):
+        for name, update in (("load", rows), (f"batch-{batch}", amounts(spark, *changes))):
+            sums.add(name, update)
+            latest.upsert(name, update, deleted="amount IS NULL")
+    wanted = rows.where("vid < 4").select("vid")
+    assert_rows(sums.rows_for(wanted), [(0, 0), (1, 31), (2, 2), (3, 33)])
+    assert_rows(latest.rows_for(wanted), [(0, 0), (1, 20), (3, 30)])
+    assert len(list(tmp_path.glob("*/*.snapshot.*"))) == 2
+
+
 def test_a_half_written_batch_is_invisible_and_can_be_retried(spark, tmp_path):
     def reopened():
         return SumTable(spark, str(tmp_path), SCHEMA, ["vid"])

@@ -31,8 +31,8 @@ def crash_after_write(monkeypatch):
     def arm(fatal_write):
         write, writes = keyed_table.materialize, count(1)
 
-        def write_then_crash(rows, path):
-            write(rows, path)
+        def write_then_crash(*arguments):
+            write(*arguments)
             if next(writes) == fatal_write:
                 raise OSError("a crash made up for the test")
 
