@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import astuple, dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from kith.plans.stopping import StopRule
 from kith.runtime import files
 from kith.runtime.session import report_table
 from kith.sources import level_text
-from kith.sources.edge_lists import EdgeListFormat, load_edges, read_lines
+from kith.sources.edge_lists import EdgeListFormat, loaded_edges, read_lines
 from kith.sources.level_store import Level
 
 # Suits graphs with millions of vertices. Much smaller ones stall at once and get a single level.
@@ -85,11 +86,13 @@ def detect_from_text(
     level_text.require_no_levels(spark, output_folder)
     lines = read_lines(spark, input_path, form.line_break)
     quarantine = f"{output_folder}/quarantine/run={uuid.uuid4().hex}"
-    edges = load_edges(lines, quarantine, replace(form, divider=divider), strict)
     stop = replace(settings.stop, min_advance=min_advance, advance=advance)
+    with loaded_edges(lines, quarantine, replace(form, divider=divider), strict) as edges:
+        run = detect_levels(edges, settings=replace(settings, stop=stop))
+        lowest = next(run)
 
     levels: list[Level] = []
-    for level in detect_levels(edges, settings=replace(settings, stop=stop)):
+    for level in chain([lowest], run):
         levels.append(level)
         level_text.write_vertex_lines(level.vertices, output_folder, level.number)
         level_text.write_edge_lines(level.edges, output_folder, level.number)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from kith.errors import InvalidLineError
 from kith.functions.text import parse_integer, trimmed
 from kith.operators.joins import lookup
-from kith.runtime.scratch import materialize
+from kith.runtime.scratch import discard, materialize
 
 _MESSAGE_START = "invalid input line: "
 
@@ -104,20 +105,31 @@ def quarantine_rejects(parsed: DataFrame, folder: str, strict: bool = False) ->
     )
 
 
-def load_edges(
+@contextmanager
+def loaded_edges(
     lines: DataFrame,
     quarantine: str,
     form: EdgeListFormat = EdgeListFormat(),
     strict: bool = False,
-) -> DataFrame:
-    """Parse ``line_id, file_name, line`` once; return the edges and quarantine the other lines."""
-    parsed = materialize(parse_lines(lines, form))
-    quarantine_rejects(parsed, quarantine, strict)
-    return accepted(parsed)
+    with_line_ids: bool = False,
+) -> Iterator[DataFrame]:
+    """Parse ``line_id, file_name, line`` once and quarantine the lines that are not edges.
+
+    The edges can be read inside the ``with`` block, after which their scratch copy is freed.
+    """
+    of_rejects = ["file_name"] if with_line_ids else ["file_name", "line_id"]
+    blanked = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in of_rejects}
+    parsed = materialize(parse_lines(lines, form).withColumns(blanked))
+    try:
+        quarantine_rejects(parsed, quarantine, strict)
+        yield accepted(parsed).drop(*of_rejects)
+    finally:
+        discard(parsed)
 
 
 def import_edges(
     lines: DataFrame, folder: str, form: EdgeListFormat = EdgeListFormat(), strict: bool = False
 ) -> DataFrame:
     """Save lines as the tables ``edges`` and ``quarantine`` in ``folder``; return the edges."""
-    return materialize(load_edges(lines, f"{folder}/quarantine", form, strict), f"{folder}/edges")
+    with loaded_edges(lines, f"{folder}/quarantine", form, strict, with_line_ids=True) as edges:
+        return materialize(edges, f"{folder}/edges")
