@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import sys
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from kith.errors import InputError
 from kith.plans.detection import DetectionSettings, detect_communities
@@ -77,7 +79,12 @@ def _ingest(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    result = catalog()[options.name](start_session(options.master), options.data_dir)
+    query = catalog()[options.name]
+    if options.folder:
+        if "folder" not in inspect.signature(query).parameters:
+            raise InputError(f"{options.name} saves nothing, so it takes no --folder")
+        query = partial(query, folder=options.folder)
+    result = query(start_session(options.master), options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -137,6 +144,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=catalog(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write all rows here as Parquet instead of showing a few")
+    query.add_argument("--folder", help="keep here what the query saves: tables, models, state")
     return parser
 
 

@@ -1,8 +1,9 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)``.
 
-The README lists the tables. A query that saves something does so in a new folder, named after it,
-under ``spark.checkpoint.dir``. Where plain SQL can state a result, the DuckDB text stands beside
-the query as a second definition that the tests compare it with.
+The README lists the tables. A query that saves something takes the ``folder`` to save it in, and a
+stream that is given the same folder again goes on where it stopped. The default is a new folder,
+named after the query, under ``spark.checkpoint.dir``. Where plain SQL can state a result, the
+DuckDB text stands beside the query as a second definition that the tests compare it with.
 """
 
 from __future__ import annotations

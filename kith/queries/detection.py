@@ -14,7 +14,9 @@ from kith.plans import convergence, separate_runs, variants
 from kith.plans.detection import DetectionSettings, Hierarchy, detect_communities, detect_levels
 from kith.plans.expansion import expand_groups
 from kith.plans.local_moving import optimize_level
+from kith.plans.overlap import detect_overlapping
 from kith.plans.propagation import propagate_labels
+from kith.plans.shards import assign_shards, write_shards
 from kith.runtime.scratch import materialize, new_folder
 from kith.sources import level_text
 from kith.sources.level_store import Level
@@ -48,10 +50,13 @@ def warm_start_moving(spark: SparkSession, data_dir: str) -> DataFrame:
     return improved.select("vid", "start_community", "community", "s_tot")
 
 
-def incremental_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_communities(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Refresh the supplied labelling after ``edge_changes``, and publish the changed labels."""
     labels = read_labels(spark, data_dir)
-    store = MembershipStore(spark, new_folder(spark, "incremental_communities"))
+    folder = folder or new_folder(spark, "incremental_communities")
+    store = MembershipStore(spark, folder)
     store.publish("start", filled(labels))
     feed = read_table(spark, data_dir, "edge_changes")
     refreshed = variants.refresh_after_changes(read_edges(spark, data_dir), feed, labels)
@@ -75,11 +80,11 @@ def subcommunities(spark: SparkSession, data_dir: str) -> DataFrame:
     return separate_runs.find_subcommunities(edges, labels)
 
 
-def weekly_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_communities(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The communities of each week's new edges, saved with one partition per week."""
     adds = additions(read_table(spark, data_dir, "edge_changes"))
     memberships = separate_runs.communities_by_week(adds)
-    folder = new_folder(spark, "weekly_communities")
+    folder = folder or new_folder(spark, "weekly_communities")
     separate_runs.weekly_writer(memberships).parquet(folder)
     return spark.read.schema(memberships.schema).parquet(folder).select(*memberships.columns)
 
@@ -94,9 +99,9 @@ def group_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_groups(read_edges(spark, data_dir), read_table(spark, data_dir, "group_members"))
 
 
-def community_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_levels(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run all levels, save their vertices and edges as tables, and return the vertex records."""
-    folder = new_folder(spark, "community_levels")
+    folder = folder or new_folder(spark, "community_levels")
     return detect_communities(read_edges(spark, data_dir), folder).vertices()
 
 
@@ -106,9 +111,9 @@ def eager_community_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_communities(read_edges(spark, data_dir), settings=settings).vertices()
 
 
-def level_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_stats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run all levels, write the text reports after each, and return the figures of every level."""
-    folder = new_folder(spark, "level_stats")
+    folder = folder or new_folder(spark, "level_stats")
     levels: list[Level] = []
     for level in detect_levels(read_edges(spark, data_dir)):
         levels.append(level)
@@ -116,9 +121,9 @@ def level_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return Hierarchy(levels).stats().drop("edges")
 
 
-def level_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_edges(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run all levels, write the graph of each as text, and return the lines written."""
-    folder = new_folder(spark, "level_edges")
+    folder = folder or new_folder(spark, "level_edges")
     return stack_levels(
         [
             level_text.write_edge_lines(level.edges, folder, level.number)
@@ -127,16 +132,19 @@ def level_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flatten_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_levels(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run all levels and save each vertex's community at every level, the last and the best."""
     memberships = detect_communities(read_edges(spark, data_dir)).memberships()
-    return materialize(memberships, new_folder(spark, "flatten_levels"))
+    folder = folder or new_folder(spark, "flatten_levels")
+    return materialize(memberships, folder)
 
 
-def community_detection_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_detection_resume(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Detect in two sittings: stop once level 0 is saved, then go on from the folder alone."""
-    folder = new_folder(spark, "community_detection_resume")
-    next(detect_levels(read_edges(spark, data_dir), folder))
+    folder = folder or new_folder(spark, "community_detection_resume")
+    next(detect_levels(read_edges(spark, data_dir), folder, resume=True))
     finished = detect_communities(read_edges(spark, data_dir), folder, resume=True)
     return stack_levels(
         [
@@ -156,25 +164,37 @@ def refined_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.detect_refined(read_edges(spark, data_dir))
 
 
-def named_community_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlapping_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities that may overlap, where a vertex has separate circles of neighbours."""
+    return detect_overlapping(read_edges(spark, data_dir))
+
+
+def balanced_shards(
+    spark: SparkSession, data_dir: str, shards: int = 32, folder: str | None = None
+) -> DataFrame:
+    """Split the graph into even shards that keep communities together, and save each apart."""
+    hierarchy = detect_communities(read_edges(spark, data_dir))
+    folder = folder or new_folder(spark, "balanced_shards")
+    return write_shards(hierarchy.levels[0].edges, assign_shards(hierarchy, shards), folder)
+
+
+def named_community_detection(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The communities of ``named_edges`` by handle; rows without two handles are quarantined."""
     usable, unusable = clean_text_keys(read_table(spark, data_dir, "named_edges"))
-    unusable.write.parquet(f"{new_folder(spark, 'named_community_detection')}/quarantine")
+    folder = folder or new_folder(spark, "named_community_detection")
+    unusable.write.parquet(f"{folder}/quarantine")
     return variants.detect_by_key(materialize(merge_keyed(usable)))
 
 
 def supplier_part_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities of suppliers and parts, linked once by each order line of ``lineitem``."""
     lines = read_table(spark, data_dir, "lineitem").select("l_suppkey", "l_partkey").dropna()
-    # The number of the kind leads the key, so all suppliers sort before all parts.
-    edges = lines.selectExpr(
-        "struct(0 AS kind, bigint(l_suppkey) AS key) AS src_key",
-        "struct(1 AS kind, bigint(l_partkey) AS key) AS dst_key",
-    )
     kinds = F.lit(list(_TRADE_KINDS))
-    return variants.detect_by_key(edges).select(
-        kinds[F.col("vertex_key.kind")].alias("kind"),
+    return variants.detect_two_sided(lines.toDF("src", "dst")).select(
+        kinds[F.col("vertex_key.side")].alias("kind"),
         F.col("vertex_key.key").alias("member_key"),
-        kinds[F.col("community_key.kind")].alias("community_kind"),
+        kinds[F.col("community_key.side")].alias("community_kind"),
         F.col("community_key.key").alias("community_key"),
     )

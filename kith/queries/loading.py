@@ -14,10 +14,13 @@ from kith.sources.tables import read_table
 COMMON_DIVIDERS = r"[,;\t ]+"
 
 
-def edge_list_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def edge_list_rejects(
+    spark: SparkSession, data_dir: str, strict: bool = False, folder: str | None = None
+) -> DataFrame:
     """Quarantine and list each line that is not an edge; with ``strict``, fail on the first."""
     parsed = parse_lines(read_table(spark, data_dir, "edge_lines"))
-    return quarantine_rejects(parsed, new_folder(spark, "edge_list_rejects"), strict)
+    folder = folder or new_folder(spark, "edge_list_rejects")
+    return quarantine_rejects(parsed, folder, strict)
 
 
 EDGE_LIST_REJECTS_SQL = f"""
@@ -52,11 +55,12 @@ SELECT vid, vid AS community, sum(w)::BIGINT AS s_tot, 0::BIGINT AS weight_in,
 FROM (SELECT unnest([src, dst]) AS vid, w FROM parsed WHERE reason IS NULL) GROUP BY vid"""
 
 
-def external_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def external_ids(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Give the handles of ``named_edges`` bigint ids, and save the dictionary that maps back."""
     usable, _ = vertex_ids.clean_text_keys(read_table(spark, data_dir, "named_edges"))
     edges = materialize(vertex_ids.merge_keyed(usable))
-    dictionary = vertex_ids.id_dictionary(edges, path=new_folder(spark, "external_ids"))
+    folder = folder or new_folder(spark, "external_ids")
+    dictionary = vertex_ids.id_dictionary(edges, path=folder)
     return vertex_ids.with_ids(edges, dictionary).select("src_key", "dst_key", "src", "dst", "w")
 
 

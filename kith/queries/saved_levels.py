@@ -37,10 +37,12 @@ climbs AS (
     FROM climbs c JOIN records r ON r.level = c.level + 1 AND r.vid = c.community)"""
 
 
-def export_vertices_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_vertices_text(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the vertices of the labelled graph to a text folder ``vertices.0``."""
     records = with_totals(read_labelled_graph(spark, data_dir).vertices)
-    folder = new_folder(spark, "export_vertices_text")
+    folder = folder or new_folder(spark, "export_vertices_text")
     return level_text.write_vertex_lines(records, folder, 0).select("vid", "line")
 
 
@@ -51,10 +53,11 @@ SELECT vid, printf('(%d,{{community:%d,SigmaTotal:%d,internalWeight:%d,nodeWeigh
 FROM vertices"""
 
 
-def export_edges_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_edges_text(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the merged edges to a text folder ``edges.0``."""
     merged = merge_parallel(read_edges(spark, data_dir))
-    return level_text.write_edge_lines(merged, new_folder(spark, "export_edges_text"), 0).drop("w")
+    folder = folder or new_folder(spark, "export_edges_text")
+    return level_text.write_edge_lines(merged, folder, 0).drop("w")
 
 
 EXPORT_EDGES_TEXT_SQL = f"""

@@ -19,9 +19,10 @@ labelled_adds AS (
     FROM adds LEFT JOIN vertex_states s ON s.vid = src LEFT JOIN vertex_states d ON d.vid = dst)"""
 
 
-def edge_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_changes_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store ``graph_edges``, merge ``edge_changes`` into it and return the stored edges."""
-    store = EdgeStore(spark, new_folder(spark, "edge_changes_merge"))
+    folder = folder or new_folder(spark, "edge_changes_merge")
+    store = EdgeStore(spark, folder)
     store.load(read_edges(spark, data_dir))
     store.apply("changes", read_table(spark, data_dir, "edge_changes"))
     return store.edges().drop("live_since")
@@ -37,9 +38,10 @@ FROM (SELECT src, dst, w, changed_at FROM live_adds
 GROUP BY src, dst"""
 
 
-def membership_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def membership_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the supplied labelling over ``past_labels`` and say what happened to each vertex."""
-    store = MembershipStore(spark, new_folder(spark, "membership_upsert"))
+    folder = folder or new_folder(spark, "membership_upsert")
+    store = MembershipStore(spark, folder)
     store.publish("past", read_table(spark, data_dir, "past_labels"))
     return store.publish("present", filled(read_labels(spark, data_dir)))
 
@@ -52,9 +54,10 @@ SELECT vid, coalesce(l.community, p.community) AS community, p.community AS prev
 FROM labels l FULL JOIN past_labels p USING (vid)"""
 
 
-def stream_live_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_edges(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The edges that are alive after streaming ``edge_changes`` into an empty graph."""
-    job = LiveEdges(spark, new_folder(spark, "stream_live_edges"))
+    folder = folder or new_folder(spark, "stream_live_edges")
+    job = LiveEdges(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "edge_changes")).drop("last_changed_at")
 
 
@@ -63,9 +66,12 @@ WITH {CHANGES}
 SELECT src, dst, sum(w)::BIGINT AS w, min(changed_at) AS live_since FROM live_adds GROUP BY ALL"""
 
 
-def stream_weighted_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weighted_degree(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The weighted degree that the stream ``edge_changes`` adds to each vertex."""
-    job = WeightedDegrees(spark, new_folder(spark, "stream_weighted_degree"))
+    folder = folder or new_folder(spark, "stream_weighted_degree")
+    job = WeightedDegrees(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "edge_changes"))
 
 
@@ -75,9 +81,11 @@ SELECT vid, sum(w)::BIGINT AS degree, min(changed_at) AS first_seen, max(changed
 FROM (SELECT unnest([src, dst]) AS vid, w, changed_at FROM adds) GROUP BY vid"""
 
 
-def stream_community_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_community_traffic(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The hourly weight that the stream ``edge_changes`` adds within and between communities."""
-    folder = new_folder(spark, "stream_community_traffic")
+    folder = folder or new_folder(spark, "stream_community_traffic")
     job = CommunityTraffic(spark, folder, read_labels(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "edge_changes"))
 
@@ -89,9 +97,9 @@ SELECT date_trunc('hour', changed_at) AS window_start, least(a, b) AS low_commun
 FROM labelled_adds GROUP BY ALL"""
 
 
-def stream_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_modularity(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """How well the supplied labelling fits each day's adds of the stream ``edge_changes``."""
-    folder = new_folder(spark, "stream_modularity")
+    folder = folder or new_folder(spark, "stream_modularity")
     job = DailyModularity(spark, folder, read_labels(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "edge_changes"))
 
@@ -108,9 +116,11 @@ SELECT day, sum(s)::BIGINT AS graph_weight, (sum(inner_twice) // 2)::BIGINT AS i
 FROM sums GROUP BY day"""
 
 
-def stream_newcomer_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_newcomer_assignment(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Place the unlabelled vertices of the stream ``edge_changes`` into existing communities."""
-    folder = new_folder(spark, "stream_newcomer_assignment")
+    folder = folder or new_folder(spark, "stream_newcomer_assignment")
     job = NewcomerAssignment(spark, folder, read_labels(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "edge_changes"))
 

@@ -1,10 +1,17 @@
 """The commands, run inside the session of the tests."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from kith.cli import main
 from kith.queries import catalog
-from tests.helpers import assert_rows, text_lines, write_edge_list
+from kith.queries.updates import STREAM_WEIGHTED_DEGREE_SQL
+from tests.helpers import assert_matches_sql, assert_rows, text_lines, write_edge_list
 
 TWO_TRIANGLES = [(1, 2, 1), (2, 3, 1), (1, 3, 1), (11, 12, 1), (12, 13, 1), (11, 13, 1)]
 
@@ -46,3 +53,28 @@ def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
     assert main(["query", "graph_summary", awkward_dir, "--output", f"{tmp_path}/summary"]) == 0
     assert spark.read.parquet(f"{tmp_path}/summary").count() == 1
+    assert main(["query", "graph_summary", awkward_dir, "--folder", str(tmp_path)]) == 1
+
+
+def test_a_ready_made_stream_goes_on_from_the_folder_of_an_ended_process(
+    spark, awkward_dir, tmp_path
+):
+    feed = pq.read_table(f"{awkward_dir}/edge_changes.parquet")
+    inbox = tmp_path / "edge_changes.parquet"
+    inbox.mkdir()
+    query = ["query", "stream_weighted_degree", str(tmp_path), "--folder", f"{tmp_path}/job"]
+
+    pq.write_table(feed[:200], inbox / "first.parquet")
+    subprocess.run(
+        [sys.executable, "-m", "kith", "--master", "local[2]", *query],
+        cwd=Path(__file__).parents[1],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": "-c spark.sql.shuffle.partitions=2 pyspark-shell"},
+        check=True,
+        timeout=300,
+    )
+    # The first file is emptied, so its rows can only come from the folder.
+    pq.write_table(feed[:0], inbox / "first.parquet")
+    pq.write_table(feed[200:], inbox / "second.parquet")
+    assert main([*query, "--output", f"{tmp_path}/degrees"]) == 0
+    degrees = spark.read.parquet(f"{tmp_path}/degrees")
+    assert_matches_sql(degrees, STREAM_WEIGHTED_DEGREE_SQL, awkward_dir)

@@ -11,6 +11,7 @@ from kith.queries import catalog
 from tests.helpers import edge_frame
 
 NEED_WEIGHT = {
+    "balanced_shards",
     "best_community",
     "community_detection_resume",
     "community_levels",
