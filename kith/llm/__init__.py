@@ -1,6 +1,6 @@
 """Preparing text corpora for training language models: filter, deduplicate, mix, pack and shard.
 
-The operators share three conventions. A null text is an empty text. Columns that an operator does
-not read pass through it, and one that has the name of a result column is replaced. Scratch tables
-lie under ``spark.checkpoint.dir``, so a job survives the loss of any executor.
+The operators share three conventions. A null text is an empty text. Extra columns never get in the
+way: an operator that returns its input rows passes them through, and replaces those that have the
+name of a result. Scratch tables lie under ``spark.checkpoint.dir``, so jobs survive lost executors.
 """

@@ -46,18 +46,21 @@ def with_running_total(
     return started.select(*rows.columns, (F.col("_start") + inside).alias(name))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
-    """``doc_id, label, text`` of at most ``per_class`` documents with label 0, and with label 1.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, rows: int, per_class: bool = False
+) -> DataFrame:
+    """``doc_id, label, text`` of at most ``rows`` documents, in all or of label 0 and of label 1.
 
     Labels are drawn by a hash of the id. Other label values and null ids are ignored; of several
     labels for one id the largest drawn counts, and of several texts the last in sort order.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
-    zeros, ones = (
-        known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(per_class)
-        for value in (0, 1)
-    )
-    drawn = docs.select("doc_id", "text").join(F.broadcast(zeros.union(ones)), "doc_id")
-    return drawn.groupBy("doc_id").agg(
+
+    def draw(*values: int) -> DataFrame:
+        return known.where(F.col("label").isin(*values)).orderBy(F.xxhash64("doc_id")).limit(rows)
+
+    drawn = draw(0).union(draw(1)) if per_class else draw(0, 1)
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return texts.groupBy("doc_id").agg(
         F.max("label").alias("label"), F.coalesce(F.max("text"), F.lit("")).alias("text")
     )

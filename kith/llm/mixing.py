@@ -12,7 +12,7 @@ is sorted in one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,26 +22,29 @@ from kith.llm.frames import disclose, enclose, with_running_total
 from kith.operators.joins import lookup
 from kith.runtime.scratch import materialize, materialize_measured
 
+_CHARACTERS = "length(text)"
 _RESULTS = ("target_weight", "block", "release", "deadline", "slot", "position", "in_mix")
 
 
 @dataclass(frozen=True)
 class MixSettings:
-    """Blocks have ``block_chars`` characters, and weights are rounded to ``1 / resolution``.
+    """A row has the ``size`` that this SQL expression gives it, and a block holds ``block_size``.
 
-    Sources that would be rounded to nothing are pooled and scheduled as one. Nothing is repeated,
-    so the mix ends where sources with more than ``slack`` of the weight have run out; the slack
-    keeps one tiny source from ending it early, and 0 keeps the bound on deviation for all.
+    Weights are rounded to ``1 / resolution``, and sources below that are pooled and scheduled as
+    one. Nothing is repeated, so the mix ends where sources with more than ``slack`` of the weight
+    have run out. The slack keeps one tiny source from ending it early; with 0 the bound on
+    deviation holds for every source to the end.
     """
 
-    block_chars: int = 4096
+    block_size: int = 4096
     resolution: int = 1000
     slack: float = 0.01
+    size: str = _CHARACTERS
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
+def tempered_weights(docs: DataFrame, exponent: float = 0.7, size: str = _CHARACTERS) -> DataFrame:
     """``source, weight`` as a power of each source's size: 1 keeps the shares, 0 evens them out."""
-    return docs.groupBy("source").agg(F.pow(F.sum(_size()), exponent).alias("weight"))
+    return docs.groupBy("source").agg(F.pow(F.sum(_size(size)), exponent).alias("weight"))
 
 
 def mix_sources(
@@ -54,10 +57,10 @@ def mix_sources(
     sort by, and ``in_mix``: whether the slot lies before the end of the mix.
 
     Within a source, documents follow a hash of their id. A null source is a source like any other,
-    a null or empty text takes one character, and repeated rows are scheduled one after the other.
+    a null or empty text has size 1, and repeated rows are scheduled one after the other.
     Rows of a source without a positive weight have nulls and are not in the mix.
     """
-    rows = enclose(docs, source=F.col("source"), size=_size())
+    rows = enclose(docs, source=F.col("source"), size=_size(settings.size))
     sources = _sources_in_lanes(rows, weights, settings.resolution)
     lanes = materialize(_period(sources, settings))
     end = _end_of_mix(lanes, settings.slack)
@@ -65,7 +68,7 @@ def mix_sources(
     keyed = rows.select("row", "size", _source_key().alias("key"))
     laned = lookup(keyed, sources.select("key", "lane"), "key", "left").fillna({"lane": -1})
     lined_up = with_running_total(laned, "lane", ["row.doc_id", "size"], F.col("size"), "before")
-    block, inside = f"before DIV {settings.block_chars}", F.col("before") % settings.block_chars
+    block, inside = f"before DIV {settings.block_size}", F.col("before") % settings.block_size
     blocks = lined_up.withColumn("block", F.expr(f"if(lane < 0, NULL, {block})"))
     scheduled = blocks.join(F.broadcast(lanes), "lane", "left").withColumns(
         {
@@ -73,7 +76,7 @@ def mix_sources(
             "release": F.expr("block * period DIV share"),
             "deadline": F.expr("((block + 1) * period + share - 1) DIV share"),
             "slot": _slot("block"),
-            "position": _slot("block") * settings.block_chars + inside,
+            "position": _slot("block") * settings.block_size + inside,
             "in_mix": F.coalesce(_slot("block") < end, F.lit(False)),
         }
     )
@@ -84,12 +87,13 @@ def take_mix(
     docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()
 ) -> DataFrame:
     """The rows that :func:`mix_sources` puts into the mix, in its order, with their own columns."""
-    enclosed = enclose(docs, **{name: F.col(name) for name in ("doc_id", "source", "text")})
-    return disclose(mix_sources(enclosed, weights, settings).where("in_mix").orderBy("position"))
+    own = {"doc_id": F.col("doc_id"), "source": F.col("source"), "size": _size(settings.size)}
+    mixed = mix_sources(enclose(docs, **own), weights, replace(settings, size="size"))
+    return disclose(mixed.where("in_mix").orderBy("position"))
 
 
-def _size() -> Column:
-    return F.greatest(F.length("text"), F.lit(1)).cast("long")
+def _size(expression: str) -> Column:
+    return F.greatest(F.expr(expression), F.lit(1)).cast("long")
 
 
 def _source_key() -> Column:
@@ -121,7 +125,7 @@ def _period(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """For each lane its ``blocks``, its ``share`` of the ``period``, and its ``turns`` there."""
     lanes = sources.groupBy("lane").agg(
         F.expr("CAST(greatest(1, round(sum(slots))) AS long) AS share"),
-        F.expr(f"(sum(size) - 1) DIV {settings.block_chars} + 1 AS blocks"),
+        F.expr(f"(sum(size) - 1) DIV {settings.block_size} + 1 AS blocks"),
     )
     together = lanes.agg(
         F.sort_array(F.collect_list(F.struct("lane", "share", "blocks"))).alias("lanes"),

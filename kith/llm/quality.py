@@ -15,11 +15,14 @@ from kith.llm.frames import disclose, enclose, labelled_sample
 from kith.llm.text_statistics import text_counts, text_ratios
 
 
-def fit_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 5_000) -> DecisionList:
+def fit_quality_rules(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000
+) -> DecisionList:
     """Learn to reject ``doc_id, text`` rows whose ``doc_id, quality`` label is 0.
 
-    The statistics of at most ``sample_rows`` whole documents per class are gathered. Null labels
-    are ignored. Without examples of both classes the list is empty and rejects nothing.
+    The statistics of at most ``sample_rows`` whole documents are gathered, with the classes in
+    their true proportion, so that a rule's precision holds for the corpus. Null labels are ignored.
+    Without examples of both classes the list is empty and rejects nothing.
     """
     sample = labelled_sample(docs, labels, "quality", sample_rows)
     ratios = text_ratios(F.col("counts"))

@@ -54,7 +54,7 @@ def text_counts(text: Column | str) -> Column:
 
 
 def text_ratios(counts: Column) -> dict[str, Column]:
-    """Named statistics of a :func:`text_counts` struct that hardly depend on the text's length."""
+    """The number of ``words`` in a :func:`text_counts` struct, and ratios that hardly follow it."""
 
     def ratio(part: str, whole: str) -> Column:
         return counts[part] / F.greatest(counts[whole], F.lit(1))
@@ -65,7 +65,7 @@ def text_ratios(counts: Column) -> dict[str, Column]:
         "symbols_per_word": ratio("n_symbols", "n_words"),
         "stops_per_word": ratio("n_stops", "n_words"),
         "capital_share": ratio("n_capitals", "word_chars"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        "word_variety": F.log(counts["n_distinct_words"] + 2) / F.log(counts["n_words"] + 2),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
         "duplicate_line_share": ratio("n_dup_lines", "n_lines"),
         "words_per_line": ratio("n_words", "n_lines"),

@@ -34,6 +34,7 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 _STEM_BYTES = 4
 _CODES_PER_WORD = 2
 _PASSAGE_WINDOWS = 8
+_LARGEST_SAMPLE_SHARE = 0.1
 _CALIBRATION_FOLDS = 4
 _THRESHOLDS = range(1, 13)
 # The trainer refuses a handful of samples. Those serve as a dictionary as they are.
@@ -46,7 +47,9 @@ _SCORE_TYPE = "score double, flagged_windows long"
 class ToxicitySettings:
     """How the classifier is fitted.
 
-    It learns from at most ``sample_rows`` whole documents and ``sample_bytes`` of text per class.
+    It learns from at most ``sample_rows`` whole documents and ``sample_bytes`` of text per class,
+    of which no document may take more than a tenth.
+
     A word is typical of a class if at least ``min_documents`` of its documents hold it, and their
     share is ``min_lift`` times that in the other class. A class with fewer than ``min_words`` such
     words takes the next best, down to twice the share.
@@ -185,7 +188,8 @@ def _training_texts(
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """The sampled texts in the word alphabet, ordinary ones first, and whether each is toxic."""
     drawn = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))
-    sample = labelled_sample(docs, labels, "toxic", settings.sample_rows)
+    sample = labelled_sample(docs, labels, "toxic", settings.sample_rows, per_class=True)
+    sample = sample.where(F.octet_length("text") <= _LARGEST_SAMPLE_SHARE * settings.sample_bytes)
     sample = sample.withColumn("bytes", F.sum(F.octet_length("text")).over(drawn))
     rows = sample.where(F.col("bytes") <= settings.sample_bytes).collect()
 
