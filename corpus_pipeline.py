@@ -1,21 +1,24 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the
-``documents`` and ``labels`` tables. All stages but the last return the columns that they were given.
+``documents`` and ``labels`` tables. All stages but the last return the columns that they were
+given.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kith.llm.mixing import take_mix, tempered_weights
+from kith.llm.mixing import MixSettings, take_mix, tempered_weights
 from kith.llm.near_duplicates import drop_near_duplicates
 from kith.llm.packing import cut_documents, place_pieces
 from kith.llm.queries import default_tokenizer, training_labels
 from kith.llm.secrets import redact_secrets
 from kith.llm.toxicity import drop_toxic, fit_toxicity
-from kith.runtime.scratch import materialize, scratch_scope, temporary_folder
+from kith.runtime.scratch import discard, materialize_result
 from kith.sources.tables import read_table
 
 
@@ -35,8 +38,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources to tempered weights; what a source has beyond its share stays out."""
-    return take_mix(docs, tempered_weights(docs))
+    """Interleave the sources to tempered shares of ``n_chars``; a source's surplus stays out."""
+    return take_mix(docs, tempered_weights(docs, size="n_chars"), MixSettings(size="n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to shared storage and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        with scratch_scope():
-            docs = materialize(stage(spark, docs, sf_dir), temporary_folder(spark))
+        before, docs = docs, materialize_result(partial(stage, spark, docs, sf_dir))
+        discard(before)
     return docs
