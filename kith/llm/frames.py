@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_STRIPES = 1024
-
 
 def enclose(rows: DataFrame, **own: Column) -> DataFrame:
     """Put the caller's columns into a struct ``row``, where no name can clash, and add ``own``."""
@@ -27,11 +25,12 @@ def with_running_total(
     """Line up each group in a fixed pseudo-random order and give each row the ``size`` before it.
 
     The order follows a hash of ``identity``, and so depends on neither row order nor partitioning.
-    A group is cut into stripes that are summed apart, and only the stripes' totals meet in one
-    task, so a group may be of any size. ``rows`` is read twice and should be a stored table.
+    A group is cut into ranges of the hash, about one *stripe* per shuffle partition, and only the
+    stripes' totals meet in one task. So a group may be of any size. ``rows`` is read twice.
     """
+    stripe_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
     striped = rows.withColumns({"_draw": F.xxhash64(*identity), "_size": size.cast("long")})
-    striped = striped.withColumn("_stripe", F.pmod("_draw", F.lit(_STRIPES)))
+    striped = striped.withColumn("_stripe", F.shiftright("_draw", 64 - stripe_bits))
 
     def size_before(window: Window) -> Column:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
