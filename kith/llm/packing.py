@@ -27,7 +27,7 @@ from kith.runtime.session import report_table
 
 ID_TYPE = np.dtype("<u4")
 
-_PORTION_BYTES = 8 * 2**20
+_PORTION_BYTES = 4 * 2**20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SEATS = "length long, first_rank long, end_rank long, abreast long, first_sequence long, at long"
 

@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 1_500_000
-_REMEMBERED_BYTES = 32 * 2**20
+_REMEMBERED_WORDS = 800_000
+_REMEMBERED_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 64
 
 # With any of these, the ids of a word vary or its tokens do not add up to its bytes.
@@ -86,6 +86,7 @@ class Encoder:
         fitting = _buffers(self._words)[1].searchsorted(_REMEMBERED_BYTES, side="right") - 1
         kept = min(int(fitting), _REMEMBERED_WORDS)
         self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
+        pa.default_memory_pool().release_unused()
 
 
 def _splits_at_spaces(definition: dict) -> bool:
