@@ -185,7 +185,7 @@ def _remaining_links(
     seats: DataFrame, links: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
     """Decide the pairs of large families that shared no tile and are not connected by ``links``."""
-    known = _components(links.join(seats.select("family").distinct(), "family", "left_semi"))
+    known = _components(lookup(links, seats.select("family").distinct(), "family", "left_semi"))
     seats = lookup(seats, known, "doc_id", "left")
     seats = seats.withColumn("component", F.coalesce("component", "doc_id"))
     entries = seats.select("family", "doc_id", "component", F.explode("buckets").alias("bucket"))
