@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 
 from kith.llm.expressions import counting, or_empty
 from kith.llm.minhash import CirculantMinHash
-from kith.llm.workers import ship_package
+from kith.llm.workers import prepare_workers
 from kith.operators.joins import lookup
 from kith.plans.components import connected_components
 from kith.runtime.scratch import discard, materialize, materialize_measured
@@ -67,7 +67,7 @@ def near_duplicate_groups(
     null ``component_id``, and is kept. Rows with one id are one document, which has the links of
     all their texts. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
     sketches = materialize(texts.mapInArrow(partial(_sketch, settings.minhash), _SKETCHES))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kith.llm.forest import Forest, ForestSettings
-from kith.llm.workers import ship_package
+from kith.llm.workers import prepare_workers
 from kith.operators.joins import lookup
 from kith.operators.ranking import top_per_group
 from kith.runtime.scratch import materialize
@@ -39,7 +39,7 @@ def build_index(
 
     A shard holds about ``shard_values`` components. Repeated rows are separate candidates.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
 
     def build(rows: pa.Table) -> pa.Table:
         forest = Forest.build(rows["vec_id"].to_numpy(), _matrix(rows), settings)
@@ -64,7 +64,7 @@ def nearest_neighbours(
     query's own id are skipped, and queries with one id share a list. If there are fewer than
     ``count`` candidates, all are returned. With ``exact`` every vector is a candidate.
     """
-    ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
 
     def search(visits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in visits:

@@ -21,13 +21,12 @@ from kith.llm.cutting_stock import CuttingPlan, plan_cuts
 from kith.llm.expressions import or_empty
 from kith.llm.frames import disclose, enclose, with_running_total
 from kith.llm.tokens import Encoder, encoder_for
-from kith.llm.workers import in_portions, ship_package
+from kith.llm.workers import prepare_workers
 from kith.runtime.scratch import materialize
 from kith.runtime.session import report_table
 
 ID_TYPE = np.dtype("<u4")
 
-_PORTION_BYTES = 4 * 2**20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SEATS = "length long, first_rank long, end_rank long, abreast long, first_sequence long, at long"
 
@@ -41,11 +40,11 @@ def cut_documents(
     :data:`ID_TYPE`. A null or empty text is one piece that holds ``end_id``. Every row is a
     document, also if its id is null or repeated. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches, _PORTION_BYTES):
+        for batch in batches:
             yield _pieces(batch, encoder_for(definition.value), capacity, end_id)
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))

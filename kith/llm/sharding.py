@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kith.llm.expressions import or_empty
 from kith.llm.frames import disclose, with_running_total
-from kith.llm.workers import ship_package
+from kith.llm.workers import prepare_workers
 from kith.operators.joins import lookup
 from kith.runtime.scratch import discard, materialize, materialize_measured
 
@@ -41,7 +41,7 @@ def shard_documents(
     """
     if shards < 1 or lot_size < 4 * shards:
         raise ValueError("there must be a shard, and a lot must hold four groups for each")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     text = or_empty("text")
     # Two texts with one hash merely share a shard, so 64 bits are enough at any scale.
     rows = materialize(

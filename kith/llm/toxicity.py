@@ -28,7 +28,7 @@ from xxhash import xxh3_64_digest
 
 from kith.llm.expressions import or_empty
 from kith.llm.frames import disclose, enclose, labelled_sample
-from kith.llm.workers import ship_package
+from kith.llm.workers import prepare_workers
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _STEM_BYTES = 4
@@ -120,7 +120,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only ``text`` is read, all of it, and nothing is shuffled. A null or empty text has no windows
     and scores like any text without a flagged one. Equal texts get equal scores.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(_SCORE_TYPE)
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -5,24 +5,33 @@ from __future__ import annotations
 import io
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator
 from pathlib import Path
 from weakref import WeakSet
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from kith.runtime import files
 from kith.runtime.scratch import temporary_folder
 
+_BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the executors, and make Arrow batches small unless a size is set.
+
+    A batch exists in several copies outside the JVM's heap, where no memory manager sees it. With
+    rows as long as documents, batches of Spark's default size take hundreds of megabytes per core.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, also those that start later.
 
     A package that was imported from an archive has come through ``--py-files`` and is there.
@@ -42,13 +51,3 @@ def ship_package(spark: SparkSession) -> None:
         stream.close()
     spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
     _supplied.add(spark.sparkContext)
-
-
-def in_portions(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``text_bytes`` of ``text``; a text is never cut."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        portion = (np.cumsum(sizes, dtype=np.int64) - sizes) // text_bytes
-        _, firsts, counts = np.unique(portion, return_index=True, return_counts=True)
-        for first, count in zip(firsts.tolist(), counts.tolist(), strict=True):
-            yield batch.slice(first, count)
