@@ -42,6 +42,9 @@ _LOOP_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# Where all sizes are known and no key is hot, adapting the plan of each step would only cost time.
+FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.broadcastTimeout": "-1"}
+
 
 def with_self_arcs(outward: DataFrame, vertices: DataFrame) -> DataFrame:
     """Add an arc from each vertex to itself; the columns that either side lacks are null."""
@@ -107,14 +110,7 @@ class BroadcastAdjacency(Adjacency):
     """
 
     def __init__(self, rows: DataFrame, partitions: int):
-        # All sizes are known, so adapting the plan of each step would only cost time.
-        super().__init__(
-            {
-                "spark.sql.adaptive.enabled": "false",
-                "spark.sql.shuffle.partitions": str(partitions),
-                "spark.sql.broadcastTimeout": "-1",
-            }
-        )
+        super().__init__({**FIXED_PLANS, "spark.sql.shuffle.partitions": str(partitions)})
         self._rows = self._cache(rows, partitions, "vid")
         self._unsaved_steps = 0
 

@@ -15,13 +15,14 @@ from itertools import batched, cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kith.operators.adjacency import Adjacency, SlicedAdjacency
+from kith.operators.adjacency import FIXED_PLANS, Adjacency, SlicedAdjacency
 from kith.operators.joins import lookup
 from kith.operators.move_rule import MoveRule
 from kith.operators.moves import Direction
 from kith.operators.vertex_filter import VertexFilter
 from kith.plans.stopping import StopCondition
 from kith.runtime.scratch import discard, materialize_measured, observed
+from kith.runtime.settings import PARTITION_ROWS, limit, overridden
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +31,6 @@ STATE = ("vid", "community", "s_tot", "modified")
 # When more of the vertices than this have moved, nearly all have a neighbour among them.
 _MOVED_SHARE_TO_SCORE_ALL = 0.1
 
-# What a vertex adds to the total of its community, and by how much its move shifted two totals.
-_FLOWS = """inline(if(
-    modified,
-    array(
-        struct(community, k AS s_tot, k AS shift),
-        struct(source AS community, NULL AS s_tot, -k AS shift)),
-    array(struct(community, k AS s_tot, 0L AS shift))))"""
-
 
 def cycle_until(
     stop: StopCondition, rule: MoveRule, adjacency: Adjacency, start: DataFrame
@@ -93,43 +86,54 @@ def _scoring_all(
 def _scoring_the_affected(
     stop: StopCondition, rule: MoveRule, adjacency: SlicedAdjacency, start: DataFrame
 ) -> tuple[DataFrame, list[dict]]:
-    present, s_tot = F.col("community"), F.col("s_tot").cast(rule.factors)
+    spark, present = start.sparkSession, F.col("community")
     of_vertices = {
         "vertices": F.count("*"),
         "moved": F.count_if("modified"),
         "inner_weight": F.sum("inner_weight"),
     }
+    s_tot = F.col("s_tot").cast(rule.factors)
     of_communities = {
-        "communities": F.count("s_tot"),
+        "communities": F.count_if(F.col("size") > 0),
+        "largest": F.max("size"),
         "squared_totals": F.sum(s_tot * s_tot),
         "drift": F.max(F.abs("shift")),
     }
 
     tallies: list[dict] = []
-    spent: list[DataFrame] = []
+    totals, planning = None, {}
     chosen = adjacency.step(start.withColumn("unsteady", F.lit(True)), rule.choose)
     for direction in cycle(Direction):
         destination = direction.destination(present, F.col("best"))
         changes = {"source": present, "community": destination, "modified": destination != present}
         watched, observation = observed(chosen.withColumns(changes), **of_vertices)
-        members = adjacency.settle(watched)
-        discard(*spent)
-        sums = members.selectExpr(_FLOWS).groupBy("community").sum("s_tot", "shift")
-        totals, tally = materialize_measured(
-            sums.toDF("community", "s_tot", "shift"), **of_communities
-        )
-        spent = [totals]
+        with overridden(spark, planning):
+            members = adjacency.settle(watched)
+            before = totals or members.selectExpr("source AS community", "k AS s_tot", "1L AS size")
+            totals, tally = materialize_measured(_shifted(before, members), **of_communities)
+        discard(before)
         tallies.append(tally | observation.get)
-        state = lookup(members, totals.drop("shift"), "community")
+        # Hubs are sliced, so only a huge community can be a hot key that adaptive plans must split.
+        planning = FIXED_PLANS if tally["largest"] <= limit(spark, PARTITION_ROWS) else {}
+        state = lookup(members, totals.select("community", "s_tot"), "community")
         if direction is Direction.HIGHER and _fires(stop, tallies):
             break
         chosen = _choices(rule, adjacency, members, state, tallies[-1])
 
     state = adjacency.settle(state.select(*STATE))
-    discard(*spent)
+    discard(totals)
     return state, tallies
 
 
+def _shifted(totals: DataFrame, members: DataFrame) -> DataFrame:
+    """Each community's ``s_tot`` and ``size`` after the latest moves, and its total's ``shift``."""
+    flows = members.where("modified").selectExpr(
+        "stack(2, community, k, 1L, k, source, -k, -1L, -k)"
+    )
+    rows = totals.where("size > 0").selectExpr("community", "s_tot", "size", "0L AS shift")
+    return rows.union(flows).groupBy("community").sum(*rows.columns[1:]).toDF(*rows.columns)
+
+
 def _choices(
     rule: MoveRule, adjacency: SlicedAdjacency, members: DataFrame, state: DataFrame, tally: dict
 ) -> DataFrame:
