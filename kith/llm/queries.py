@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kith.llm.expressions import or_empty
-from kith.llm.mixing import mix_sources, tempered_weights
+from kith.llm.mixing import MixSettings, mix_sources, tempered_weights
 from kith.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
 from kith.llm.neighbours import build_index, nearest_neighbours
 from kith.llm.packing import cut_documents, place_pieces
@@ -21,6 +21,7 @@ from kith.llm.secrets import PATTERNS, scan_secrets
 from kith.llm.sharding import shard_documents
 from kith.llm.toxicity import fit_toxicity, score_toxicity
 from kith.llm.urls import UrlRule, filter_urls
+from kith.runtime.scratch import materialize
 from kith.sources.tables import read_table
 
 SITE_RULES = (
@@ -162,5 +163,6 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its slot in a mix that tempers the sizes of the sources."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs, tempered_weights(docs)).drop("text")
+    docs = read_table(spark, data_dir, "documents")
+    sized = materialize(docs.selectExpr("doc_id", "source", "bigint(length(text)) AS n_chars"))
+    return mix_sources(sized, tempered_weights(sized, size="n_chars"), MixSettings(size="n_chars"))
