@@ -160,7 +160,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of vertices, with ten or more neighbours each, that share 40% of their union."""
+    """The pairs of vertices, with ten or more neighbours each, that share 40% of their union."""
     return similar_pairs(read_edges(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Connected communities under negative weights, overlapping communities, and shards."""
+"""Detection with negative weights, two sides, the sliced layout and overlaps; and shards."""
 
 import random
 from collections import Counter

@@ -1,4 +1,4 @@
-"""Sketches and samples against the exact figures, and the exact search for similar vertices."""
+"""Sketches and samples against the exact figures, and the search for similar vertices."""
 
 import os
 import random
