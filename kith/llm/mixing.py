@@ -122,7 +122,10 @@ def _sources_in_lanes(rows: DataFrame, weights: DataFrame, resolution: int) -> D
 
 
 def _period(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """For each lane its ``blocks``, its ``share`` of the ``period``, and its ``turns`` there."""
+    """For each lane its ``blocks``, its ``share`` of the ``period``, and its ``turns`` there.
+
+    There are at most ``resolution + 1`` lanes, so they fit into one row and can be broadcast.
+    """
     lanes = sources.groupBy("lane").agg(
         F.expr("CAST(greatest(1, round(sum(slots))) AS long) AS share"),
         F.expr(f"(sum(size) - 1) DIV {settings.block_size} + 1 AS blocks"),

@@ -63,6 +63,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     seats = report_table(pieces.sparkSession, _seats(plan_cuts(dict(histogram), capacity)), _SEATS)
 
     ranked = with_running_total(stored, "length", ["row.doc_id", "row.start"], F.lit(1), "rank")
+    # A plan has a few patterns for each possible length, so its seats do not grow with the corpus.
     seated = ranked.join(F.broadcast(seats), "length")
     placed = seated.where("first_rank <= rank AND rank < end_rank").selectExpr(
         "row",
