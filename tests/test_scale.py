@@ -15,7 +15,7 @@ from kith.operators.move_rule import MoveRule, neighborhoods
 from kith.operators.moves import Direction
 from kith.plans.local_moving import optimize_level
 from kith.plans.stopping import StopRule
-from kith.runtime.scratch import discard, materialize, scratch_scope
+from kith.runtime.scratch import discard, materialize, materialize_result, scratch_scope
 from kith.runtime.settings import BROADCAST_BYTES, PARTITION_ROWS, overridden
 from tests.brute_force import Level
 from tests.helpers import assert_rows, edge_frame, executed_plan, rows_of
@@ -126,3 +126,19 @@ def test_scratch_tables_are_shared_and_only_they_are_removed(spark, tmp_path):
         time.sleep(0.05)
     assert not folder.exists()
     assert outside.count() == named.count() == 3
+
+
+def test_a_saved_result_outlives_the_scratch_tables_of_its_job(spark):
+    folders = []
+
+    def job():
+        step = materialize(spark.range(3))
+        folders.append(Path(urlparse(step.inputFiles()[0]).path).parent)
+        return step.selectExpr("id + 1 AS id")
+
+    result = materialize_result(job)
+    deadline = time.monotonic() + 30
+    while folders[0].exists() and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not folders[0].exists()
+    assert_rows(result, [(1,), (2,), (3,)])
