@@ -8,7 +8,7 @@ neighbouring entries of the second permutation, so a shingle costs one sequentia
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -47,9 +47,17 @@ class CirculantMinHash:
         hashes = np.sort(hashes)
         return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
+    @cached_property
+    def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first permutation, and for each place of the second a view of all its shifts."""
+        random, shifts = np.random.default_rng(self.seed), self.bands * self.rows
+        universe = np.arange(2**_UNIVERSE_BITS, dtype=np.uint32)
+        first, second = random.permutation(universe), random.permutation(universe)
+        return first, sliding_window_view(np.concatenate([second, second[: shifts - 1]]), shifts)
+
     def signature(self, hashes: np.ndarray) -> np.ndarray:
         """Coordinate ``k`` is the least ``second[first[x] + k]`` over a non-empty set."""
-        first, shifted_second = _permutations(self.seed, self.bands * self.rows)
+        first, shifted_second = self._permutations
         places = first[hashes >> (64 - _UNIVERSE_BITS)]
         starts = range(0, len(places), _SHINGLES_AT_ONCE)
         parts = [shifted_second[places[at : at + _SHINGLES_AT_ONCE]].min(axis=0) for at in starts]
@@ -71,11 +79,3 @@ def _extended(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _words(text: bytes) -> list[bytes]:
     """On bytes, this lowers A-Z only and splits at ASCII white space only."""
     return text.lower().split()
-
-
-@lru_cache(maxsize=1)
-def _permutations(seed: int, shifts: int) -> tuple[np.ndarray, np.ndarray]:
-    random = np.random.default_rng(seed)
-    universe = np.arange(2**_UNIVERSE_BITS, dtype=np.uint32)
-    first, second = random.permutation(universe), random.permutation(universe)
-    return first, sliding_window_view(np.concatenate([second, second[: shifts - 1]]), shifts)

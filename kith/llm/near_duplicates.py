@@ -229,7 +229,8 @@ def _without_loners(seats: DataFrame, settings: NearDuplicateSettings) -> DataFr
         return pa.array(hashes, pa.list_(pa.int64()))
 
     above, below = settings.ratio
-    hashed = seats.select(*_SEAT, shingle_hashes("text").alias("hashes"))
+    # Spark would run a deterministic function twice, in two workers, to see if there is any hash.
+    hashed = seats.select(*_SEAT, shingle_hashes.asNondeterministic()("text").alias("hashes"))
     shingles = hashed.selectExpr(*_SEAT, "bigint(size(hashes)) AS size", "explode(hashes) AS hash")
     unshared = shingles.groupBy("family", "hash").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
