@@ -7,7 +7,8 @@ cached once and the values are brought to them. How depends on the counted size
 * :class:`BroadcastAdjacency` if the values fit the broadcast limit and no hub would hold up a task.
   Arcs lie with the vertex that reads them, and a step shuffles no arcs at all.
 * :class:`SlicedAdjacency` for any size. Arcs lie with the vertex that they read, hubs are cut into
-  slices, and a step shuffles at most one narrow row per arc.
+  slices, and a step shuffles at most one narrow row per arc. Values that hardly change any more
+  can be pinned to the arcs, after which steps shuffle none.
 
 A vertex usually needs its own values too. Jobs give it one more arc, to itself, which saves a
 second join in every step and keeps vertices without neighbours in the result.
@@ -18,14 +19,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kith.operators.graph import Graph
 from kith.operators.joins import lookup
-from kith.operators.vertex_filter import VertexFilter
 from kith.runtime.scratch import checkpoint, discard, materialize, materialize_measured
 from kith.runtime.settings import PARTITION_ROWS, fits_broadcast, limit, overridden, partitions_for
 
@@ -33,6 +33,7 @@ Update = Callable[[DataFrame], DataFrame]
 
 _SLICES_PER_PARTITION = 8
 _STEPS_PER_PLAN = 4
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A loop plans the same step many times. These settings let all its steps share generated classes,
 # and skip the search for implied filters and the long form of each plan's description.
@@ -146,12 +147,9 @@ class SlicedAdjacency(Adjacency):
 
     def __init__(self, rows: DataFrame, partitions: int):
         # Every step ends in a saved table, so its shuffle files can go at once.
-        super().__init__(
-            {
-                "spark.sql.shuffle.partitions": str(partitions),
-                "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-            }
-        )
+        settings = {"spark.sql.shuffle.partitions": str(partitions), _SHUFFLE_CLEANUP: "true"}
+        super().__init__(settings)
+        self._partitions = partitions
         self._source, size = materialize_measured(rows, rows=F.count("*"))
         ends_per_slice = 2 * size["rows"] // (partitions * _SLICES_PER_PARTITION) + 1
         self._hubs, found = materialize_measured(
@@ -162,12 +160,8 @@ class SlicedAdjacency(Adjacency):
             hubs=F.count("*"),
         )
         sliced = self._with_slice(self._source, F.pmod(F.hash("vid"), "slices"))
-
-        def cache_where_reader(how: str) -> DataFrame:
-            return self._cache(self._join_hubs(sliced, "vid", how), partitions, "nbr", "slice")
-
-        self._ordinary_rows = cache_where_reader("left_anti")
-        self._hub_rows = cache_where_reader("left_semi") if found["hubs"] else None
+        for how in ("left_anti", "left_semi") if found["hubs"] else ("left_anti",):
+            self._cache(self._join_hubs(sliced, "vid", how), partitions, "nbr", "slice")
 
     def _join_hubs(self, rows: DataFrame, end: str, how: str) -> DataFrame:
         # There are fewer hubs than slices, and only a fixed number of slices per partition.
@@ -177,29 +171,34 @@ class SlicedAdjacency(Adjacency):
         counted = self._join_hubs(rows, "nbr", "left").fillna(1, "slices")
         return counted.select(*rows.columns, choice.alias("slice"))
 
-    def _copies(self, values: DataFrame) -> DataFrame:
+    def _seen(self, values: DataFrame) -> list[DataFrame]:
+        """The arcs of ordinary vertices, then any of hubs, with the values of their ``nbr``."""
         every_slice = F.expr("explode(sequence(0, slices - 1))")
-        return self._with_slice(values.withColumnRenamed("vid", "nbr"), every_slice).hint("merge")
-
-    def step(
-        self, values: DataFrame, update: Update, readers: VertexFilter | None = None
-    ) -> DataFrame:
-        """With ``readers``, the arcs of all other vertices stay where they lie."""
-        copies = self._copies(values)
+        copies = self._with_slice(values.withColumnRenamed("vid", "nbr"), every_slice).hint("merge")
+        return [rows.join(copies, ["nbr", "slice"]) for rows in self._cached]
 
-        def seen(rows: DataFrame) -> DataFrame:
-            return (readers.passing(rows) if readers else rows).join(copies, ["nbr", "slice"])
+    def step(self, values: DataFrame, update: Update) -> DataFrame:
+        ordinary, *of_hubs = self._seen(values)
+        return _updated([ordinary.repartition("vid"), *of_hubs], update)
 
-        updated = update(seen(self._ordinary_rows).repartition("vid"))
-        if self._hub_rows is None:
-            return updated
-        return updated.unionByName(update(seen(self._hub_rows)))
+    @contextmanager
+    def pinned(self, values: DataFrame) -> Iterator[Callable[[Update], DataFrame]]:
+        """Cache the arcs with ``values`` on them, and give a :meth:`step` bound to those values.
 
-    def readers_of(self, vertices: DataFrame) -> DataFrame:
-        """The ``vid`` of every arc that reads one of some vertices; no arc is shuffled for it."""
-        copies = self._copies(vertices.select("vid"))
-        found = [rows.join(copies, ["nbr", "slice"]).select("vid") for rows in self._cached]
-        return reduce(DataFrame.unionByName, found)
+        Such a step shuffles nothing but the partial results of hubs. ``values`` must stay readable
+        throughout the ``with`` block, so that Spark can rebuild lost partitions.
+        """
+        ordinary, *of_hubs = self._seen(values)
+        gathered = ordinary.drop("slice").repartition(self._partitions, "vid")
+        parts = [gathered.sortWithinPartitions("vid"), *(rows.drop("slice") for rows in of_hubs)]
+        try:
+            with overridden(values.sparkSession, {_SHUFFLE_CLEANUP: "false"}):
+                for rows in parts:
+                    rows.persist().count()
+            yield partial(_updated, parts)
+        finally:
+            for rows in parts:
+                rows.unpersist()
 
     def with_group_totals(self, values: DataFrame, group: str, **totals: Column) -> DataFrame:
         saved = self.settle(values)
@@ -217,6 +216,10 @@ class SlicedAdjacency(Adjacency):
         discard(self._source, self._hubs)
 
 
+def _updated(parts: list[DataFrame], update: Update) -> DataFrame:
+    return reduce(DataFrame.unionByName, map(update, parts))
+
+
 @contextmanager
 def lay_out(
     rows: DataFrame, graph: Graph, value_columns: int | None, partitions: int | None = None

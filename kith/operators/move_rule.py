@@ -6,7 +6,6 @@ brings in the ``community`` and ``s_tot`` of each arc's ``nbr``, and two aggrega
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,6 @@ from kith.operators.joins import lookup
 from kith.operators.moves import Direction, move_score
 
 _IS_OWN = "weight_in IS NOT NULL"
-_ROUNDING_MARGIN = 1e-3
 
 
 def neighborhoods(
@@ -48,6 +46,7 @@ class MoveRule:
         self, m: Column, factors: str, carried: Sequence[str] = (), shared: Sequence[str] = ()
     ):
         self.factors = factors
+        self._m, self._carried, self._shared = m, carried, shared
         kept = [F.max(name).alias(name) for name in ("k", *shared)]
         kept += [_own_value(name).alias(name) for name in carried]
         self._per_link = [
@@ -65,21 +64,15 @@ class MoveRule:
             direction: [destination.alias("community"), (destination != present).alias("modified")]
             for direction, destination in destinations.items()
         }
-        self._choice = [present.alias("community"), best.alias("best"), _leeway(score)]
-        self._unsteady = _own_value("unsteady").alias("unsteady")
+
+    def carrying(self, name: str) -> MoveRule:
+        """The same rule with one more carried value."""
+        return MoveRule(self._m, self.factors, [*self._carried, name], self._shared)
 
     def move(self, direction: Direction) -> Update:
         """The step that gives each vertex its next ``community`` and ``modified``."""
         return lambda seen: self._aggregate(seen, self._moves[direction])
 
-    def choose(self, seen: DataFrame) -> DataFrame:
-        """The step that gives each vertex its present ``community``, its ``best`` and a ``leeway``.
-
-        Until a neighbour moves, ``best`` stands for as long as no total has changed by ``leeway``.
-        A vertex that shows itself as ``unsteady`` gets none.
-        """
-        return self._aggregate(seen, self._choice, self._unsteady)
-
     def describe(self, seen: DataFrame) -> DataFrame:
         """The step that only gives each vertex its record, and ``linked`` if it has edges."""
         own = {name: _own_value(name).alias(name) for name in ("community", "s_tot", "modified")}
@@ -95,20 +88,6 @@ class MoveRule:
         return links.groupBy("vid").agg(*per_vertex, *self._always)
 
 
-def _leeway(score: Column) -> Column:
-    """A lower bound on the change of totals that it takes to alter a vertex's choice.
-
-    A change of ``d`` moves two scores towards each other by at most ``2 × |k| × d``. The runner-up
-    is bounded by the root of the summed squares of the other gains, which needs no second pass.
-    """
-    gain = score.cast("double")
-    top = F.max(gain)
-    others = F.sum(F.when(gain > 0, gain * gain)) - top * top
-    lead = F.abs(top) * (1 - _ROUNDING_MARGIN) - F.sqrt(F.greatest(others, F.lit(0.0)))
-    leeway = F.when(top.isNull(), math.inf).when(_own_value("unsteady"), 0.0)
-    return leeway.otherwise(lead / F.expr("2d * greatest(abs(max(k)), 1)")).alias("leeway")
-
-
 def _own_value(name: str) -> Column:
     """The aggregate that picks what came over the arc from a vertex to itself."""
     return F.expr(f"max(if({_IS_OWN}, {name}, NULL))")

@@ -1,36 +1,30 @@
 """Pairs of move cycles on a laid-out graph, until a stop rule fires.
 
-On a broadcast layout every vertex is scored in every cycle, which shuffles no arc. On a sliced one
-scoring a vertex shuffles its arcs, so a vertex keeps its last choice for as long as that provably
-stands: until it or a neighbour moves, or community totals have drifted by more than the choice's
-lead allows. The moves are the same, and late cycles shuffle only the arcs around the few movers.
+On a broadcast layout every cycle sends all labels to the arcs, and a pair runs as one plan. A
+sliced layout has too many for that and sends only the changes: :mod:`kith.plans.sliced_cycles`.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from itertools import batched, cycle
+from contextlib import closing
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kith.operators.adjacency import FIXED_PLANS, Adjacency, SlicedAdjacency
-from kith.operators.joins import lookup
+from kith.operators.adjacency import Adjacency, SlicedAdjacency
 from kith.operators.move_rule import MoveRule
 from kith.operators.moves import Direction
-from kith.operators.vertex_filter import VertexFilter
+from kith.plans.sliced_cycles import SlicedCycles
 from kith.plans.stopping import StopCondition
-from kith.runtime.scratch import discard, materialize_measured, observed
-from kith.runtime.settings import PARTITION_ROWS, limit, overridden
+from kith.runtime.scratch import observed
 
 log = logging.getLogger(__name__)
 
 STATE = ("vid", "community", "s_tot", "modified")
 
-# When more of the vertices than this have moved, nearly all have a neighbour among them.
-_MOVED_SHARE_TO_SCORE_ALL = 0.1
-
 
 def cycle_until(
     stop: StopCondition, rule: MoveRule, adjacency: Adjacency, start: DataFrame
@@ -41,8 +35,8 @@ def cycle_until(
     cycle, and the ``inner_weight`` before it.
     """
     if isinstance(adjacency, SlicedAdjacency):
-        return _scoring_the_affected(stop, rule, adjacency, start)
-    return _scoring_all(stop, rule, adjacency, start)
+        return _sending_changes(stop, rule, adjacency, start)
+    return _sending_all(stop, rule, adjacency, start)
 
 
 def by_pair(cycle_moves: Sequence[int]) -> list[int]:
@@ -56,7 +50,7 @@ def _fires(stop: StopCondition, tallies: Sequence[dict]) -> bool:
     return stop.fires(pair_moves)
 
 
-def _scoring_all(
+def _sending_all(
     stop: StopCondition, rule: MoveRule, adjacency: Adjacency, state: DataFrame
 ) -> tuple[DataFrame, list[dict]]:
     group_totals = {"s_tot": F.sum("k"), "first_member": F.min("vid")}
@@ -83,71 +77,12 @@ def _scoring_all(
             return state, tallies
 
 
-def _scoring_the_affected(
+def _sending_changes(
     stop: StopCondition, rule: MoveRule, adjacency: SlicedAdjacency, start: DataFrame
 ) -> tuple[DataFrame, list[dict]]:
-    spark, present = start.sparkSession, F.col("community")
-    of_vertices = {
-        "vertices": F.count("*"),
-        "moved": F.count_if("modified"),
-        "inner_weight": F.sum("inner_weight"),
-    }
-    s_tot = F.col("s_tot").cast(rule.factors)
-    of_communities = {
-        "communities": F.count_if(F.col("size") > 0),
-        "largest": F.max("size"),
-        "squared_totals": F.sum(s_tot * s_tot),
-        "drift": F.max(F.abs("shift")),
-    }
-
     tallies: list[dict] = []
-    totals, planning = None, {}
-    chosen = adjacency.step(start.withColumn("unsteady", F.lit(True)), rule.choose)
-    for direction in cycle(Direction):
-        destination = direction.destination(present, F.col("best"))
-        changes = {"source": present, "community": destination, "modified": destination != present}
-        watched, observation = observed(chosen.withColumns(changes), **of_vertices)
-        with overridden(spark, planning):
-            members = adjacency.settle(watched)
-            before = totals or members.selectExpr("source AS community", "k AS s_tot", "1L AS size")
-            totals, tally = materialize_measured(_shifted(before, members), **of_communities)
-        discard(before)
-        tallies.append(tally | observation.get)
-        # Hubs are sliced, so only a huge community can be a hot key that adaptive plans must split.
-        planning = FIXED_PLANS if tally["largest"] <= limit(spark, PARTITION_ROWS) else {}
-        state = lookup(members, totals.select("community", "s_tot"), "community")
-        if direction is Direction.HIGHER and _fires(stop, tallies):
-            break
-        chosen = _choices(rule, adjacency, members, state, tallies[-1])
-
-    state = adjacency.settle(state.select(*STATE))
-    discard(totals)
-    return state, tallies
-
-
-def _shifted(totals: DataFrame, members: DataFrame) -> DataFrame:
-    """Each community's ``s_tot`` and ``size`` after the latest moves, and its total's ``shift``."""
-    flows = members.where("modified").selectExpr(
-        "stack(2, community, k, 1L, k, source, -k, -1L, -k)"
-    )
-    rows = totals.where("size > 0").selectExpr("community", "s_tot", "size", "0L AS shift")
-    return rows.union(flows).groupBy("community").sum(*rows.columns[1:]).toDF(*rows.columns)
-
-
-def _choices(
-    rule: MoveRule, adjacency: SlicedAdjacency, members: DataFrame, state: DataFrame, tally: dict
-) -> DataFrame:
-    """Each vertex's :meth:`MoveRule.choose` for ``state``, which is ``members`` with totals."""
-    # The score of staying jumps when a vertex makes up the whole total of its community.
-    shown = state.selectExpr("vid", "community", "s_tot", "s_tot = k AS unsteady")
-    if tally["moved"] > _MOVED_SHARE_TO_SCORE_ALL * tally["vertices"]:
-        return adjacency.step(shown, rule.choose)
-
-    aged = members.withColumn("leeway", F.col("leeway") - tally["drift"])
-    affected = VertexFilter(
-        adjacency.readers_of(members.where("modified"))
-        .union(aged.where("leeway <= 0").select("vid"))
-        .union(shown.where("unsteady").select("vid"))
-    )
-    standing = affected.others(aged).drop("source", "modified")
-    return adjacency.step(shown, rule.choose, affected).unionByName(standing)
+    with closing(SlicedCycles(rule, adjacency, start)) as cycles:
+        while True:
+            tallies += [cycles.run(direction) for direction in Direction]
+            if _fires(stop, tallies):
+                return adjacency.settle(cycles.state().select(*STATE)), tallies

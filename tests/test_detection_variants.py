@@ -80,19 +80,14 @@ def test_two_sides_may_use_the_same_keys_of_any_range(spark, lowest):
     assert_rows(found.toDF(*"abcd"), [(*key, *path[-1]) for key, path in paths.items()])
 
 
-def test_all_levels_on_the_sliced_layout_score_only_what_changed(spark, social_dir, monkeypatch):
-    step, shares = SlicedAdjacency.step, []
-
-    def watched_step(adjacency, values, update, readers=None):
-        if readers:
-            shares.append(readers.passing(values).count() / values.count())
-        return step(adjacency, values, update, readers)
-
-    monkeypatch.setattr(SlicedAdjacency, "step", watched_step)
+def test_all_levels_on_the_sliced_layout_send_only_what_changed(spark, social_dir, monkeypatch):
+    step, sent = SlicedAdjacency.step, []
+    monkeypatch.setattr(SlicedAdjacency, "step", lambda *given: sent.append(1) or step(*given))
     with overridden(spark, {BROADCAST_BYTES: "0", PARTITION_ROWS: "4000"}):
         found = detect_communities(read_edges(spark, social_dir)).levels
     expected = brute_force.all_levels(edges_in(social_dir))
-    assert len(expected) > 1 and min(shares) <= 0.1
+    # Only the first cycle of a level and its closing pass run on arcs that are not pinned.
+    assert len(expected) > 1 and len(sent) == 2 * len(expected)
     for level, model in zip(found, expected, strict=True):
         assert (level.stats.cycles, level.stats.q_full) == (len(model.trace), model.q_full())
         assert_rows(level.vertices, model.records())

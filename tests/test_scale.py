@@ -1,5 +1,6 @@
 """What must hold on a cluster: split hot keys, short plans, and shared scratch space."""
 
+import random
 import time
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,12 +8,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from kith.operators.adjacency import BroadcastAdjacency, SlicedAdjacency, lay_out
+from kith.operators.adjacency import FIXED_PLANS, BroadcastAdjacency, SlicedAdjacency, lay_out
 from kith.operators.edges import arcs, strongest
 from kith.operators.graph import Graph
 from kith.operators.joins import lookup
 from kith.operators.move_rule import MoveRule, neighborhoods
 from kith.operators.moves import Direction
+from kith.plans import sliced_cycles
 from kith.plans.local_moving import optimize_level
 from kith.plans.stopping import StopRule
 from kith.runtime.scratch import discard, materialize, materialize_result, scratch_scope
@@ -79,6 +81,39 @@ def test_a_cycle_on_a_broadcast_layout_shuffles_no_arcs(wheel):
         assert executed_plan(adjacency.settle(moved)).strip().count("\n") == 0
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_step_on_pinned_values_shuffles_only_the_partial_results_of_hubs(spark, wheel):
+    def count_arcs(seen):
+        return seen.groupBy("vid").count()
+
+    with (
+        lay_out(arcs(wheel.edges), wheel, 2, partitions=4) as adjacency,
+        adjacency.pinned(wheel.vertices.select("vid", "community")) as step,
+        overridden(spark, FIXED_PLANS),
+    ):
+        parts = step(count_arcs)._jdf.queryExecution().executedPlan().children()
+        ordinary, of_hubs = (parts.apply(n).toString().split("InMemory")[0] for n in (0, 1))
+        assert dict(rows_of(step(count_arcs))) == {-1: RING} | dict.fromkeys(range(RING), 3)
+    assert "Exchange" not in ordinary
+    assert "partial_count" in of_hubs.split("Exchange")[1]
+
+
+def test_cycles_are_the_same_before_on_and_after_a_patch(spark, monkeypatch):
+    draw = random.Random(3)
+    edges = [(draw.randrange(90), draw.randrange(90), draw.randint(-1, 4)) for _ in range(260)]
+    edges += [(0, n, 1) for n in range(1, 60)]
+    graph = Graph.from_edges(edge_frame(spark, edges))
+    pins, pin = [], SlicedAdjacency.pinned
+    monkeypatch.setattr(SlicedAdjacency, "pinned", lambda *given: pins.append(1) or pin(*given))
+    # Pinning too early makes the patch outgrow its bound, so it is merged and pinned again.
+    monkeypatch.setattr(sliced_cycles, "_CYCLES_PER_PATCH", 0.1)
+    with overridden(spark, {BROADCAST_BYTES: "0", PARTITION_ROWS: "60"}):
+        sliced = optimize_level(graph, StopRule(0, 3), partitions=2)
+    assert len(pins) > 1
+    assert_rows(sliced.vertices, Level(edges).run(0, 3).records())
+    assert sliced.cycles == optimize_level(graph, StopRule(0, 3)).cycles
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_lookup_splits_a_hot_key_even_before_a_grouping_by_it(spark, wheel):
     scaled_down = {
