@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from kith.llm.expressions import counting, or_empty
+from kith.llm.frames import disclose, enclose
 from kith.llm.minhash import CirculantMinHash
 from kith.llm.workers import prepare_workers
 from kith.operators.joins import lookup
@@ -34,6 +35,7 @@ from kith.plans.components import connected_components
 from kith.runtime.scratch import discard, materialize, materialize_measured
 from kith.runtime.settings import fits_broadcast
 
+_LINKABLE = "n_shingles > 0 AND doc_id IS NOT NULL"
 _SEAT = ["family", "doc_id"]
 _SKETCHES = "doc_id long, n_shingles long, digest binary, buckets array<long>"
 
@@ -70,7 +72,7 @@ def near_duplicate_groups(
     prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
     sketches = materialize(texts.mapInArrow(partial(_sketch, settings.minhash), _SKETCHES))
-    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    linkable = sketches.where(_LINKABLE)
     distinct_sets = materialize(
         linkable.groupBy("digest", "n_shingles").agg(
             F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
@@ -93,9 +95,20 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()
 ) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, with all their columns."""
-    copies = near_duplicate_groups(docs, settings).where("NOT kept").select("doc_id")
-    return docs.join(_stored_for_join(copies, columns=1), "doc_id", "left_anti").select(docs["*"])
+    """The rows that :func:`near_duplicate_groups` keeps, with all their columns.
+
+    A kept text that is repeated under its own id stays once, as the row that reads first as a
+    string. Documents without words or without an id all stay.
+    """
+    groups = near_duplicate_groups(docs, settings).where(_LINKABLE)
+    counted = groups.groupBy("doc_id", "kept").count()
+    surplus = _stored_for_join(counted.where("NOT kept OR count > 1").drop("count"), columns=2)
+    single = docs.join(surplus, "doc_id", "left_anti").select(docs["*"])
+    if surplus.where("kept").isEmpty():
+        return single
+    rows = enclose(docs, doc_id=F.col("doc_id")).join(surplus.where("kept"), "doc_id", "left_semi")
+    first = F.min_by("row", F.col("row").cast("string")).alias("row")
+    return single.union(disclose(rows.groupBy("doc_id", F.sha2("row.text", 256)).agg(first)))
 
 
 def _stored_for_join(rows: DataFrame, columns: int) -> DataFrame:
