@@ -30,10 +30,13 @@ _RESULTS = ("target_weight", "block", "release", "deadline", "slot", "position",
 class MixSettings:
     """A row has the ``size`` that this SQL expression gives it, and a block holds ``block_size``.
 
-    Weights are rounded to ``1 / resolution``, and sources below that are pooled and scheduled as
-    one. Nothing is repeated, so the mix ends where sources with more than ``slack`` of the weight
-    have run out. The slack keeps one tiny source from ending it early; with 0 the bound on
-    deviation holds for every source to the end.
+    A period has about ``resolution`` slots at most. Weights that are fractions with a common
+    denominator up to that are met exactly, and others as closely as any such period allows. Sources
+    below ``1 / resolution`` are pooled and scheduled as one.
+
+    Nothing is repeated, so the mix ends where sources with more than ``slack`` of the weight have
+    run out. The slack keeps one tiny source from ending it early; with 0 the bound on deviation
+    holds for every source to the end.
     """
 
     block_size: int = 4096
@@ -54,42 +57,72 @@ def mix_sources(
 
     Every row is returned, with the ``block`` of its source in which it starts, that block's
     ``release``, ``deadline`` and ``slot``, the rounded ``target_weight``, a unique ``position`` to
-    sort by, and ``in_mix``: whether the slot lies before the end of the mix.
+    sort by, and ``in_mix``: whether the slot lies before the end of the mix. Documents stay whole,
+    so a source can lead by the rest of one; :func:`mix_pieces` keeps the bound to the character.
 
     Within a source, documents follow a hash of their id. A null source is a source like any other,
     a null or empty text has size 1, and repeated rows are scheduled one after the other.
     Rows of a source without a positive weight have nulls and are not in the mix.
     """
+    rows, lanes = _lined_up(docs, weights, settings)
+    return disclose(_scheduled(rows, lanes, settings), *_RESULTS)
+
+
+def mix_pieces(
+    docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()
+) -> DataFrame:
+    """Like :func:`mix_sources`, with a row for each block that a document reaches into.
+
+    A piece has its ``start`` and ``length`` in the document's size, and every block but a source's
+    last is exactly full. A row without a weight is one piece. All columns are repeated for each
+    piece, so pass sizes rather than long texts.
+    """
+    rows, lanes = _lined_up(docs, weights, settings)
+    size, before = settings.block_size, F.col("before")
+    end = before + F.col("size")
+    borders = F.when(F.col("lane") >= 0, F.sequence(before - before % size, end - 1, F.lit(size)))
+    first, last = F.greatest(before, "border"), F.least(end, F.col("border") + size)
+    pieces = rows.withColumn("border", F.explode_outer(borders)).withColumns(
+        {"start": first - before, "length": last - first, "before": first}
+    )
+    return disclose(_scheduled(pieces, lanes, settings), "start", "length", *_RESULTS)
+
+
+def take_mix(
+    docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()
+) -> DataFrame:
+    """The rows that :func:`mix_sources` puts into the mix, in its order, with their own columns."""
+    own = {"doc_id": F.col("doc_id"), "source": F.col("source"), "size": _size(settings.size)}
+    mixed = mix_sources(enclose(docs, **own), weights, replace(settings, size="size"))
+    return disclose(mixed.where("in_mix").orderBy("position"))
+
+
+def _lined_up(
+    docs: DataFrame, weights: DataFrame, settings: MixSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``lane`` (else -1) and the size ``before`` them there, and the lanes."""
     rows = enclose(docs, source=F.col("source"), size=_size(settings.size))
     sources = _sources_in_lanes(rows, weights, settings.resolution)
-    lanes = materialize(_period(sources, settings))
-    end = _end_of_mix(lanes, settings.slack)
-
     keyed = rows.select("row", "size", _source_key().alias("key"))
     laned = lookup(keyed, sources.select("key", "lane"), "key", "left").fillna({"lane": -1})
     lined_up = with_running_total(laned, "lane", ["row.doc_id", "size"], F.col("size"), "before")
+    return lined_up, materialize(_period(sources, settings))
+
+
+def _scheduled(rows: DataFrame, lanes: DataFrame, settings: MixSettings) -> DataFrame:
+    """Give each row the block in which it starts, and that block's times."""
     block, inside = f"before DIV {settings.block_size}", F.col("before") % settings.block_size
-    blocks = lined_up.withColumn("block", F.expr(f"if(lane < 0, NULL, {block})"))
-    scheduled = blocks.join(F.broadcast(lanes), "lane", "left").withColumns(
+    blocks = rows.withColumn("block", F.expr(f"if(lane < 0, NULL, {block})"))
+    return blocks.join(F.broadcast(lanes), "lane", "left").withColumns(
         {
             "target_weight": F.expr("share / period"),
             "release": F.expr("block * period DIV share"),
             "deadline": F.expr("((block + 1) * period + share - 1) DIV share"),
             "slot": _slot("block"),
             "position": _slot("block") * settings.block_size + inside,
-            "in_mix": F.coalesce(_slot("block") < end, F.lit(False)),
+            "in_mix": F.coalesce(_slot("block") < _end_of_mix(lanes, settings), F.lit(False)),
         }
     )
-    return disclose(scheduled, *_RESULTS)
-
-
-def take_mix(
-    docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()
-) -> DataFrame:
-    """The rows that :func:`mix_sources` puts into the mix, in its order, with their own columns."""
-    own = {"doc_id": F.col("doc_id"), "source": F.col("source"), "size": _size(settings.size)}
-    mixed = mix_sources(enclose(docs, **own), weights, replace(settings, size="size"))
-    return disclose(mixed.where("in_mix").orderBy("position"))
 
 
 def _size(expression: str) -> Column:
@@ -122,22 +155,42 @@ def _sources_in_lanes(rows: DataFrame, weights: DataFrame, resolution: int) -> D
 
 
 def _period(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """For each lane its ``blocks``, its ``share`` of the ``period``, and its ``turns`` there.
+    """For each lane its ``supply``, its ``share`` of the ``period``, and its ``turns`` there.
 
     There are at most ``resolution + 1`` lanes, so they fit into one row and can be broadcast.
     """
     lanes = sources.groupBy("lane").agg(
-        F.expr("CAST(greatest(1, round(sum(slots))) AS long) AS share"),
-        F.expr(f"(sum(size) - 1) DIV {settings.block_size} + 1 AS blocks"),
+        (F.round(F.sum("slots"), 6) / settings.resolution).alias("weight"),
+        F.sum("size").alias("supply"),
     )
-    together = lanes.agg(
-        F.sort_array(F.collect_list(F.struct("lane", "share", "blocks"))).alias("lanes"),
-        F.sum("share").alias("period"),
+    together = lanes.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("lanes"))
+    turns = _earliest_deadline_first(F.col("share"), F.col("period"))
+    return (
+        _with_closest_shares(together, settings.resolution)
+        .select("period", F.inline(F.arrays_zip("lanes", "share", turns.alias("turns"))))
+        .select("lanes.lane", "lanes.supply", "share", "period", "turns")
     )
-    turns = _earliest_deadline_first(F.col("lanes.share"), F.col("period"))
-    return together.select(
-        "period", F.inline(F.arrays_zip(F.col("lanes"), turns.alias("turns")))
-    ).select("lanes.*", "period", "turns")
+
+
+def _with_closest_shares(together: DataFrame, resolution: int) -> DataFrame:
+    """Add the ``period``, and each lane's whole ``share`` of it, that miss the weights by least.
+
+    Short periods need no trial, since each has a multiple above half of ``resolution``.
+    """
+
+    def share(weight: Column) -> Column:
+        return F.greatest(F.round(weight * F.col("aim")), F.lit(1)).cast("long")
+
+    def error(share: Column, weight: Column) -> Column:
+        return F.round(F.abs(share / F.col("period") - weight), 7)
+
+    aims = F.sequence(F.lit(resolution // 2 + 1), F.lit(resolution))
+    tried = (
+        together.withColumn("aim", F.explode(aims))
+        .withColumn("share", F.transform("lanes.weight", share))
+        .withColumn("period", F.expr("aggregate(share, 0L, (total, more) -> total + more)"))
+    )
+    return tried.orderBy(F.array_max(F.zip_with("share", "lanes.weight", error)), "aim").limit(1)
 
 
 def _earliest_deadline_first(shares: Column, period: Column) -> Column:
@@ -160,8 +213,12 @@ def _earliest_deadline_first(shares: Column, period: Column) -> Column:
     return F.aggregate(counting(period), no_turns, give_slot)
 
 
-def _end_of_mix(lanes: DataFrame, slack: float) -> int:
-    """The first slot by which lanes with more than ``slack`` of the weight lack a block."""
-    dry = lanes.select("share", "period", _slot("blocks").alias("slot"))
+def _end_of_mix(lanes: DataFrame, settings: MixSettings) -> int:
+    """The first slot by which lanes with more than ``slack`` of the weight have run out.
+
+    A lane runs out right after a block that it cannot fill, or else at the first that it lacks.
+    """
+    short = (F.col("supply") % settings.block_size > 0).cast("int")
+    dry = lanes.withColumn("slot", _slot(f"(supply DIV {settings.block_size})") + short)
     dry = dry.withColumn("lost", F.sum("share").over(Window.orderBy("slot")) / F.col("period"))
-    return dry.where(F.col("lost") > slack).agg(F.min("slot")).first()[0] or 0
+    return dry.where(F.col("lost") > settings.slack).agg(F.min("slot")).first()[0] or 0

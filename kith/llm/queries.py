@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kith.llm.expressions import or_empty
-from kith.llm.mixing import MixSettings, mix_sources, tempered_weights
+from kith.llm.mixing import MixSettings, mix_pieces, tempered_weights
 from kith.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
 from kith.llm.neighbours import build_index, nearest_neighbours
 from kith.llm.packing import cut_documents, place_pieces
@@ -162,7 +162,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its slot in a mix that tempers the sizes of the sources."""
+    """Give every piece of every document its slot in a mix that tempers the sources' sizes."""
     docs = read_table(spark, data_dir, "documents")
     sized = materialize(docs.selectExpr("doc_id", "source", "bigint(length(text)) AS n_chars"))
-    return mix_sources(sized, tempered_weights(sized, size="n_chars"), MixSettings(size="n_chars"))
+    return mix_pieces(sized, tempered_weights(sized, size="n_chars"), MixSettings(size="n_chars"))

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from kith.llm import queries
-from kith.llm.mixing import MixSettings, mix_sources, take_mix, tempered_weights
+from kith.llm.mixing import MixSettings, mix_pieces, mix_sources, take_mix, tempered_weights
 from kith.runtime.session import report_table
 from tests.helpers import assert_rows, executed_plan, rows_of, table_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
@@ -52,6 +52,30 @@ def test_every_prefix_is_within_one_block_of_the_targets(spark):
         assert all(abs(served[s] - weight * (slot + 1)) < 1 for s, weight in weights.items())
 
 
+def test_pieces_of_long_documents_keep_sevenths_to_within_one_block(spark):
+    shares, block = {"a": 1, "b": 2, None: 4}, 10
+    rows = [(i, "x" * (i * i % 700), list(shares)[i % 3]) for i in range(300)]
+    rows += [(300, None, "a"), (301, "x" * 95, "unweighted")]
+    docs = with_clashes(documents(spark, rows), "border", "start", "length")
+    weights = report_table(spark, shares.items(), WEIGHTS)
+    columns = ("doc_id", "start", "length", "source", "slot", "in_mix")
+    pieces = rows_of(mix_pieces(docs, weights, MixSettings(block, 100, 0)).select(*columns))
+
+    covered, slots = Counter(), Counter()
+    for doc_id, start, length, source, slot, in_mix in sorted(pieces):
+        assert start == covered[doc_id] and (slot is None) == (source == "unweighted")
+        covered[doc_id] += length
+        slots.update({(slot, source): length} if in_mix else {})
+    assert covered == {i: len(text or " ") for i, text, _ in rows}
+    assert sorted(slot for slot, _ in slots) == list(range(len(slots))) and len(slots) > 5000
+
+    served = Counter()
+    for (slot, source), length in sorted(slots.items()):
+        served[source] += length
+        assert length == block or slot == len(slots) - 1
+        assert all(abs(served[s] - served.total() * n / 7) < block for s, n in shares.items())
+
+
 def test_light_sources_share_a_lane_and_a_tiny_one_does_not_end_the_mix(spark):
     counts = {"big": 300, "tiny": 1, "unwanted": 5, "unknown": 5}
     counts |= {f"site{n}": 1 for n in range(200)}
@@ -79,6 +103,7 @@ def test_odd_rows_get_places_that_do_not_depend_on_partitioning(spark):
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert take_mix(docs, tempered_weights(docs)).count() == 0
+    assert mix_pieces(docs, tempered_weights(docs)).count() == 0
 
 
 def test_the_sample_corpus_meets_its_targets(spark, larger_social_dir):
@@ -87,10 +112,11 @@ def test_the_sample_corpus_meets_its_targets(spark, larger_social_dir):
     }
     schedule = queries.source_schedule(spark, larger_social_dir)
     assert "Python" not in executed_plan(schedule)
-    rows = rows_of(schedule.select("doc_id", "source", "target_weight", "in_mix"))
-    assert sorted(row[0] for row in rows) == sorted(sizes)
-    taken = Counter()
-    for doc_id, source, _, in_mix in rows:
-        taken[source] += sizes[doc_id] * in_mix
-    shares = {source: size / taken.total() for source, size in taken.items()}
-    assert shares == pytest.approx({source: target for _, source, target, _ in rows}, abs=0.015)
+    rows = rows_of(schedule.select("doc_id", "source", "target_weight", "in_mix", "length"))
+    covered, taken = Counter(), Counter()
+    for doc_id, source, _, in_mix, length in rows:
+        covered[doc_id] += length
+        taken[source] += length * in_mix
+    assert covered == {doc_id: max(size, 1) for doc_id, size in sizes.items()}
+    targets = {source: target * taken.total() for _, source, target, *_ in rows}
+    assert taken == pytest.approx(targets, abs=MixSettings().block_size)
