@@ -51,9 +51,12 @@ class CirculantMinHash:
     def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
         """The first permutation, and for each place of the second a view of all its shifts."""
         random, shifts = np.random.default_rng(self.seed), self.bands * self.rows
-        universe = np.arange(2**_UNIVERSE_BITS, dtype=np.uint32)
-        first, second = random.permutation(universe), random.permutation(universe)
-        return first, sliding_window_view(np.concatenate([second, second[: shifts - 1]]), shifts)
+        size = 2**_UNIVERSE_BITS
+        first, second = (np.arange(size + more, dtype=np.uint32) for more in (0, shifts - 1))
+        random.shuffle(first)
+        random.shuffle(second[:size])
+        second[size:] = second[: shifts - 1]
+        return first, sliding_window_view(second, shifts)
 
     def signature(self, hashes: np.ndarray) -> np.ndarray:
         """Coordinate ``k`` is the least ``second[first[x] + k]`` over a non-empty set."""

@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from kith.runtime.session import report_table
 
 ID_TYPE = np.dtype("<u4")
 
+_PORTION_BYTES = 2**20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SEATS = "length long, first_rank long, end_rank long, abreast long, first_sequence long, at long"
 
@@ -45,7 +47,8 @@ def cut_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _pieces(batch, encoder_for(definition.value), capacity, end_id)
+            for portion in _portions(batch):
+                yield _pieces(portion, encoder_for(definition.value), capacity, end_id)
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     return texts.mapInArrow(cut, _PIECES)
@@ -87,6 +90,13 @@ def join_sequences(placed: DataFrame, capacity: int = 1024, pad_id: int = 0) ->
     )
 
 
+def _portions(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Short runs of whole rows, for tokenizing takes many times the memory of the text."""
+    portion = np.cumsum(pc.binary_length(docs["text"]).to_numpy()) // _PORTION_BYTES
+    _, firsts, counts = np.unique(portion, return_index=True, return_counts=True)
+    return map(docs.slice, firsts.tolist(), counts.tolist())
+
+
 def _pieces(docs: pa.RecordBatch, encoder: Encoder, capacity: int, end_id: int) -> pa.RecordBatch:
     ids, borders = encoder.encode(docs["text"])
     ids = np.insert(ids, borders[1:], end_id).astype(ID_TYPE, copy=False)

@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 800_000
-_REMEMBERED_BYTES = 16 * 2**20
+_REMEMBERED_WORDS = 200_000
+_REMEMBERED_BYTES = 4 * 2**20
 _WORDS_PER_CALL = 64
 
 # With any of these, the ids of a word vary or its tokens do not add up to its bytes.
