@@ -6,8 +6,14 @@ Each slot goes to the released block with the earliest deadline, so after any ``
 has had ``w * t`` blocks, give or take less than one.
 
 Weights are whole numbers of slots per period, so the schedule repeats. It is worked out for one
-period, and every block finds its slot by a join. Only Spark's own functions are used, and no source
-is sorted in one task.
+period, and every block finds its slot by a join.
+
+If some source is too light for a slot in every period, there is no short period to repeat. All
+sources then become the leaves of a binary tree, where each node deals its slots to its two sides in
+proportion to their weights. That takes any number of sources at their own weights, and keeps each
+less than one and a half blocks from ``w * t``; a block can miss its window by half the window.
+
+Only Spark's own functions are used, and no source is sorted in one task.
 """
 
 from __future__ import annotations
@@ -24,6 +30,10 @@ from kith.runtime.scratch import materialize, materialize_measured
 
 _CHARACTERS = "length(text)"
 _RESULTS = ("target_weight", "block", "release", "deadline", "slot", "position", "in_mix")
+_WEIGHT_UNITS = 10**12
+_TOP_LEVEL = _WEIGHT_UNITS.bit_length()
+_BAND_BITS = 6
+_DIGIT_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -31,8 +41,8 @@ class MixSettings:
     """A row has the ``size`` that this SQL expression gives it, and a block holds ``block_size``.
 
     A period has about ``resolution`` slots at most. Weights that are fractions with a common
-    denominator up to that are met exactly, and others as closely as any such period allows. Sources
-    below ``1 / resolution`` are pooled and scheduled as one.
+    denominator up to that are met exactly, and others as closely as any such period allows. If a
+    source is below ``1 / resolution``, all are scheduled by the tree, to twelve decimal places.
 
     Nothing is repeated, so the mix ends where sources with more than ``slack`` of the weight have
     run out. The slack keeps one tiny source from ending it early; with 0 the bound on deviation
@@ -102,25 +112,25 @@ def _lined_up(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows with their ``lane`` (else -1) and the size ``before`` them there, and the lanes."""
     rows = enclose(docs, source=F.col("source"), size=_size(settings.size))
-    sources = _sources_in_lanes(rows, weights, settings.resolution)
+    sources, lanes = _lanes(rows, weights, settings)
     keyed = rows.select("row", "size", _source_key().alias("key"))
     laned = lookup(keyed, sources.select("key", "lane"), "key", "left").fillna({"lane": -1})
     lined_up = with_running_total(laned, "lane", ["row.doc_id", "size"], F.col("size"), "before")
-    return lined_up, materialize(_period(sources, settings))
+    return lined_up, materialize(lanes)
 
 
 def _scheduled(rows: DataFrame, lanes: DataFrame, settings: MixSettings) -> DataFrame:
     """Give each row the block in which it starts, and that block's times."""
     block, inside = f"before DIV {settings.block_size}", F.col("before") % settings.block_size
     blocks = rows.withColumn("block", F.expr(f"if(lane < 0, NULL, {block})"))
-    return blocks.join(F.broadcast(lanes), "lane", "left").withColumns(
+    slotted = lookup(blocks, lanes, "lane", "left").withColumn("slot", _slot(lanes, "block"))
+    return slotted.withColumns(
         {
             "target_weight": F.expr("share / period"),
-            "release": F.expr("block * period DIV share"),
-            "deadline": F.expr("((block + 1) * period + share - 1) DIV share"),
-            "slot": _slot("block"),
-            "position": _slot("block") * settings.block_size + inside,
-            "in_mix": F.coalesce(_slot("block") < _end_of_mix(lanes, settings), F.lit(False)),
+            "release": F.expr(f"{_wide('block')} * period DIV share"),
+            "deadline": F.expr(f"({_wide('block + 1')} * period + share - 1) DIV share"),
+            "position": F.col("slot") * settings.block_size + inside,
+            "in_mix": F.coalesce(F.col("slot") < _end_of_mix(lanes, settings), F.lit(False)),
         }
     )
 
@@ -134,30 +144,98 @@ def _source_key() -> Column:
     return F.array(F.col("source").cast("string"))
 
 
-def _slot(block: str) -> Column:
-    """The slot of a lane's block: whole periods, and the lane's turn within one."""
-    return F.expr(f"{block} DIV share * period + turns[CAST({block} % share AS int)]")
+def _wide(number: str) -> str:
+    """A whole number in a type in which its product with a share cannot overflow."""
+    return f"CAST({number} AS decimal(19, 0))"
+
+
+def _slot(lanes: DataFrame, block: str) -> Column:
+    """The slot of a lane's block, by its ``turns`` in the period or by its ``splits`` in the tree.
+
+    A side's ``i``-th slot is the slot of its node in which it has earned ``i + 1/2``. Where both
+    sides get there on the border of two slots, the left one goes first.
+    """
+    if "turns" in lanes.columns:
+        return F.expr(f"{block} DIV share * period + turns[CAST({block} % share AS int)]")
+    above = f"({_wide('2 * i + 1')} * node.whole - int(node.is_left)) DIV (2 * node.part)"
+    return F.expr(f"aggregate(splits, {block}, (i, node) -> {above})")
 
 
-def _sources_in_lanes(rows: DataFrame, weights: DataFrame, resolution: int) -> DataFrame:
-    """``key, size, slots, lane`` of each weighted source. Lane 0 is the pool of the light ones."""
+def _lanes(
+    rows: DataFrame, weights: DataFrame, settings: MixSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The weighted sources, each with its ``key`` and its own ``lane``, and the lanes' schedule."""
     sizes = rows.groupBy(_source_key().alias("key")).agg(F.sum("size").alias("size"))
     positive = weights.where("weight > 0 AND NOT isnan(weight)")
     stated = positive.groupBy(_source_key().alias("key")).agg(F.max("weight").alias("weight"))
-    sources, totals = materialize_measured(sizes.join(stated, "key"), weight=F.sum("weight"))
-    slots = F.round(F.col("weight") * resolution / (totals["weight"] or 1), 6)
-    sources = sources.withColumn("slots", slots)
+    sources, totals = materialize_measured(
+        sizes.join(stated, "key").withColumn("weight", F.col("weight").cast("double")),
+        weight=F.coalesce(F.sum("weight"), F.lit(1.0)),
+        lightest=F.coalesce(F.min("weight"), F.lit(1.0)),
+    )
+    if round(totals["lightest"] * settings.resolution / totals["weight"], 6) < 1:
+        units = F.round(F.col("weight") / totals["weight"] * _WEIGHT_UNITS).cast("long")
+        shared = sources.withColumn("share", F.greatest(units, F.lit(1)))
+        leaves = materialize(_as_leaves(shared, settings.resolution))
+        return leaves, _tree(leaves)
+
+    # Every source has a whole slot, so there are at most ``resolution`` of them.
+    slots = F.round(F.col("weight") * settings.resolution / totals["weight"], 6)
+    lane = F.expr("bigint(row_number() OVER (ORDER BY key))")
+    numbered = materialize(sources.withColumns({"slots": slots, "lane": lane}))
+    return numbered, _period(numbered, settings)
+
+
+def _as_leaves(sources: DataFrame, resolution: int) -> DataFrame:
+    """Give each source a ``height`` in the tree, and a ``lane`` whose bits are its path there.
 
-    # At most ``resolution`` sources can have a whole slot each, so the limit only states the bound.
-    heavy = sources.where("slots >= 1").orderBy("key").limit(resolution)
-    numbered = heavy.selectExpr("key", "bigint(row_number() OVER (ORDER BY key)) AS lane")
-    return materialize(sources.join(F.broadcast(numbered), "key", "left").fillna({"lane": 0}))
+    Heaviest first, each takes a stretch of numbers as long as the largest power of two within its
+    ``share``. So sources of like weight are paired, and weights about double from node to node.
+    The light sources have one side of the root to themselves, which spreads them evenly as a whole.
+    """
+    spare = f"greatest(height - {_BAND_BITS}, 0)"
+    band = F.struct(
+        (F.col("share") * resolution < _WEIGHT_UNITS).alias("is_light"),
+        F.expr(f"shiftleft(shiftright(share, {spare}), {spare})").alias("least_share"),
+    )
+    banded = sources.withColumn("height", F.length(F.bin("share")) - 1).withColumn("band", band)
+    stretch = F.expr("shiftleft(1L, height)")
+    # The number of bands is logarithmic in the range of the shares, so they can meet in one task.
+    bands = banded.groupBy("band").agg(F.sum(stretch).alias("stretch"))
+    heavier = "sum(stretch) OVER (PARTITION BY band.is_light ORDER BY band DESC) - stretch"
+    starts = bands.selectExpr("band", f"if(band.is_light, {2**_TOP_LEVEL}, 0) + {heavier} AS start")
+    placed = lookup(with_running_total(banded, "band", ["key"], stretch, "inside"), starts, "band")
+    return placed.selectExpr("key", "size", "share", "height", "start + inside AS lane")
+
+
+def _tree(leaves: DataFrame) -> DataFrame:
+    """For each lane its ``supply``, its ``share`` of the ``period``, and the ``splits`` above it.
+
+    A split is off by at most half a slot, of which a source bears its part of that side's weight.
+    From the leaf upwards these parts sum to less than 1 + 1 + 1/2 + 1/4 + ..., hence the bound.
+    """
+    period = leaves.agg(F.sum("share")).first()[0]
+    levels = F.explode(F.sequence("height", F.lit(_TOP_LEVEL)))
+    paths = leaves.withColumn("level", levels).selectExpr(
+        "*", "shiftright(lane, level + 1) AS node", "getbit(lane, level) = 0 AS is_left"
+    )
+    nodes = paths.groupBy("level", "node").agg(
+        F.sum("share").alias("whole"), F.expr("sum(if(is_left, share, 0)) AS on_left")
+    )
+    part = F.expr("if(is_left, on_left, whole - on_left)")
+    split = F.when(part < F.col("whole"), F.struct("level", "is_left", part.alias("part"), "whole"))
+    return (
+        lookup(paths, nodes, ["level", "node"])
+        .groupBy("lane", F.col("size").alias("supply"), "share")
+        .agg(F.sort_array(F.collect_list(split)).alias("splits"))
+        .withColumn("period", F.lit(period))
+    )
 
 
 def _period(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """For each lane its ``supply``, its ``share`` of the ``period``, and its ``turns`` there.
 
-    There are at most ``resolution + 1`` lanes, so they fit into one row and can be broadcast.
+    There are at most ``resolution`` lanes, so they fit into one row and can be broadcast.
     """
     lanes = sources.groupBy("lane").agg(
         (F.round(F.sum("slots"), 6) / settings.resolution).alias("weight"),
@@ -216,9 +294,29 @@ def _earliest_deadline_first(shares: Column, period: Column) -> Column:
 def _end_of_mix(lanes: DataFrame, settings: MixSettings) -> int:
     """The first slot by which lanes with more than ``slack`` of the weight have run out.
 
-    A lane runs out right after a block that it cannot fill, or else at the first that it lacks.
+    In a period, a lane runs out right after a block that it cannot fill, or else at the first that
+    it lacks. In the tree, a light source's only block can come long before it is due, so a lane
+    runs out once it has given its last block and its target has caught up with its supply.
     """
-    short = (F.col("supply") % settings.block_size > 0).cast("int")
-    dry = lanes.withColumn("slot", _slot(f"(supply DIV {settings.block_size})") + short)
-    dry = dry.withColumn("lost", F.sum("share").over(Window.orderBy("slot")) / F.col("period"))
-    return dry.where(F.col("lost") > settings.slack).agg(F.min("slot")).first()[0] or 0
+    size = settings.block_size
+    if "turns" in lanes.columns:
+        slot = _slot(lanes, f"(supply DIV {size})") + (F.col("supply") % size > 0).cast("int")
+    else:
+        caught_up = F.expr(f"{_wide('supply')} * period DIV ({_wide('share')} * {size})")
+        slot = F.greatest(_slot(lanes, f"((supply - 1) DIV {size})") + 1, caught_up)
+    dry = lanes.select("share", "period", slot.alias("slot"))
+    last = dry.agg(F.max("slot")).first()[0] or 0
+
+    # The slot is found digit by digit, so that only the totals of one digit meet in one task.
+    end = 0
+    for shift in reversed(range(0, last.bit_length(), _DIGIT_BITS)):
+        digit = F.shiftright(F.greatest(F.col("slot") - end, F.lit(0)), shift)
+        totals = (
+            dry.where(digit < 2**_DIGIT_BITS)
+            .groupBy(digit.alias("digit"), "period")
+            .agg(F.sum("share").alias("share"))
+            .withColumn("lost", F.sum("share").over(Window.orderBy("digit")) / F.col("period"))
+        )
+        found = totals.where(F.col("lost") > settings.slack).agg(F.min("digit")).first()[0]
+        end += (found or 0) << shift
+    return end

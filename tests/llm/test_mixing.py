@@ -89,6 +89,30 @@ def test_light_sources_share_a_lane_and_a_tiny_one_does_not_end_the_mix(spark):
     assert Counter(sources[:20]) == {"site": 10, "big": 10}
 
 
+def test_each_of_many_unequal_sources_keeps_to_its_own_weight(spark):
+    counts = {f"site{n}": 200 if n % 40 == 0 else 2 + n % 23 for n in range(1500)} | {None: 3000}
+    total = sum(count**0.7 for count in counts.values())
+    weights = {source: count**0.7 / total for source, count in counts.items()}
+    docs = one_block_each(spark, counts)
+    mixed = mix_sources(docs, tempered_weights(docs), MixSettings(4, slack=0))
+    columns = ("slot", "source", "block", "release", "deadline", "target_weight", "in_mix")
+    rows = sorted(rows_of(mixed.select(*columns)), key=lambda row: row[0])
+    assert len({slot for slot, *_ in rows}) == sum(counts.values())
+
+    served, taken = Counter(), Counter()
+    for slot, source, block, release, deadline, target, in_mix in rows:
+        weight = weights[source]
+        assert block == served[source] and abs(target - weight) < 1e-10
+        assert abs(release - block / weight) < 1.01
+        assert abs(deadline - (block + 1) / weight) < 1.01
+        # A source lags most just before one of its slots, and leads most just after.
+        assert weight * slot - block < 1.5 and block + 1 - weight * (slot + 1) < 1.5
+        served[source] += 1
+        taken[source] += in_mix
+    assert taken.total() == pytest.approx(2 / min(weights.values()), rel=0.01)
+    assert all(abs(taken[s] - weight * taken.total()) < 1.5 for s, weight in weights.items())
+
+
 def test_odd_rows_get_places_that_do_not_depend_on_partitioning(spark):
     rows = ODD_ROWS + [(i, prose(i, 20), ("web", "books", None)[i % 3]) for i in range(60)]
     docs = with_clashes(documents(spark, rows), "slot", "lane", "key", "weight")
