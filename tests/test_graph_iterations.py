@@ -124,6 +124,20 @@ def test_few_seeds_recover_cliques_of_any_size(spark):
     assert_rows(grown, [(group, vid) for group, (clique, _) in wanted for vid in clique])
 
 
+def test_few_seeds_recover_sparse_communities_with_the_defaults(spark):
+    # Rings of 100 vertices with 10 neighbours each; two steps reach at most 61 of them.
+    rings = [range(start, start + 100) for start in range(0, 600, 100)]
+    strides = (1, 3, 8, 17, 29)
+    edges = [(r[at], r[(at + by) % 100], 1) for r in rings for at in range(100) for by in strides]
+    core = range(1000, 1100)
+    edges += [(a, b, 1) for a, b in combinations(core, 2)]
+    edges += [(ring[0], vid, 1) for ring, vid in zip(rings, core, strict=False)]
+    seeds = [(count, vid) for count in (1, 2, 3) for vid in rings[count][50 : 50 + count]]
+    groups = report_table(spark, seeds, "group_id bigint, vid bigint")
+    grown = expand_groups(edge_frame(spark, edges), groups).select("group_id", "vid", "conductance")
+    assert_rows(grown, [(count, vid, 1 / 1001) for count in (1, 2, 3) for vid in rings[count]])
+
+
 def test_mass_goes_on_beyond_the_neighbours_of_the_seeds(spark):
     edges = [(a, b, 1) for a, b in pairwise(range(7))]
     edges += [(a, b, 1) for a, b in combinations(range(10, 20), 2)]
