@@ -20,16 +20,21 @@ _IS_OWN = "weight_in IS NOT NULL"
 
 
 def neighborhoods(
-    edges: DataFrame, vertices: DataFrame, movable: Column | None = None
+    edges: DataFrame, vertices: DataFrame, movable: Column | None = None, spread_k: bool = True
 ) -> DataFrame:
     """The arcs for :class:`MoveRule`, each with the ``k`` of its vertex.
 
     The arc from a vertex to itself has ``weight_in`` instead of ``w``. It is the only arc of a
     vertex that is not ``movable``, which therefore stays where it is and costs next to nothing.
+    Without ``spread_k`` only that arc has ``k``, which saves a join and suits packed blocks.
     """
     weighed = vertices.withColumn("k", F.col("weight_in") + F.col("s_in"))
     movers = weighed if movable is None else weighed.where(movable)
-    outward = lookup(arcs(edges.select("src", "dst", "w")), movers.select("vid", "k"), "vid")
+    outward = arcs(edges.select("src", "dst", "w"))
+    if spread_k:
+        outward = lookup(outward, movers.select("vid", "k"), "vid")
+    elif movable is not None:
+        outward = lookup(outward, movers.select("vid"), "vid", "left_semi")
     return with_self_arcs(outward, weighed.select("vid", "k", "weight_in"))
 
 
@@ -46,7 +51,6 @@ class MoveRule:
         self, m: Column, factors: str, carried: Sequence[str] = (), shared: Sequence[str] = ()
     ):
         self.factors = factors
-        self._m, self._carried, self._shared = m, carried, shared
         kept = [F.max(name).alias(name) for name in ("k", *shared)]
         kept += [_own_value(name).alias(name) for name in carried]
         self._per_link = [
@@ -65,10 +69,6 @@ class MoveRule:
             for direction, destination in destinations.items()
         }
 
-    def carrying(self, name: str) -> MoveRule:
-        """The same rule with one more carried value."""
-        return MoveRule(self._m, self.factors, [*self._carried, name], self._shared)
-
     def move(self, direction: Direction) -> Update:
         """The step that gives each vertex its next ``community`` and ``modified``."""
         return lambda seen: self._aggregate(seen, self._moves[direction])

@@ -7,15 +7,17 @@ sliced layout has too many for that and sends only the changes: :mod:`kith.plans
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kith.operators.adjacency import Adjacency, SlicedAdjacency
-from kith.operators.move_rule import MoveRule
+from kith.operators.adjacency import Adjacency, SlicedAdjacency, is_small, lay_out
+from kith.operators.arc_blocks import Scoring
+from kith.operators.graph import Graph
+from kith.operators.move_rule import MoveRule, neighborhoods
 from kith.operators.moves import Direction
 from kith.plans.sliced_cycles import SlicedCycles
 from kith.plans.stopping import StopCondition
@@ -26,17 +28,47 @@ log = logging.getLogger(__name__)
 STATE = ("vid", "community", "s_tot", "modified")
 
 
+@contextmanager
+def lay_out_level(
+    graph: Graph,
+    pairs: DataFrame,
+    value_columns: int = len(STATE),
+    movable: Column | None = None,
+    partitions: int | None = None,
+) -> Iterator[Adjacency]:
+    """Lay out the merged ``pairs`` of a graph for cycles: broadcast if it is small, else sliced."""
+    small = is_small(graph, value_columns, partitions)
+    rows = neighborhoods(pairs, graph.vertices, movable, spread_k=small)
+    with lay_out(rows, graph, value_columns, partitions, sliced=not small) as adjacency:
+        yield adjacency
+
+
+def members_of(graph: Graph) -> DataFrame:
+    """Each vertex with its ``community``, ``k`` and ``weight_in``."""
+    return graph.vertices.selectExpr("vid", "community", "weight_in + s_in AS k", "weight_in")
+
+
+def starting_state(graph: Graph, adjacency: Adjacency) -> DataFrame:
+    """Each vertex with its ``community`` and that one's ``s_tot``."""
+    totalled = adjacency.with_group_totals(members_of(graph), "community", s_tot=F.sum("k"))
+    return totalled.select("vid", "community", "s_tot")
+
+
 def cycle_until(
-    stop: StopCondition, rule: MoveRule, adjacency: Adjacency, start: DataFrame
+    stop: StopCondition, graph: Graph, adjacency: Adjacency, zero_first_totals: bool = False
 ) -> tuple[DataFrame, list[dict]]:
-    """Return the last :data:`STATE`, and a tally of every cycle.
+    """Return the last records, as :meth:`MoveRule.describe` gives them, and a tally of every cycle.
 
     A tally has the vertices ``moved``, the ``communities`` and their ``squared_totals`` after the
     cycle, and the ``inner_weight`` before it.
     """
     if isinstance(adjacency, SlicedAdjacency):
-        return _sending_changes(stop, rule, adjacency, start)
-    return _sending_all(stop, rule, adjacency, start)
+        return _sending_changes(stop, graph, adjacency, zero_first_totals)
+    rule, start = MoveRule(graph.m, graph.factors), starting_state(graph, adjacency)
+    if zero_first_totals:
+        start = start.withColumn("s_tot", F.lit(0).cast("bigint"))
+    state, tallies = _sending_all(stop, rule, adjacency, start)
+    return adjacency.step(state, rule.describe), tallies
 
 
 def by_pair(cycle_moves: Sequence[int]) -> list[int]:
@@ -78,11 +110,12 @@ def _sending_all(
 
 
 def _sending_changes(
-    stop: StopCondition, rule: MoveRule, adjacency: SlicedAdjacency, start: DataFrame
+    stop: StopCondition, graph: Graph, adjacency: SlicedAdjacency, zero_first_totals: bool
 ) -> tuple[DataFrame, list[dict]]:
     tallies: list[dict] = []
-    with closing(SlicedCycles(rule, adjacency, start)) as cycles:
+    scoring = Scoring(graph.weight, graph.factors)
+    with closing(SlicedCycles(scoring, adjacency, members_of(graph), zero_first_totals)) as cycles:
         while True:
             tallies += [cycles.run(direction) for direction in Direction]
             if _fires(stop, tallies):
-                return adjacency.settle(cycles.state().select(*STATE)), tallies
+                return cycles.records(), tallies

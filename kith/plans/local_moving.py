@@ -9,13 +9,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kith.operators.adjacency import Adjacency, lay_out
+from kith.operators.adjacency import lay_out
 from kith.operators.edges import undirected
 from kith.operators.graph import RECORD_COLUMNS, Graph
 from kith.operators.modularity import numerator_sums
 from kith.operators.move_rule import MoveRule, neighborhoods
 from kith.operators.moves import Direction
-from kith.plans.cycles import STATE, by_pair, cycle_until
+from kith.plans.cycles import STATE, by_pair, cycle_until, lay_out_level, starting_state
 from kith.plans.stopping import StopCondition, StopRule
 from kith.runtime.scratch import materialize, observed
 
@@ -60,17 +60,11 @@ def optimize_level(
     unordered pair, which saves a shuffle.
     """
     graph.require_positive_weight()
-    rule = MoveRule(graph.m, graph.factors)
-    rows = neighborhoods(graph.edges if folded else undirected(graph.edges), graph.vertices)
-    with lay_out(rows, graph, len(STATE), partitions) as adjacency:
-        start = _starting_state(graph, adjacency)
-        if zero_first_totals:
-            start = start.withColumn("s_tot", F.lit(0).cast("bigint"))
-        state, tallies = cycle_until(stop, rule, adjacency, start)
+    pairs = graph.edges if folded else undirected(graph.edges)
+    with lay_out_level(graph, pairs, partitions=partitions) as adjacency:
+        records, tallies = cycle_until(stop, graph, adjacency, zero_first_totals)
         closing, observation = observed(
-            adjacency.step(state, rule.describe),
-            inner_weight=F.sum("inner_weight"),
-            q=numerator_sums(graph)["q"],
+            records, inner_weight=F.sum("inner_weight"), q=numerator_sums(graph)["q"]
         )
         vertices = materialize(closing.select(*RECORD_COLUMNS), path)
 
@@ -93,11 +87,9 @@ def move_only(graph: Graph, movable: Column, stop: StopCondition = StopRule()) -
     The arcs of the other vertices are left out, so a cycle costs what the movable ones do.
     """
     graph.require_positive_weight()
-    rule = MoveRule(graph.m, graph.factors)
-    rows = neighborhoods(undirected(graph.edges), graph.vertices, movable)
-    with lay_out(rows, graph, len(STATE)) as adjacency:
-        state, _ = cycle_until(stop, rule, adjacency, _starting_state(graph, adjacency))
-        return materialize(state.select("vid", "community"))
+    with lay_out_level(graph, undirected(graph.edges), movable=movable) as adjacency:
+        records, _ = cycle_until(stop, graph, adjacency)
+        return materialize(records.select("vid", "community"))
 
 
 def run_pair(graph: Graph) -> DataFrame:
@@ -116,13 +108,8 @@ def run_pair(graph: Graph) -> DataFrame:
             moved = adjacency.step(state, rule.move(direction)).drop("inner_weight")
             return adjacency.with_group_totals(moved, "community", s_tot=F.sum("k")).drop("k")
 
-        lowered = run_cycle(_starting_state(graph, adjacency), rules[0], Direction.LOWER)
+        lowered = run_cycle(starting_state(graph, adjacency), rules[0], Direction.LOWER)
         lowered = adjacency.relay(lowered.withColumns(halfway))
         raised = run_cycle(lowered, rules[1], Direction.HIGHER)
         moves = "int(lowered) + int(modified) AS moves"
         return materialize(raised.selectExpr("vid", "after_low", "community", "s_tot", moves))
-
-
-def _starting_state(graph: Graph, adjacency: Adjacency) -> DataFrame:
-    members = graph.vertices.selectExpr("vid", "community", "weight_in + s_in AS k")
-    return adjacency.with_group_totals(members, "community", s_tot=F.sum("k")).drop("k")
