@@ -15,7 +15,7 @@ from kith.functions.measures import sum_or_zero
 from kith.operators.edges import arcs, endpoints, neighbor_pairs
 from kith.operators.joins import lookup, lookup_ends
 from kith.runtime.scratch import discard, materialize, materialize_measured
-from kith.runtime.settings import fits_broadcast
+from kith.runtime.settings import bounded_tasks, fits_broadcast
 
 _DEAD_SHARE_TO_REWRITE = 0.25
 
@@ -25,6 +25,11 @@ def peel_core(edges: DataFrame, min_neighbors: int = 5) -> DataFrame:
 
     Returns each endpoint with ``in_core`` and its number of ``core_neighbors``.
     """
+    with bounded_tasks(edges.sparkSession, 2 * edges.count()):
+        return _peel(edges, min_neighbors)
+
+
+def _peel(edges: DataFrame, min_neighbors: int) -> DataFrame:
     pairs = materialize(neighbor_pairs(edges).select("src", "dst"))
     living, settled = pairs.select("*"), False
     while not settled:

@@ -10,6 +10,7 @@ from kith.operators.similarity import similar_pairs
 from kith.plans import components, cores
 from kith.queries.shared_sql import EDGES, LABELLED_GRAPH
 from kith.runtime.scratch import materialize, new_folder
+from kith.runtime.settings import bounded_tasks
 from kith.sources.tables import read_edges, read_labelled_graph, read_labels
 
 
@@ -150,7 +151,8 @@ def core_pruning(spark: SparkSession, data_dir: str, folder: str | None = None)
     graph_edges = read_edges(spark, data_dir)
     core = cores.peel_core(graph_edges)
     folder = folder or new_folder(spark, "core_pruning")
-    cores.core_edges(graph_edges, core).write.parquet(folder)
+    with bounded_tasks(spark, graph_edges.count()):
+        cores.core_edges(graph_edges, core).write.parquet(folder)
     return core
 
 
