@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kith.operators.adjacency import lay_out
+from kith.operators.adjacency import SlicedAdjacency
+from kith.operators.arc_blocks import Scoring
 from kith.operators.edges import undirected
 from kith.operators.graph import RECORD_COLUMNS, Graph
 from kith.operators.modularity import numerator_sums
-from kith.operators.move_rule import MoveRule, neighborhoods
+from kith.operators.move_rule import MoveRule
 from kith.operators.moves import Direction
-from kith.plans.cycles import STATE, by_pair, cycle_until, lay_out_level, starting_state
+from kith.plans.cycles import STATE, by_pair, cycle_until, lay_out_level, members_of, starting_state
+from kith.plans.sliced_cycles import SlicedCycles
 from kith.plans.stopping import StopCondition, StopRule
 from kith.runtime.scratch import materialize, observed
 
@@ -101,8 +104,9 @@ def run_pair(graph: Graph) -> DataFrame:
     graph.require_positive_weight()
     halfway = {"after_low": F.col("community"), "lowered": F.col("modified")}
     rules = [MoveRule(graph.m, graph.factors, carried) for carried in ((), list(halfway))]
-    rows = neighborhoods(undirected(graph.edges), graph.vertices)
-    with lay_out(rows, graph, len(STATE) + 1) as adjacency:
+    with lay_out_level(graph, undirected(graph.edges), len(STATE) + 1) as adjacency:
+        if isinstance(adjacency, SlicedAdjacency):
+            return _sliced_pair(graph, adjacency)
 
         def run_cycle(state: DataFrame, rule: MoveRule, direction: Direction) -> DataFrame:
             moved = adjacency.step(state, rule.move(direction)).drop("inner_weight")
@@ -113,3 +117,19 @@ def run_pair(graph: Graph) -> DataFrame:
         raised = run_cycle(lowered, rules[1], Direction.HIGHER)
         moves = "int(lowered) + int(modified) AS moves"
         return materialize(raised.selectExpr("vid", "after_low", "community", "s_tot", moves))
+
+
+def _sliced_pair(graph: Graph, adjacency: SlicedAdjacency) -> DataFrame:
+    scoring = Scoring(graph.weight, graph.factors)
+    with closing(SlicedCycles(scoring, adjacency, members_of(graph))) as cycles:
+        for direction in Direction:
+            cycles.run(direction)
+        start = graph.vertices.selectExpr("vid", "community AS start")
+        return materialize(
+            cycles.state()
+            .join(start, "vid")
+            .join(cycles.moves().select("vid", "origin"), "vid", "left")
+            .withColumn("after_low", F.coalesce("origin", "community"))
+            .withColumn("moves", F.expr("int(after_low != start) + int(community != after_low)"))
+            .select("vid", "after_low", "community", "s_tot", "moves")
+        )
