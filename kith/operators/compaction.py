@@ -10,6 +10,7 @@ from kith.operators.graph import RECORD_COLUMNS, starting_records, vertex_table
 from kith.operators.joins import lookup
 from kith.operators.labels import between_communities, community_totals
 from kith.runtime.scratch import materialize
+from kith.runtime.settings import bounded_tasks
 
 
 def collapse_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -35,9 +36,11 @@ def write_collapsed(
 
     Detection can start from them.
     """
-    between = materialize(collapse_edges(edges, vertices), f"{folder}/edges")
-    records = starting_records(collapse_vertices(vertices, between))
-    return between, materialize(records.select(*RECORD_COLUMNS, "members"), f"{folder}/vertices")
+    with bounded_tasks(edges.sparkSession, 2 * edges.count()):
+        between = materialize(collapse_edges(edges, vertices), f"{folder}/edges")
+        records = starting_records(collapse_vertices(vertices, between))
+        saved = materialize(records.select(*RECORD_COLUMNS, "members"), f"{folder}/vertices")
+    return between, saved
 
 
 def label_leaves(edges: DataFrame) -> DataFrame:
@@ -45,14 +48,9 @@ def label_leaves(edges: DataFrame) -> DataFrame:
 
     A leaf has no self-loop. Of two leaves that are each other's neighbour, the smaller id stays.
     """
-    vertices = materialize(
-        arcs(edges)
-        .groupBy("vid")
-        .agg(
-            F.sum("w").alias("s_in"),
-            F.when(F.min("nbr") == F.max("nbr"), F.min("nbr")).alias("stem"),
-        )
-    )
+    stem = F.when(F.min("nbr") == F.max("nbr"), F.min("nbr")).alias("stem")
+    with bounded_tasks(edges.sparkSession, 2 * edges.count()):
+        vertices = materialize(arcs(edges).groupBy("vid").agg(F.sum("w").alias("s_in"), stem))
     leaves = vertices.where("stem IS NOT NULL").selectExpr("vid AS stem", "true AS stem_is_leaf")
     stays = F.col("stem_is_leaf") & (F.col("vid") < F.col("stem"))
     with_stems = vertices.withColumn("stem", F.coalesce("stem", "vid"))

@@ -1,5 +1,6 @@
 """Jobs over narrow rows size their tasks by rows, whatever the session's partition count."""
 
+from kith.operators import compaction
 from kith.plans import cores
 from kith.runtime.settings import PARTITION_ROWS, overridden
 
@@ -28,3 +29,12 @@ def test_peeling_bounds_the_rows_of_a_task(spark, monkeypatch):
         assert cores.peel_core(ring(spark), 2).where("in_core").count() == 4000
         assert spark.conf.get(PARTITIONS) == "1"
     assert sizes == {("4", "16000")}
+
+
+def test_folding_bounds_the_rows_of_a_task(spark, monkeypatch, tmp_path):
+    sizes = sizes_when_saving(spark, monkeypatch, compaction)
+    with overridden(spark, FEW_LARGE_TASKS):
+        vertices = compaction.label_leaves(ring(spark))
+        _, folded = compaction.write_collapsed(ring(spark), vertices, str(tmp_path))
+    assert folded.count() == 4000
+    assert sizes == {("4", "16000")}
