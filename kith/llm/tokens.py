@@ -1,14 +1,16 @@
 """Token ids of many texts at once, by a ``tokenizers`` file.
 
-A byte-level tokenizer always starts a new token at a space that precedes a visible character. Such
-a tokenizer is therefore asked only about words that it has not met yet, and the ids of a text are
-put together from those of its words. Other tokenizers are given the whole texts.
+A byte-level tokenizer always starts a new token at a space that precedes a visible character, and
+at a punctuation mark that follows a letter. Such a tokenizer is therefore asked only about words
+that it has not met yet, and the ids of a text are put together from those of its words. Other
+tokenizers are given the whole texts.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import string
 from functools import lru_cache
 from itertools import chain
 
@@ -25,6 +27,7 @@ _UNPLAIN_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "
 
 # UTF-8 bytes that may begin a white space character.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 @lru_cache(maxsize=1)
@@ -42,6 +45,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_at_spaces(json.loads(definition))
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marks = set(string.punctuation).difference("_", *added)
+        self._is_mark = np.isin(np.arange(256), list(map(ord, marks)))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -53,12 +59,19 @@ class Encoder:
         if not self._by_words:
             return self._ask(texts)
         content, text_borders = _buffers(texts.cast(pa.string()))
-        borders = _borders(len(content), text_borders, _word_starts(content))
+        borders = _borders(len(content), text_borders, self._word_starts(content))
         places = self._places(_strings(content, borders))
         ids = self._word_ids.take(places)
         self._forget_newest()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[borders.searchsorted(text_borders)]
 
+    def _word_starts(self, content: np.ndarray) -> np.ndarray:
+        """Where a token must start. Marks that could belong to an added token do not count."""
+        spaces = np.flatnonzero(content[:-1] == ord(" "))
+        marks = np.flatnonzero(self._is_mark.take(content[1:])) + 1
+        before_visible = ~_MAY_BEGIN_SPACE[content[spaces + 1]]
+        return np.r_[spaces[before_visible], marks[_IS_LETTER[content[marks - 1]]]]
+
     def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
         each = [
@@ -73,7 +86,7 @@ class Encoder:
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         content, borders = _buffers(coded.dictionary[known:])
         # New words are asked about in runs. One that began a text must also begin a run.
-        follows = np.isin(borders[:-1], _word_starts(content)) & (np.diff(borders) > 1)
+        follows = np.isin(borders[:-1], self._word_starts(content)) & (np.diff(borders) > 1)
         runs = _borders(len(content), borders[:-1][~follows], borders[::_WORDS_PER_CALL])
         ids, _ = self._ask(_strings(content, runs))
         id_borders = np.cumsum(self._token_bytes[ids]).searchsorted(borders, side="right")
@@ -106,11 +119,6 @@ def _splits_at_spaces(definition: dict) -> bool:
     )
 
 
-def _word_starts(content: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero(content[:-1] == ord(" "))
-    return spaces[~_MAY_BEGIN_SPACE[content[spaces + 1]]]
-
-
 def _borders(size: int, *positions: np.ndarray) -> np.ndarray:
     """The sorted union of some positions, 0 and ``size``."""
     marked = np.zeros(size + 1, bool)
