@@ -86,8 +86,8 @@ def test_all_levels_on_the_sliced_layout_send_only_what_changed(spark, social_di
     with overridden(spark, {BROADCAST_BYTES: "0", PARTITION_ROWS: "4000"}):
         found = detect_communities(read_edges(spark, social_dir)).levels
     expected = brute_force.all_levels(edges_in(social_dir))
-    # Only the first cycle of a level and its closing pass run on arcs that are not pinned.
-    assert len(expected) > 1 and len(sent) == 2 * len(expected)
+    # The first cycle of a level and its closing pass run on the pinned arcs too.
+    assert len(expected) > 1 and len(sent) == 0
     for level, model in zip(found, expected, strict=True):
         assert (level.stats.cycles, level.stats.q_full) == (len(model.trace), model.q_full())
         assert_rows(level.vertices, model.records())
