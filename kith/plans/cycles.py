@@ -2,6 +2,7 @@
 
 On a broadcast layout every cycle sends all labels to the arcs, and a pair runs as one plan. A
 sliced layout has too many for that and sends only the changes: :mod:`kith.plans.sliced_cycles`.
+A graph of many partitions sends each change only where it is seen: :mod:`kith.plans.routed_cycles`.
 """
 
 from __future__ import annotations
@@ -9,16 +10,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
-from itertools import batched
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kith.operators.adjacency import Adjacency, SlicedAdjacency, is_small, lay_out
 from kith.operators.arc_blocks import Scoring
+from kith.operators.edges import undirected
 from kith.operators.graph import Graph
 from kith.operators.move_rule import MoveRule, neighborhoods
 from kith.operators.moves import Direction
+from kith.plans.routed_cycles import RoutedCycles, needs_routing
 from kith.plans.sliced_cycles import SlicedCycles
 from kith.plans.stopping import StopCondition
 from kith.runtime.scratch import observed
@@ -43,6 +46,38 @@ def lay_out_level(
         yield adjacency
 
 
+@contextmanager
+def finished_level(
+    stop: StopCondition,
+    graph: Graph,
+    movable: Column | None = None,
+    partitions: int | None = None,
+    zero_first_totals: bool = False,
+    folded: bool = False,
+) -> Iterator[tuple[DataFrame, list[dict]]]:
+    """Give what :func:`cycle_until` returns, by the route that suits the size of the graph.
+
+    The records are readable for the length of the ``with`` block. ``folded`` promises one edge per
+    unordered pair.
+    """
+    if not needs_routing(graph, partitions):
+        pairs = graph.edges if folded else undirected(graph.edges)
+        with lay_out_level(graph, pairs, movable=movable, partitions=partitions) as adjacency:
+            yield cycle_until(stop, graph, adjacency, zero_first_totals)
+        return
+    part = F.lit(0) if movable is None else F.when(movable, 0).otherwise(1)
+    columns = {"k": F.expr("weight_in + s_in"), "m": graph.m, "part": part.cast("bigint")}
+    members = graph.vertices.withColumns(columns)
+    with closing(RoutedCycles(graph, members, [1], partitions, zero_first_totals)) as cycles:
+        tallies: list[dict] = []
+        while not (tallies and _fires(stop, tallies)):
+            tallies += [{"moved": cycles.run(direction).total()} for direction in Direction]
+        records = cycles.records()
+        for tally, (before, after) in zip(tallies, pairwise(cycles.standings), strict=True):
+            tally.update(after, inner_weight=before["inner_weight"])
+        yield records, tallies
+
+
 def members_of(graph: Graph) -> DataFrame:
     """Each vertex with its ``community``, ``k`` and ``weight_in``."""
     return graph.vertices.selectExpr("vid", "community", "weight_in + s_in AS k", "weight_in")

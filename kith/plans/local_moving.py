@@ -17,7 +17,14 @@ from kith.operators.graph import RECORD_COLUMNS, Graph
 from kith.operators.modularity import numerator_sums
 from kith.operators.move_rule import MoveRule
 from kith.operators.moves import Direction
-from kith.plans.cycles import STATE, by_pair, cycle_until, lay_out_level, members_of, starting_state
+from kith.plans.cycles import (
+    STATE,
+    by_pair,
+    finished_level,
+    lay_out_level,
+    members_of,
+    starting_state,
+)
 from kith.plans.sliced_cycles import SlicedCycles
 from kith.plans.stopping import StopCondition, StopRule
 from kith.runtime.scratch import materialize, observed
@@ -63,9 +70,8 @@ def optimize_level(
     unordered pair, which saves a shuffle.
     """
     graph.require_positive_weight()
-    pairs = graph.edges if folded else undirected(graph.edges)
-    with lay_out_level(graph, pairs, partitions=partitions) as adjacency:
-        records, tallies = cycle_until(stop, graph, adjacency, zero_first_totals)
+    level = finished_level(stop, graph, None, partitions, zero_first_totals, folded)
+    with level as (records, tallies):
         closing, observation = observed(
             records, inner_weight=F.sum("inner_weight"), q=numerator_sums(graph)["q"]
         )
@@ -90,8 +96,7 @@ def move_only(graph: Graph, movable: Column, stop: StopCondition = StopRule()) -
     The arcs of the other vertices are left out, so a cycle costs what the movable ones do.
     """
     graph.require_positive_weight()
-    with lay_out_level(graph, undirected(graph.edges), movable=movable) as adjacency:
-        records, _ = cycle_until(stop, graph, adjacency)
+    with finished_level(stop, graph, movable) as (records, _):
         return materialize(records.select("vid", "community"))
 
 
