@@ -2,7 +2,7 @@
 
 On a broadcast layout every cycle sends all labels to the arcs, and a pair runs as one plan. A
 sliced layout has too many for that and sends only the changes: :mod:`kith.plans.sliced_cycles`.
-A graph of many partitions sends each change only where it is seen: :mod:`kith.plans.routed_cycles`.
+A still larger graph sends each change only where it is seen: :mod:`kith.plans.routed_cycles`.
 """
 
 from __future__ import annotations

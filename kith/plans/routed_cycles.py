@@ -1,4 +1,4 @@
-"""Move cycles for graphs of many partitions, in which a change goes only to those who see it.
+"""Move cycles for large graphs, in which a change goes only to those who see it.
 
 The arcs are shuffled once, to ranges of vertices, and stay there. A cycle is one job with two
 shuffles: the moves go to the partitions of the movers' neighbours and to those that total their
@@ -32,7 +32,7 @@ from kith.operators.moves import Direction
 from kith.operators.range_moves import MEMBER, RECORD, Ranges
 from kith.runtime.parcels import Turn, dealt, delivered, take_turn
 from kith.runtime.scratch import checkpoint_partitions
-from kith.runtime.settings import PARTITION_ROWS, limit, partitions_for
+from kith.runtime.settings import DRIVER_VERTICES, PARTITION_ROWS, limit, partitions_for
 from kith.runtime.shipping import ship_package
 
 _FEW_PARTITIONS = 3
@@ -45,10 +45,11 @@ _CYCLES_PER_CHECKPOINT = 24
 
 
 def needs_routing(graph: Graph, partitions: int | None = None) -> bool:
-    """Say whether a graph fills too many partitions for every move to be sent to all of them."""
+    """Say whether a graph is too large for its moves to reach every partition via the driver."""
     rows, spark = graph.arc_count + graph.vertex_count, graph.vertices.sparkSession
     filled = math.ceil(rows / limit(spark, PARTITION_ROWS))
-    return min(filled, partitions or filled) > _FEW_PARTITIONS
+    many_vertices = graph.vertex_count > limit(spark, DRIVER_VERTICES)
+    return many_vertices or min(filled, partitions or filled) > _FEW_PARTITIONS
 
 
 class RoutedCycles:
