@@ -18,6 +18,7 @@ Arrays = dict[str, np.ndarray]
 
 MEMBER = ("vid", "community", "k", "weight_in", "m", "part")
 RECORD = (*MEMBER, "s_tot", "inner_weight", "linked", "modified")
+LINK = ("src", "dst", "w")
 
 _SHIFT = 32
 _LOW = 2**_SHIFT - 1
@@ -59,6 +60,7 @@ class Arcs:
     The vertices and their neighbours are *seen* here, and numbered in order of their ids: ``own``
     and ``read`` hold such numbers, and ``first_seen`` the first of each partition. ``ties`` are the
     edges to hubs, and ``readers`` says in which partitions, and where there, each vertex is seen.
+    The ``hubs`` are seen everywhere.
     """
 
     vertices: Arrays
@@ -69,6 +71,7 @@ class Arcs:
     w: np.ndarray
     first_seen: np.ndarray
     ties: Arrays
+    hubs: np.ndarray
     readers: Arrays | None = None
 
 
@@ -124,13 +127,14 @@ def pack_arcs(ranges: Ranges, resting: np.ndarray, inbox: Inbox) -> Turn:
     }
 
     scored = ~(is_hub | np.isin(vertices["part"], resting))[reader]
-    seen, places = np.unique(np.r_[ids, nbr[scored]], return_inverse=True)
-    pair, w = summed(reader[scored] << _SHIFT | places[count:], w[scored])
-    own, read = narrowed(places[:count]), narrowed(pair & _LOW)
+    seen, places = np.unique(np.r_[ids, ranges.hubs["vid"], nbr[scored]], return_inverse=True)
+    own, hubs, read = np.split(places, [count, count + len(ranges.hubs["vid"])])
+    pair, w = summed(reader[scored] << _SHIFT | read, w[scored])
+    own, hubs, read = map(narrowed, (own, hubs, pair & _LOW))
     homes, names = ranges.home(seen), distinct(vertices["community"])
     first_arc, first_seen = borders(pair >> _SHIFT, count), borders(homes, ranges.count)
     return Turn(
-        Arcs(vertices, is_hub, own, first_arc, read, narrowed(w), first_seen, ties),
+        Arcs(vertices, is_hub, own, first_arc, read, narrowed(w), first_seen, ties, hubs),
         parcels("reads", homes, seen)
         + parcels("names", ranges.of_labels.searchsorted(names, "right"), names),
     )
@@ -206,7 +210,7 @@ def cycle(
     ledger: Ledger,
     inbox: Inbox,
 ) -> Turn:
-    """Move vertices to ``lower`` labels or higher ones; with None, only ask for their names.
+    """Move vertices to ``lower`` labels or higher ones; with None, ask for the names of all seen.
 
     Counts the moves of each part, and describes the labelling as it was before them.
     """
@@ -242,8 +246,7 @@ def cycle(
         "inner_weight": int(inner.sum() + vertices["weight_in"].sum()),
     }
     if lower is None:
-        codes = view.codes[distinct(home)]
-        return Turn(view, parcels("codes", codes >> _SHIFT, codes), counts)
+        return Turn(view, parcels("codes", view.codes >> _SHIFT, view.codes), counts)
     allowed = wanted < home[scored] if lower else wanted > home[scored]
     moving = allowed & (score[best] > 0) & ~np.isin(vertices["part"][scored], resting)
     movers = scored[moving]
@@ -265,7 +268,7 @@ def record(arcs: Arcs, view: View, inbox: Inbox) -> Turn:
     """Keep the columns of :data:`RECORD`, one after the other."""
     home = view.label[arcs.own]
     columns = arcs.vertices | {
-        "community": inbox.read("names", 1)[1][distinct(home).searchsorted(home)],
+        "community": inbox.read("names", 1)[1][home],
         "s_tot": view.totals[home],
         "inner_weight": view.inner + arcs.vertices["weight_in"],
         "linked": (np.diff(arcs.first_arc) > 0) | arcs.is_hub,
@@ -274,6 +277,27 @@ def record(arcs: Arcs, view: View, inbox: Inbox) -> Turn:
     return Turn(np.stack([columns[name] for name in RECORD], dtype="<i8").tobytes())
 
 
+def collapse(arcs: Arcs, view: View, inbox: Inbox) -> Turn:
+    """Keep the columns of :data:`LINK`: this range's part of the edges between communities.
+
+    An edge between a hub and an ordinary vertex counts at the latter, any other at its lower label.
+    """
+    home, is_hub = view.label[arcs.own].astype(np.int64), np.zeros(len(view.label), bool)
+    is_hub[arcs.hubs] = True
+    near, far = home.repeat(np.diff(arcs.first_arc)), view.label[arcs.read]
+    plain = (near < far) & ~is_hub[arcs.read]
+
+    tied = np.arange(len(home)).repeat(np.diff(arcs.ties["first"]))
+    one, other = home[tied], view.label[arcs.hubs[arcs.ties["hub"]]]
+    ties = np.where(arcs.is_hub[tied], one < other, one != other)
+    to_hubs = np.minimum(one, other) << _SHIFT | np.maximum(one, other)
+
+    pair = np.r_[(near << _SHIFT | far)[plain], to_hubs[ties]]
+    pair, w = summed(pair, np.r_[arcs.w[plain], arcs.ties["w"][ties]])
+    names = inbox.read("names", 1)[1]
+    return Turn(np.stack([names[pair >> _SHIFT], names[pair & _LOW], w], dtype="<i8").tobytes())
+
+
 def _caught_up(
     arcs: Arcs, view: View, labels: Inbox, inbox: Inbox, offered: np.ndarray, of_offered: np.ndarray
 ) -> View:

@@ -54,16 +54,16 @@ def finished_level(
     partitions: int | None = None,
     zero_first_totals: bool = False,
     folded: bool = False,
-) -> Iterator[tuple[DataFrame, list[dict]]]:
+) -> Iterator[tuple[DataFrame, list[dict], DataFrame | None]]:
     """Give what :func:`cycle_until` returns, by the route that suits the size of the graph.
 
-    The records are readable for the length of the ``with`` block. ``folded`` promises one edge per
-    unordered pair.
+    Third come the :meth:`RoutedCycles.links`, if that route has all arcs. The tables are readable
+    for the length of the ``with`` block. ``folded`` promises one edge per unordered pair.
     """
     if not needs_routing(graph, partitions):
         pairs = graph.edges if folded else undirected(graph.edges)
         with lay_out_level(graph, pairs, movable=movable, partitions=partitions) as adjacency:
-            yield cycle_until(stop, graph, adjacency, zero_first_totals)
+            yield *cycle_until(stop, graph, adjacency, zero_first_totals), None
         return
     part = F.lit(0) if movable is None else F.when(movable, 0).otherwise(1)
     columns = {"k": F.expr("weight_in + s_in"), "m": graph.m, "part": part.cast("bigint")}
@@ -75,7 +75,7 @@ def finished_level(
         records = cycles.records()
         for tally, (before, after) in zip(tallies, pairwise(cycles.standings), strict=True):
             tally.update(after, inner_weight=before["inner_weight"])
-        yield records, tallies
+        yield records, tallies, cycles.links() if movable is None else None
 
 
 def members_of(graph: Graph) -> DataFrame:

@@ -147,6 +147,8 @@ def detect_levels(
         log.info("level %d: %s", level.number, level.stats)
         yield level
         if not settings.goes_on(level.stats, q_before):
+            if level.collapsed is not None:
+                discard(level.collapsed)
             return
         q_before = level.stats.q
 
@@ -161,7 +163,7 @@ def _compute_level(
     """Run the level on top of ``below``, or else level 0, with its tables in ``folder``."""
     edges_path, vertices_path = (folder and f"{folder}/{name}" for name in ("edges", "vertices"))
     if below:
-        between = materialize(collapse_edges(below.edges, below.vertices), edges_path)
+        between = _edges_above(below, edges_path)
         graph = Graph.from_tables(between, collapse_vertices(below.vertices, between))
     else:
         merged = materialize(merge_parallel(edges).drop("row_count"), edges_path)
@@ -174,6 +176,7 @@ def _compute_level(
         partitions=settings.partitions,
         zero_first_totals=settings.zero_totals_after_collapse and below is not None,
         folded=below is not None,
+        collapse=True,
     )
     discard(graph.vertices)
     stats = LevelStats(
@@ -186,7 +189,19 @@ def _compute_level(
         q=outcome.q,
         q_full=outcome.cycles[-1].q_full,
     )
-    return Level(_number_above(below), outcome.vertices, graph.edges, stats)
+    number = _number_above(below)
+    return Level(number, outcome.vertices, graph.edges, stats, collapsed=outcome.collapsed)
+
+
+def _edges_above(below: Level, path: str | None) -> DataFrame:
+    """The edges between the communities of a level, saved to ``path`` or else in scratch space."""
+    if below.collapsed is None:
+        return materialize(collapse_edges(below.edges, below.vertices), path)
+    if not path:
+        return below.collapsed
+    saved = materialize(below.collapsed, path)
+    discard(below.collapsed)
+    return saved
 
 
 def _number_above(below: Level | None) -> int:

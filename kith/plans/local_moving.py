@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kith.operators.adjacency import SlicedAdjacency
 from kith.operators.arc_blocks import Scoring
-from kith.operators.edges import undirected
+from kith.operators.edges import neighbor_pairs, undirected
 from kith.operators.graph import RECORD_COLUMNS, Graph
 from kith.operators.modularity import numerator_sums
 from kith.operators.move_rule import MoveRule
@@ -41,11 +41,15 @@ class CycleStats:
 
 @dataclass(frozen=True)
 class LevelOutcome:
-    """The vertex records after the last cycle, their clamped modularity, and the way there."""
+    """The vertex records after the last cycle, their clamped modularity, and the way there.
+
+    ``collapsed`` may hold the edges between the communities; see :func:`optimize_level`.
+    """
 
     vertices: DataFrame
     q: Fraction
     cycles: Sequence[CycleStats]
+    collapsed: DataFrame | None = None
 
     @property
     def pair_moves(self) -> list[int]:
@@ -61,21 +65,24 @@ def optimize_level(
     partitions: int | None = None,
     zero_first_totals: bool = False,
     folded: bool = False,
+    collapse: bool = False,
 ) -> LevelOutcome:
     """Improve the labelling of a graph by moving vertices until ``stop`` fires.
 
     The records are saved to ``path``, or else to scratch space. ``partitions`` overrides the count
     derived from the size of the graph. With ``zero_first_totals`` the first cycle takes every
     community total as 0, so that it follows edge weight alone. ``folded`` promises one edge per
-    unordered pair, which saves a shuffle.
+    unordered pair, which saves a shuffle. With ``collapse`` a large graph also saves the edges
+    between its communities, which later would take two joins of all its edges.
     """
     graph.require_positive_weight()
     level = finished_level(stop, graph, None, partitions, zero_first_totals, folded)
-    with level as (records, tallies):
+    with level as (records, tallies, links):
         closing, observation = observed(
             records, inner_weight=F.sum("inner_weight"), q=numerator_sums(graph)["q"]
         )
         vertices = materialize(closing.select(*RECORD_COLUMNS), path)
+        collapsed = materialize(neighbor_pairs(links)) if collapse and links is not None else None
 
     m, final = graph.weight, observation.get
     # The weight inside the communities that a cycle leaves is only seen by the pass after it.
@@ -87,7 +94,7 @@ def optimize_level(
         )
         for tally, following in zip(tallies, [*tallies[1:], final], strict=True)
     ]
-    return LevelOutcome(vertices, Fraction(int(final["q"]), m * m), cycles)
+    return LevelOutcome(vertices, Fraction(int(final["q"]), m * m), cycles, collapsed)
 
 
 def move_only(graph: Graph, movable: Column, stop: StopCondition = StopRule()) -> DataFrame:
@@ -96,7 +103,7 @@ def move_only(graph: Graph, movable: Column, stop: StopCondition = StopRule()) -
     The arcs of the other vertices are left out, so a cycle costs what the movable ones do.
     """
     graph.require_positive_weight()
-    with finished_level(stop, graph, movable) as (records, _):
+    with finished_level(stop, graph, movable) as (records, *_):
         return materialize(records.select("vid", "community"))
 
 

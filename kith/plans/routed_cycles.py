@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -29,7 +29,7 @@ from kith.functions.arrays import distinct
 from kith.operators import range_moves
 from kith.operators.graph import Graph
 from kith.operators.moves import Direction
-from kith.operators.range_moves import MEMBER, RECORD, Ranges
+from kith.operators.range_moves import LINK, MEMBER, RECORD, Ranges
 from kith.runtime.parcels import Turn, dealt, delivered, take_turn
 from kith.runtime.scratch import checkpoint_partitions
 from kith.runtime.settings import DRIVER_VERTICES, PARTITION_ROWS, limit, partitions_for
@@ -79,6 +79,7 @@ class RoutedCycles:
         self._id_types = {name: members.schema[name].dataType for name in ("vid", "community")}
         self._cached: list[RDD] = []
         self._removals: list[Callable[[], None]] = []
+        self._names: RDD | None = None
 
         rows, cores = graph.arc_count + graph.vertex_count, spark.sparkContext.defaultParallelism
         needed = partitions_for(spark, rows // _ARCS_PER_ROW)
@@ -109,13 +110,19 @@ class RoutedCycles:
         """End the cycles, and give what :meth:`MoveRule.describe` does. Save it before closing."""
         self._advance(None)
         names = self._turn(range_moves.tell_names, self._ledgers, delivered(self._views))
-        final = self._turn(range_moves.record, self._arcs, self._views, delivered(names))
-        packed = self._spark.createDataFrame(final.map(lambda t: (t.keeps,)), "packed binary")
-        records = packed.mapInArrow(_unpacked, ", ".join(f"{name} bigint" for name in RECORD))
+        self._names = delivered(names)
+        records = self._table(range_moves.record, RECORD)
         flags = {name: F.col(name) > 0 for name in ("linked", "modified")}
         ids = {name: F.col(name).cast(kind) for name, kind in self._id_types.items()}
         return records.withColumns(ids | flags | {"s_in": F.expr("k - weight_in")})
 
+    def links(self) -> DataFrame:
+        """After :meth:`records`, the edges between communities, as summed by each partition.
+
+        The arcs already lie beside the labels of both their ends, so this takes no join.
+        """
+        return self._table(range_moves.collapse, LINK)
+
     def close(self) -> None:
         """Free the cached partitions and their checkpoints."""
         self._keep_only()
@@ -125,6 +132,12 @@ class RoutedCycles:
         self._cached.append(take_turn(work, *inputs))
         return self._cached[-1]
 
+    def _table(self, work: Callable[..., Turn], columns: Sequence[str]) -> DataFrame:
+        final = self._turn(work, self._arcs, self._views, self._names)
+        packed = self._spark.createDataFrame(final.map(lambda t: (t.keeps,)), "packed binary")
+        schema = ", ".join(f"{name} bigint" for name in columns)
+        return packed.mapInArrow(partial(_unpacked, columns), schema)
+
     def _advance(self, lower: bool | None) -> Counter:
         book = partial(range_moves.book, self._hubs, self._zero_totals)
         cycle = partial(range_moves.cycle, lower, self._resting, self._zero_totals)
@@ -172,8 +185,8 @@ def _ranges(members: DataFrame, rows: int, count: int) -> Ranges:
     )
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpacked(names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for packed in batch["packed"]:
-            columns = np.frombuffer(packed.as_py(), "<i8").reshape(len(RECORD), -1)
-            yield pa.record_batch(list(columns), RECORD)
+            columns = np.frombuffer(packed.as_py(), "<i8").reshape(len(names), -1)
+            yield pa.record_batch(list(columns), names)

@@ -44,7 +44,8 @@ class LevelStats:
 class Level:
     """The graph that a level worked on and its vertex records after the last cycle.
 
-    ``restored`` says that an earlier run computed it.
+    ``restored`` says that an earlier run computed it. ``collapsed`` hands the edges of the next
+    level on to it, if they came as a by-product. They are scratch space and are not stored here.
     """
 
     number: int
@@ -52,6 +53,7 @@ class Level:
     edges: DataFrame
     stats: LevelStats
     restored: bool = False
+    collapsed: DataFrame | None = None
 
 
 class LevelStore:
