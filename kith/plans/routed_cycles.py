@@ -30,7 +30,7 @@ from kith.operators import range_moves
 from kith.operators.graph import Graph
 from kith.operators.moves import Direction
 from kith.operators.range_moves import LINK, MEMBER, RECORD, Ranges
-from kith.runtime.parcels import Turn, dealt, delivered, take_turn
+from kith.runtime.parcels import Turn, counted, dealt, delivered, take_turn
 from kith.runtime.scratch import checkpoint_partitions
 from kith.runtime.settings import DRIVER_VERTICES, PARTITION_ROWS, limit, partitions_for
 from kith.runtime.shipping import ship_package
@@ -97,6 +97,7 @@ class RoutedCycles:
             range_moves.connect, packed, self._ledgers, delivered(self._ledgers)
         )
         self._views = self._turn(range_moves.enter, self._arcs)
+        self._news = delivered(self._views)
 
     def run(self, direction: Direction) -> Counter[int]:
         """Apply one cycle, and count the moves in each part."""
@@ -109,7 +110,7 @@ class RoutedCycles:
     def records(self) -> DataFrame:
         """End the cycles, and give what :meth:`MoveRule.describe` does. Save it before closing."""
         self._advance(None)
-        names = self._turn(range_moves.tell_names, self._ledgers, delivered(self._views))
+        names = self._turn(range_moves.tell_names, self._ledgers, self._news)
         self._names = delivered(names)
         records = self._table(range_moves.record, RECORD)
         flags = {name: F.col(name) > 0 for name in ("linked", "modified")}
@@ -141,14 +142,13 @@ class RoutedCycles:
     def _advance(self, lower: bool | None) -> Counter:
         book = partial(range_moves.book, self._hubs, self._zero_totals)
         cycle = partial(range_moves.cycle, lower, self._resting, self._zero_totals)
-        self._ledgers = ledgers = self._turn(book, self._ledgers, delivered(self._views))
+        self._ledgers = ledgers = self._turn(book, self._ledgers, self._news)
         self._views = self._turn(cycle, self._arcs, self._views, ledgers, delivered(ledgers))
         if lower is not None and (len(self.standings) + 1) % _CYCLES_PER_CHECKPOINT == 0:
             self._replace_checkpoints(ledgers, self._views)
 
-        counts: Counter = Counter()
-        for of_partition in self._views.map(lambda turn: turn.counts).collect():
-            counts.update(of_partition)
+        self._news = delivered(self._views)
+        counts = counted(self._news)
         self._keep_only(self._arcs, self._views, ledgers)
         self._zero_totals = False
         figures = ("communities", "squared_totals", "inner_weight")

@@ -7,6 +7,8 @@ its lineage, so Spark rebuilds the partitions of a lost executor.
 from __future__ import annotations
 
 import gc
+import pickle
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cache, partial
@@ -24,6 +26,7 @@ from kith.functions.arrays import narrowed, run_starts
 Parcel = tuple[int, str, int, bytes]
 
 _ROWS_AT_ONCE = 500_000
+_COUNTS = "counts"
 
 # A worker collects garbage after every task. Walking all its modules takes longer than a late turn.
 _spare_modules_from_collection = cache(gc.freeze)
@@ -96,12 +99,31 @@ def _run(work: Callable[..., Turn], number: int, items: Iterable) -> Iterator[Tu
 
 
 def delivered(turns: RDD) -> RDD:
-    """Shuffle the parcels that some turns send."""
+    """Shuffle the parcels that some turns send. Their counts go along, to the first partition."""
 
     def sent(number: int, items: Iterable[Turn]) -> Iterator[tuple[int, Parcel]]:
-        return ((to, (number, *rest)) for turn in items for to, *rest in turn.sends)
+        for turn in items:
+            yield from ((to, (number, *rest)) for to, *rest in turn.sends)
+            if turn.counts:
+                yield 0, (number, _COUNTS, 0, pickle.dumps(turn.counts))
 
-    return turns.mapPartitionsWithIndex(sent).partitionBy(turns.getNumPartitions())
+    return _shuffled(turns.mapPartitionsWithIndex(sent), turns.getNumPartitions())
+
+
+def counted(arrived: RDD) -> Counter:
+    """Run the turns behind some :func:`delivered` parcels, and add up what they count.
+
+    The next turns reuse that shuffle, so no partition is read once more just for its counts.
+    """
+
+    def added(items: Iterable[tuple[int, Parcel]]) -> list[Counter]:
+        counts: Counter = Counter()
+        for _, (_, kind, _, content) in items:
+            if kind == _COUNTS:
+                counts.update(pickle.loads(content))
+        return [counts]
+
+    return arrived.context.runJob(arrived, added, [0])[0]
 
 
 def dealt(rows: DataFrame, address: Callable[..., Sequence[Parcel]], partitions: int) -> RDD:
@@ -116,7 +138,13 @@ def dealt(rows: DataFrame, address: Callable[..., Sequence[Parcel]], partitions:
 
     made = rows.mapInArrow(packed, "`to` bigint, kind string, size bigint, content binary").rdd
     keyed = made.map(lambda row: (row[0], (0, row[1], row[2], bytes(row[3]))))
-    return keyed.partitionBy(partitions)
+    return _shuffled(keyed, partitions)
+
+
+def _shuffled(keyed: RDD, partitions: int) -> RDD:
+    # A shuffle holds pickled batches like any other RDD, but under another serializer's name. A
+    # union would pass it through one more Python worker just to change that name.
+    return RDD(keyed.partitionBy(partitions)._jrdd, keyed.context, keyed.context.serializer)
 
 
 def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
