@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kith.errors import GraphWeightError, InputError
 from kith.functions.measures import factor_type, sum_or_zero
-from kith.operators.edges import arcs, merge_parallel
+from kith.operators.edges import merge_parallel
+from kith.operators.end_sums import SUMS, end_sums
 from kith.operators.joins import lookup_ends
 from kith.operators.labels import with_totals
 from kith.runtime.scratch import materialize_measured
@@ -17,24 +18,22 @@ from kith.runtime.scratch import materialize_measured
 RECORD_COLUMNS = ("vid", "community", "s_tot", "weight_in", "s_in", "modified")
 
 
-def vertex_table(edges: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """Build the vertices, every endpoint and every row of ``labels``, in one shuffle.
+def vertex_table(
+    edges: DataFrame, labels: DataFrame | None = None, edge_count: int = 0
+) -> DataFrame:
+    """Build the vertices, every endpoint and every row of ``labels``.
 
     Further columns of ``labels`` are carried along. ``arc_count`` and ``absolute_degree`` count the
-    edge ends of a vertex and sum their absolute weights.
+    edge ends of a vertex and sum their absolute weights. Where the edges are cheap to count, give
+    their ``edge_count``; see :func:`~kith.operators.end_sums.end_sums`.
     """
     unknown = F.lit(None).cast("bigint")
-    rows = arcs(edges).select("vid", "w", unknown.alias("community"), unknown.alias("weight_in"))
+    rows = end_sums(edges, edge_count).withColumns({"community": unknown, "weight_in": unknown})
     if labels is not None:
-        rows = rows.unionByName(labels, allowMissingColumns=True)
-    columns = {
-        "community": F.coalesce(F.max("community"), "vid"),
-        "weight_in": sum_or_zero("weight_in"),
-        "s_in": sum_or_zero("w"),
-        "arc_count": F.count("w"),
-        "absolute_degree": sum_or_zero(F.abs("w")),
-    }
-    columns |= {name: F.max(name) for name in rows.columns if name not in ("vid", "w", *columns)}
+        rows = rows.unionByName(labels.drop(*SUMS), allowMissingColumns=True)
+    columns = {"community": F.coalesce(F.max("community"), "vid")}
+    columns |= {name: sum_or_zero(name) for name in ("weight_in", *SUMS)}
+    columns |= {name: F.max(name) for name in rows.columns if name not in ("vid", *columns)}
     return rows.groupBy("vid").agg(*[column.alias(name) for name, column in columns.items()])
 
 
@@ -61,9 +60,11 @@ class Graph:
     most_arcs: int
 
     @classmethod
-    def from_edges(cls, edges: DataFrame, labels: DataFrame | None = None) -> Graph:
+    def from_edges(
+        cls, edges: DataFrame, labels: DataFrame | None = None, edge_count: int = 0
+    ) -> Graph:
         """Build the graph of an edge table; without ``labels`` every vertex starts alone."""
-        return cls.from_tables(edges, vertex_table(edges, labels))
+        return cls.from_tables(edges, vertex_table(edges, labels, edge_count))
 
     @classmethod
     def from_tables(cls, edges: DataFrame, vertices: DataFrame) -> Graph:

@@ -126,8 +126,8 @@ def counted(arrived: RDD) -> Counter:
     return arrived.context.runJob(arrived, added, [0])[0]
 
 
-def dealt(rows: DataFrame, address: Callable[..., Sequence[Parcel]], partitions: int) -> RDD:
-    """Shuffle the parcels that ``address`` makes of the bigint columns of a table."""
+def addressed(rows: DataFrame, address: Callable[..., Sequence[Parcel]]) -> DataFrame:
+    """The parcels that ``address`` makes of the bigint columns of a table, one to a row."""
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _portions(batches):
@@ -136,7 +136,12 @@ def dealt(rows: DataFrame, address: Callable[..., Sequence[Parcel]], partitions:
                     [*map(pa.array, zip(*made, strict=True))], ["to", "kind", "size", "content"]
                 )
 
-    made = rows.mapInArrow(packed, "`to` bigint, kind string, size bigint, content binary").rdd
+    return rows.mapInArrow(packed, "`to` bigint, kind string, size bigint, content binary")
+
+
+def dealt(rows: DataFrame, address: Callable[..., Sequence[Parcel]], partitions: int) -> RDD:
+    """Shuffle the :func:`addressed` parcels of a table."""
+    made = addressed(rows, address).rdd
     keyed = made.map(lambda row: (row[0], (0, row[1], row[2], bytes(row[3]))))
     return _shuffled(keyed, partitions)
 
