@@ -18,14 +18,16 @@ def collapse_edges(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return neighbor_pairs(between_communities(edges, labels))
 
 
-def collapse_vertices(vertices: DataFrame, collapsed_edges: DataFrame) -> DataFrame:
+def collapse_vertices(
+    vertices: DataFrame, collapsed_edges: DataFrame, edge_count: int = 0
+) -> DataFrame:
     """One vertex per community, alone in its own, with its number of ``members``.
 
     Whatever part of a community's total its remaining edges do not carry lies inside it, so the
-    edges of the finer graph need not be read again.
+    edges of the finer graph need not be read again. ``edge_count`` is that of the remaining ones.
     """
     totals = community_totals(vertices).select(F.col("community").alias("vid"), "s_tot", "members")
-    collapsed = vertex_table(collapsed_edges, totals)
+    collapsed = vertex_table(collapsed_edges, totals, edge_count)
     return collapsed.withColumn("weight_in", F.col("s_tot") - F.col("s_in")).drop("s_tot")
 
 

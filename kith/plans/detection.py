@@ -112,9 +112,10 @@ def merged_graph(
     edges: DataFrame, labels: DataFrame | None = None, path: str | None = None
 ) -> Graph:
     """The graph of level 0, with its merged edges saved to ``path`` or else in scratch space."""
-    with bounded_tasks(edges.sparkSession, edges.count()):
+    edge_count = edges.count()
+    with bounded_tasks(edges.sparkSession, edge_count):
         merged = materialize(merge_parallel(_typed(edges)).drop("row_count"), path)
-    return Graph.from_edges(merged, labels)
+    return Graph.from_edges(merged, labels, edge_count)
 
 
 def _typed(edges: DataFrame) -> DataFrame:
@@ -184,7 +185,8 @@ def _compute_level(
     edges_path, vertices_path = (folder and f"{folder}/{name}" for name in ("edges", "vertices"))
     if below:
         between = _edges_above(below, edges_path)
-        graph = Graph.from_tables(between, collapse_vertices(below.vertices, between))
+        vertices = collapse_vertices(below.vertices, between, between.count())
+        graph = Graph.from_tables(between, vertices)
     elif start and not folder:
         graph = start
     else:

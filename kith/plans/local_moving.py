@@ -28,6 +28,7 @@ from kith.plans.cycles import (
 from kith.plans.sliced_cycles import SlicedCycles
 from kith.plans.stopping import StopCondition, StopRule
 from kith.runtime.scratch import materialize, observed
+from kith.runtime.settings import bounded_tasks
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,10 @@ def optimize_level(
             records, inner_weight=F.sum("inner_weight"), q=numerator_sums(graph)["q"]
         )
         vertices = materialize(closing.select(*RECORD_COLUMNS), path)
-        collapsed = materialize(neighbor_pairs(links)) if collapse and links is not None else None
+        collapsed = None
+        if collapse and links is not None:
+            with bounded_tasks(links.sparkSession, graph.arc_count // 2):
+                collapsed = materialize(neighbor_pairs(links))
 
     m, final = graph.weight, observation.get
     # The weight inside the communities that a cycle leaves is only seen by the pass after it.
