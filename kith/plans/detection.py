@@ -200,6 +200,7 @@ def _compute_level(
         zero_first_totals=settings.zero_totals_after_collapse and below is not None,
         folded=below is not None,
         collapse=True,
+        collapsed_path=folder and f"{folder}/collapsed",
     )
     if graph is not start:
         discard(graph.vertices)

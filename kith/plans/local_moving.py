@@ -67,6 +67,7 @@ def optimize_level(
     zero_first_totals: bool = False,
     folded: bool = False,
     collapse: bool = False,
+    collapsed_path: str | None = None,
 ) -> LevelOutcome:
     """Improve the labelling of a graph by moving vertices until ``stop`` fires.
 
@@ -74,7 +75,8 @@ def optimize_level(
     derived from the size of the graph. With ``zero_first_totals`` the first cycle takes every
     community total as 0, so that it follows edge weight alone. ``folded`` promises one edge per
     unordered pair, which saves a shuffle. With ``collapse`` a large graph also saves the edges
-    between its communities, which later would take two joins of all its edges.
+    between its communities, which later would take two joins of all its edges. They go to
+    ``collapsed_path``, or else to scratch space.
     """
     graph.require_positive_weight()
     level = finished_level(stop, graph, None, partitions, zero_first_totals, folded)
@@ -86,7 +88,7 @@ def optimize_level(
         collapsed = None
         if collapse and links is not None:
             with bounded_tasks(links.sparkSession, graph.arc_count // 2):
-                collapsed = materialize(neighbor_pairs(links))
+                collapsed = materialize(neighbor_pairs(links), collapsed_path)
 
     m, final = graph.weight, observation.get
     # The weight inside the communities that a cycle leaves is only seen by the pass after it.

@@ -3,6 +3,9 @@
 Each try at a level writes to a folder of its own, ``level=<n>/attempt=<id>``, first the tables
 ``edges`` and ``vertices`` and last a manifest. Only an attempt with all three counts, so a
 half-written level is replaced by writing a new attempt and nothing has to be deleted.
+
+A large level also saves ``collapsed``, the edges between its communities. A run that goes on
+without that table works them out again, by two joins of all edges.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ class Level:
     """The graph that a level worked on and its vertex records after the last cycle.
 
     ``restored`` says that an earlier run computed it. ``collapsed`` hands the edges of the next
-    level on to it, if they came as a by-product. They are scratch space and are not stored here.
+    level on to it, if they came as a by-product. Without a folder they are scratch space.
     """
 
     number: int
@@ -90,9 +93,15 @@ class LevelStore:
             figures = manifest["stats"]
             stats = LevelStats(**figures | {n: Fraction(figures[n]) for n in ("q", "q_full")})
             vertices, edges = map(self._spark.read.parquet, tables)
-            return Level(number, vertices, edges, stats, restored=True), manifest["run"]
+            collapsed = self._if_complete(path.removesuffix(_MANIFEST) + "collapsed")
+            level = Level(number, vertices, edges, stats, restored=True, collapsed=collapsed)
+            return level, manifest["run"]
         return None
 
+    def _if_complete(self, table: str) -> DataFrame | None:
+        complete = files.exists(self._spark, f"{table}/_SUCCESS")
+        return self._spark.read.parquet(table) if complete else None
+
     def levels(self) -> list[Level]:
         """All complete levels, from 0 up to the first that is missing."""
         found: list[Level] = []
