@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kith.operators.changes import additions
-from kith.operators.graph import Graph
 from kith.operators.hierarchy import stack_levels
 from kith.operators.labels import filled
 from kith.operators.vertex_ids import clean_text_keys, merge_keyed
@@ -21,26 +20,26 @@ from kith.runtime.scratch import materialize, new_folder
 from kith.sources import level_text
 from kith.sources.level_store import Level
 from kith.sources.membership_store import MembershipStore
-from kith.sources.tables import read_edges, read_labelled_graph, read_labels, read_table
+from kith.sources.tables import read_edges, read_graph, read_labelled_graph, read_labels, read_table
 
 _TRADE_KINDS = ("supplier", "part")
 
 
 def local_moving(spark: SparkSession, data_dir: str) -> DataFrame:
     """One level of moves from single vertices, and the number of cycles that it took."""
-    outcome = optimize_level(Graph.from_edges(read_edges(spark, data_dir)))
+    outcome = optimize_level(read_graph(spark, data_dir))
     cycles = F.lit(len(outcome.cycles)).alias("cycles")
     return outcome.vertices.select("vid", "community", "s_tot", "modified", cycles)
 
 
 def cycle_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves, communities and modularity after every cycle of one level."""
-    return convergence.trace_cycles(Graph.from_edges(read_edges(spark, data_dir)))
+    return convergence.trace_cycles(read_graph(spark, data_dir))
 
 
 def stop_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one level costs and reaches under each stop setting of ``run_configs``."""
-    graph = Graph.from_edges(read_edges(spark, data_dir))
+    graph = read_graph(spark, data_dir)
     return convergence.compare_stop_rules(graph, read_table(spark, data_dir, "run_configs"))
 
 
