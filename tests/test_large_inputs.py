@@ -1,6 +1,7 @@
 """Whole runs on more rows than one task holds add up each vertex from a single row."""
 
 from kith.queries import detection
+from kith.runtime.session import report_table
 from tests.helpers import assert_rows, edge_frame, rows_of
 from tests.test_end_sums import in_small_tasks, most_rows_per_vertex
 
@@ -14,3 +15,13 @@ def test_memberships(spark, monkeypatch, tmp_path):
     with in_small_tasks(spark):
         assert_rows(detection.flatten_levels(spark, str(tmp_path)), expected)
     assert most[0] == 1
+
+
+def test_suppliers_and_parts(spark, monkeypatch, tmp_path):
+    lines = report_table(spark, TWO_STARS, "l_suppkey bigint, l_partkey bigint")
+    lines.write.parquet(f"{tmp_path}/lineitem.parquet")
+    expected = rows_of(detection.supplier_part_communities(spark, str(tmp_path)))
+    most = most_rows_per_vertex(monkeypatch)
+    with in_small_tasks(spark):
+        assert_rows(detection.supplier_part_communities(spark, str(tmp_path)), expected)
+    assert most[0] == 1
