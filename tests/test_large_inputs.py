@@ -1,8 +1,9 @@
 """Whole runs on more rows than one task holds add up each vertex from a single row."""
 
+from kith.plans.text_job import detect_from_text
 from kith.queries import detection
 from kith.runtime.session import report_table
-from tests.helpers import assert_rows, edge_frame, rows_of
+from tests.helpers import assert_rows, edge_frame, rows_of, text_lines, write_edge_list
 from tests.test_end_sums import in_small_tasks, most_rows_per_vertex
 
 TWO_STARS = [(1, 2, 1), (1, 3, 1), (4, 5, 1), (4, 6, 1)] * 60
@@ -25,3 +26,15 @@ def test_suppliers_and_parts(spark, monkeypatch, tmp_path):
     with in_small_tasks(spark):
         assert_rows(detection.supplier_part_communities(spark, str(tmp_path)), expected)
     assert most[0] == 1
+
+
+def test_text_levels(spark, monkeypatch, tmp_path):
+    edge_list = write_edge_list(tmp_path / "edges.txt", TWO_STARS)
+    detect_from_text(spark, edge_list, f"{tmp_path}/small")
+    most = most_rows_per_vertex(monkeypatch)
+    with in_small_tasks(spark):
+        detect_from_text(spark, edge_list, f"{tmp_path}/large")
+    for name, count in (("vertices.0", 6), ("edges.0", 4)):
+        lines = text_lines(tmp_path / "large" / name)
+        assert (lines, len(lines)) == (text_lines(tmp_path / "small" / name), count)
+    assert most[0] == 1
