@@ -1,5 +1,7 @@
 """Whole runs on more rows than one task holds add up each vertex from a single row."""
 
+import pytest
+
 from kith.plans.text_job import detect_from_text
 from kith.queries import detection
 from kith.runtime.session import report_table
@@ -38,3 +40,12 @@ def test_text_levels(spark, monkeypatch, tmp_path):
         lines = text_lines(tmp_path / "large" / name)
         assert (lines, len(lines)) == (text_lines(tmp_path / "small" / name), count)
     assert most[0] == 1
+
+
+def test_the_summary_of_a_text_run(spark, monkeypatch, tmp_path):
+    edge_list = write_edge_list(tmp_path / "edges.txt", TWO_STARS)
+    most = most_rows_per_vertex(monkeypatch)
+    with in_small_tasks(spark):
+        summary = detect_from_text(spark, edge_list, f"{tmp_path}/out").summary
+    assert (summary.vertices, summary.edges, summary.density) == (6, 4, pytest.approx(4 / 15))
+    assert most[0] == 1
